@@ -93,7 +93,7 @@ def utc_now() -> dt.datetime:
 def last_value(entries: Column, key: str) -> Column:
     """The value of the last entry whose key equals ``key`` exactly (null when absent)."""
     hits = F.filter(entries, lambda e: e["key"] == F.lit(key))
-    return F.element_at(hits, -1)["value"]
+    return F.try_element_at(hits, F.lit(-1))["value"]
 
 
 def metric(entries: Column, key: str) -> Column:
