@@ -19,39 +19,48 @@ from shopcast.operators.features import SCORING_INPUTS
 REQUEST_FIELDS = list(SCORING_INPUTS)
 REQUEST_KEYS = ["request_id", "received_at"]
 
-_INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _DIGITS = r"^-?[0-9]+$"
+# A JSON number with a fraction or exponent, as its text form shows it.
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+# JSON text of an object: optional JSON white space, then an opening brace.
+_OBJECT_START = r"^[ \t\r\n]*\{"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def integer_value(value) -> Column:
-    """The 32-bit integer a JSON value stands for, or null when it is refused."""
-    kind = F.schema_of_variant(value)
-    exact = F.try_variant_get(value, "$", "decimal(38,18)")
-    approx = F.try_variant_get(value, "$", "double")
-    text = F.try_variant_get(value, "$", "string")
+def integer_value(text: Column, value: Column) -> Column:
+    """The 32-bit integer a JSON field stands for, or null when it is refused.
+
+    ``text`` is the field's text form (a number's digits, a string's content) and ``value``
+    the parsed field. ASCII digits are accepted whether they came as a number or a string,
+    which one pattern match decides. Only text that looks like a fraction or exponent needs
+    the field's type, to accept an integral JSON number (3.0, 1e2) but refuse the string "3.0".
+    """
     digits = F.regexp_replace(text, r"^(-?)0+(?=[0-9])", "$1")
-    whole_decimal = F.when(exact == F.floor(exact), exact)
-    whole_double = F.when(~F.isnan(approx) & (approx == F.floor(approx)), approx)
-    number = (F.when(kind.isin(*_INT_TYPES) | kind.startswith("DECIMAL"), whole_decimal)
-              .when(kind.isin("DOUBLE", "FLOAT"), whole_double.cast("decimal(38,0)"))
-              .when((kind == "STRING") & text.rlike(_DIGITS) & (F.length(digits) <= 11),
-                    digits.try_cast("decimal(38,0)")))
-    return F.when(number.between(_INT_MIN, _INT_MAX), number.cast("int"))
+    whole = F.when(F.length(digits) <= 11, digits.try_cast("bigint"))
+    from_digits = F.when(whole.between(_INT_MIN, _INT_MAX), whole.cast("int"))
+    approx = text.try_cast("double")
+    is_number = F.schema_of_variant(value) != F.lit("STRING")
+    from_number = F.when(text.rlike(_NUMBER) & is_number & (approx == F.floor(approx))
+                         & approx.between(_INT_MIN, _INT_MAX), approx.cast("int"))
+    return F.when(text.rlike(_DIGITS), from_digits).otherwise(from_number)
 
 
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """Add the eight fields as int (all null unless valid), ``valid`` and ``bad_fields``.
 
     ``bad_fields`` names the refused fields in input order; ['body'] alone when the body is
-    not a JSON object. The body is parsed once; each field is extracted once.
+    not a JSON object. Field texts come from one streaming pass over the body (json_tuple);
+    the body is also parsed once into a variant, which decides validity (text that is not
+    JSON, repeated keys) and, for the rare fraction-like values, the field's type.
     """
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(body)))
-    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT<"), F.lit(False))
+    texts = [f"_t_{n}" for n in REQUEST_FIELDS]
+    parsed = df.select("*", F.try_parse_json(F.col(body)).alias("_v"),
+                       F.json_tuple(F.col(body), *REQUEST_FIELDS).alias(*texts))
+    is_object = F.coalesce(F.col("_v").isNotNull() & F.col(body).rlike(_OBJECT_START), F.lit(False))
     fields = parsed.select(
         "*", is_object.alias("_obj"),
-        *[integer_value(F.try_variant_get(F.col("_v"), f"$.{name}", "variant")).alias(f"_f_{name}")
-          for name in REQUEST_FIELDS])
+        *[integer_value(F.col(f"_t_{n}"), F.try_variant_get(F.col("_v"), f"$.{n}", "variant")).alias(f"_f_{n}")
+          for n in REQUEST_FIELDS])
     bad = F.array_compact(F.array(*[F.when(F.col(f"_f_{n}").isNull(), F.lit(n)) for n in REQUEST_FIELDS]))
     bad_fields = F.when(F.col("_obj"), bad).otherwise(F.array(F.lit("body")))
     checked = fields.withColumn("bad_fields", bad_fields).withColumn("valid", F.size("bad_fields") == 0)
