@@ -120,13 +120,13 @@ def profile(counts: DataFrame, compared: dict[str, bool], keys: tuple[str, ...]
               .otherwise(F.lit("jensenshannon")))
     prof = agg.select(*keys, "column_name", kind.alias("kind"), method.alias("method"), "n_baseline",
                       "n_current", "n_distinct",
-                      (F.col("_sx") / F.col("n_baseline")).alias("mean_baseline"))
+                      F.try_divide(F.col("_sx"), F.col("n_baseline")).alias("mean_baseline"))
     # Second pass for a numerically stable baseline variance around the known mean.
     dev = (counts.join(prof.select(*keys, "column_name", "mean_baseline"), [*keys, "column_name"])
            .groupBy(*keys, "column_name")
            .agg((F.sum(F.col("n_b") * F.pow(F.col("x") - F.col("mean_baseline"), 2))).alias("_ss")))
     return (prof.join(dev, [*keys, "column_name"], "left")
-            .withColumn("std_baseline", F.sqrt(F.col("_ss") / F.col("n_baseline"))).drop("_ss"))
+            .withColumn("std_baseline", F.sqrt(F.try_divide(F.col("_ss"), F.col("n_baseline")))).drop("_ss"))
 
 
 def _ranges(numeric: DataFrame, keys: tuple[str, ...], target: int) -> DataFrame:
@@ -160,8 +160,8 @@ def running_cdfs(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = (),
         within = Window.partitionBy(*group).orderBy("x")
         upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return num.select(*group, "x", "n_baseline", "n_current",
-                          (F.sum("n_b").over(upto) / F.col("n_baseline")).alias("f_b"),
-                          (F.sum("n_c").over(upto) / F.col("n_current")).alias("f_c"),
+                          F.try_divide(F.sum("n_b").over(upto), F.col("n_baseline")).alias("f_b"),
+                          F.try_divide(F.sum("n_c").over(upto), F.col("n_current")).alias("f_c"),
                           F.lead("x").over(within).alias("next_x"))
     ranged = _ranges(num, keys, target)
     totals = ranged.groupBy(*group, "_range").agg(F.sum("n_b").alias("_rb"), F.sum("n_c").alias("_rc"),
@@ -177,8 +177,8 @@ def running_cdfs(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = (),
     joined = ranged.join(totals, [*group, "_range"])
     return joined.select(
         *group, "x", "n_baseline", "n_current",
-        ((F.col("_ob") + F.sum("n_b").over(upto)) / F.col("n_baseline")).alias("f_b"),
-        ((F.col("_oc") + F.sum("n_c").over(upto)) / F.col("n_current")).alias("f_c"),
+        F.try_divide(F.col("_ob") + F.sum("n_b").over(upto), F.col("n_baseline")).alias("f_b"),
+        F.try_divide(F.col("_oc") + F.sum("n_c").over(upto), F.col("n_current")).alias("f_c"),
         F.coalesce(F.lead("x").over(within), F.col("_next_first")).alias("next_x"))
 
 
@@ -198,7 +198,7 @@ def numeric_stats(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = ()
     n, m = F.col("n_baseline").cast("double"), F.col("n_current").cast("double")
     d = F.when(ok, F.col("_d"))
     return out.select(*group, "n_baseline", "n_current", d.alias("ks"),
-                      (d * F.sqrt(n * m / (n + m))).alias("ks_lambda"),
+                      (d * F.sqrt(F.try_divide(n * m, n + m))).alias("ks_lambda"),
                       F.when(ok, F.col("_area")).alias("distance"),
                       F.when(ok, F.col("_area") / F.greatest(F.col("std_baseline"), F.lit(0.001))).alias("normed"))
 
@@ -215,19 +215,19 @@ def categorical_stats(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...]
     cat = prof.where(F.col("kind") == "cat").select(*group, "n_baseline", "n_current", "n_distinct")
     cells = counts.join(cat, group).select(
         *group, "value", "n_b", "n_c", "n_baseline", "n_current", "n_distinct",
-        (F.col("n_b") / F.col("n_baseline")).alias("p"), (F.col("n_c") / F.col("n_current")).alias("q"))
+        F.try_divide(F.col("n_b"), F.col("n_baseline")).alias("p"), F.try_divide(F.col("n_c"), F.col("n_current")).alias("q"))
     expected = F.col("n_current") * F.col("p")
     h = (F.col("p") + F.col("q")) / 2
 
     def kl_term(share: Column) -> Column:
-        return F.when(share > 0, share * F.log(share / h)).otherwise(F.lit(0.0))
+        return F.when(share > 0, share * F.log(F.try_divide(share, h))).otherwise(F.lit(0.0))
 
     agg = cells.groupBy(*group).agg(
         F.count(F.lit(1)).cast("int").alias("levels"),
         F.max("n_baseline").alias("n_baseline"), F.max("n_current").alias("n_current"),
         F.max("n_distinct").alias("n_distinct"),
         F.count_if((F.col("n_c") > 0) & (F.col("n_b") == 0)).alias("_unseen"),
-        F.sum(F.when(F.col("n_b") > 0, F.pow(F.col("n_c") - expected, 2) / expected)).alias("_chi"),
+        F.sum(F.when(F.col("n_b") > 0, F.try_divide(F.pow(F.col("n_c") - expected, 2), expected))).alias("_chi"),
         F.sum(kl_term(F.col("p")) + kl_term(F.col("q"))).alias("_kl"),
         F.max_by(F.struct("p", "q"), F.col("value")).alias("_top"))
     ok = (F.col("n_baseline") > 0) & (F.col("n_current") > 0)
@@ -345,8 +345,8 @@ def distributions(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = ()
     """Both sides' distributions: value counts of categorical columns, shared-edge histograms
     of numeric ones (equal-width bins from the overall minimum to maximum, all bins listed)."""
     on = [*keys, "column_name"]
-    share_b = F.when(F.col("n_baseline") > 0, F.col("n_b") / F.col("n_baseline"))
-    share_c = F.when(F.col("n_current") > 0, F.col("n_c") / F.col("n_current"))
+    share_b = F.try_divide(F.col("n_b"), F.col("n_baseline"))
+    share_c = F.try_divide(F.col("n_c"), F.col("n_current"))
     cat = (counts.join(prof.where(F.col("kind") == "cat").select(*on, "n_baseline", "n_current"), on)
            .select(*on, "value", F.lit(None).cast("int").alias("bin"), F.lit(None).cast("double").alias("bin_low"),
                    F.lit(None).cast("double").alias("bin_high"), F.col("n_b").alias("n_baseline_v"),

@@ -100,7 +100,7 @@ PARSED_UPLOAD_LINES_SQL = r"""
 WITH t AS (SELECT upload_id, line_no, regexp_replace(line, '\r$', '') AS text FROM upload_lines),
 k AS (SELECT * FROM t WHERE text <> '' OR line_no = 1),
 p AS (SELECT upload_id, line_no,
-             list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+             list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1),
                             lambda f: CASE WHEN starts_with(f, '"') AND ends_with(f, '"') AND length(f) >= 2
                                            THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
       FROM k),

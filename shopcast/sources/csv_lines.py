@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
                "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 
-# One field at the start of the line or after a comma: quoted (doubled quotes inside) or plain.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after a comma: quoted (doubled quotes inside) or plain. Lines are matched with a
+# comma put in front, so every field, the first included, is found after its own comma.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def strip_line_end(line: Column) -> Column:
@@ -34,7 +35,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a CSV line, as an array of strings."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(raw, unquote)
 
 
