@@ -394,6 +394,17 @@ class Comparison:
         prof = profile(self.counts, self.compared, self.keys)
         self.profile = prof.persist() if persist else prof
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, compared: dict[str, bool], keys: tuple[str, ...] = (),
+                    persist: bool = True) -> "Comparison":
+        """A comparison from an existing value-count table (keys, column_name, value, x, n_b, n_c)."""
+        comp = cls.__new__(cls)
+        comp.keys, comp.compared, comp.skipped = tuple(keys), dict(compared), []
+        comp.counts = counts.persist() if persist else counts
+        prof = profile(comp.counts, comp.compared, comp.keys)
+        comp.profile = prof.persist() if persist else prof
+        return comp
+
     def kinds(self) -> DataFrame:
         return self.profile.select(*self.keys, "column_name", "kind", "n_baseline", "n_current",
                                    "n_distinct", "method")

@@ -279,3 +279,16 @@ SELECT a.column_name, NULL, CAST(a.bin AS INTEGER), a.lo + a.bin * a.w, a.lo + (
        CASE WHEN a.nb > 0 THEN coalesce(b.sb, 0) / a.nb END, CASE WHEN a.nc > 0 THEN coalesce(b.sc, 0) / a.nc END
 FROM allb a LEFT JOIN b ON a.column_name = b.column_name AND a.bin = b.bin
 """
+
+
+def drift_stream_vs_training(spark: SparkSession, folder: str, source: str | None = None,
+                             out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Live-input verdicts kept up to date over the request stream; returns the latest table."""
+    from shopcast.plans.serving import request_stream
+    from shopcast.streaming import requests as RS
+    base = scratch_path(spark, "drift_stream")
+    out, checkpoint = out or f"{base}/out", checkpoint or f"{base}/checkpoint"
+    query = RS.drift_stream(spark, training_inputs(spark, folder), request_stream(spark, folder, source),
+                            out, checkpoint)
+    query.awaitTermination()
+    return _verdict_columns(RS.latest_verdicts(spark, out))

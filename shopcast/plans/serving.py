@@ -167,3 +167,43 @@ SELECT request_id, count(DISTINCT received_at) AS n_attempts, min(received_at) A
        count(DISTINCT body) = 1 AS same_body
 FROM a GROUP BY request_id HAVING count(DISTINCT received_at) >= 2
 """
+
+
+# --- streams --------------------------------------------------------------------------------
+
+def request_stream(spark: SparkSession, folder: str, source: str | None = None,
+                   files_per_batch: int | None = None) -> DataFrame:
+    """The request log read as a stream: the table itself, or files arriving in ``source``."""
+    from shopcast.streaming.folders import read_stream
+    if source is None:
+        schema = read_requests(spark, folder).schema
+        return read_stream(spark, folder, schema, files_per_batch, name_pattern="score_requests.parquet")
+    return read_stream(spark, source, spark.read.parquet(source).schema, files_per_batch)
+
+
+def score_requests_stream(spark: SparkSession, folder: str, source: str | None = None,
+                          out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Score requests as they arrive with the serving model loaded once; answers and refused
+    requests go to their own tables. Returns the answers written so far."""
+    from shopcast.streaming import requests as RS
+    _, model = serving_run(spark, folder)
+    base = scratch_path(spark, "score_requests_stream")
+    out, checkpoint = out or f"{base}/out", checkpoint or f"{base}/checkpoint"
+    query = RS.score_stream(spark, request_stream(spark, folder, source), model, out, checkpoint)
+    query.awaitTermination()
+    return RS.read_batches(spark, f"{out}/answers")
+
+
+def request_rejects_stream(spark: SparkSession, folder: str, source: str | None = None,
+                           out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Quarantine refused requests as they arrive: raw body and refused fields, each once."""
+    from shopcast.plans.watching import stream_to_table
+    from shopcast.streaming import requests as RS
+    return stream_to_table(spark, RS.rejects(request_stream(spark, folder, source)), "request_rejects", out,
+                           checkpoint)
+
+
+REQUEST_REJECTS_SQL = _DISTINCT_PARSED.replace("any_value(client) AS client,",
+                                               "any_value(client) AS client, any_value(body) AS body,") + """
+SELECT request_id, received_at, client, body, bad_fields FROM d WHERE len(bad_fields) > 0
+"""
