@@ -313,3 +313,15 @@ def holdout_boundary_approx(spark: SparkSession, folder: str, share: float = 0.2
                     F.date_from_unix_date(F.lit(boundary)).alias("boundary_date"),
                     "n_on_or_after",
                     (F.col("n_on_or_after") / F.lit(n_rows)).alias("holdout_share")))
+
+
+# --- curated daily table --------------------------------------------------------------------
+
+def merge_store_day_reexports(spark: SparkSession, folder: str, curated_root: str | None = None) -> DataFrame:
+    """Upsert the extract into the curated daily table (one row per store day) and return the
+    new version: each store day's latest copy, with how many copies and versions were seen."""
+    from shopcast.operators import curate
+    from shopcast.session import scratch_path
+    root = curated_root or scratch_path(spark, "curated_store_days")
+    merged, _ = curate.upsert(spark, store_days(spark, folder), root)
+    return merged.select(*[c for c in merged.columns if c not in ("source_file", "source_row")])
