@@ -194,3 +194,21 @@ def _input_sql(name: str) -> str:
 UPLOAD_FEATURE_ROWS_SQL = ("WITH v AS (" + UPLOAD_VALIDATION_SQL + ") , " + PARSED_UPLOAD_LINES_SQL.strip()[5:]
                            + " SELECT d.upload_id, d.line_no, " + ", ".join(_input_sql(n) for n in SCORING_INPUTS)
                            + " FROM d JOIN v ON d.upload_id = v.upload_id AND v.status = 'accepted'")
+
+
+def score_uploads_stream(spark: SparkSession, folder: str, source: str | None = None,
+                         out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Score uploads as they land (the upload table read as a stream, or files arriving in
+    ``source``), with the model loaded once; returns the scored rows written so far."""
+    from shopcast.streaming.folders import read_stream
+    from shopcast.streaming.uploads import score_stream
+    _, model = serving_run(spark, folder)
+    base = scratch_path(spark, "score_uploads_stream")
+    out, checkpoint = out or f"{base}/out", checkpoint or f"{base}/checkpoint"
+    if source is None:
+        stream = read_stream(spark, folder, read_table(spark, folder, "uploads").schema, name_pattern="uploads.parquet")
+    else:
+        stream = read_stream(spark, source, spark.read.parquet(source).schema)
+    query = score_stream(spark, stream, f"{folder.rstrip('/')}/upload_lines.parquet", model, out, checkpoint)
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/scored").select("upload_id", "line_no", *SCORING_INPUTS, "predicted_sales")
