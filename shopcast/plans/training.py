@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopcast.operators import model as M
 from shopcast.operators import runs, split
@@ -23,6 +24,7 @@ from shopcast.operators.features import SCORING_INPUTS
 from shopcast.operators.metrics import rmspe, scored_count, squared_pct_error
 from shopcast.session import path_exists
 from shopcast.sources.tables import table_path
+from shopcast.sources.workbooks import read_workbooks
 
 EXPERIMENT = "store_sales_forecasting"
 PRESETS = ("ordinal8", "onehot")
@@ -151,6 +153,17 @@ def train_sales_model(spark: SparkSession, folder: str, input_path: str | None =
     return holdout_answers(run)
 
 
+def train_sales_model_from_workbooks(spark: SparkSession, path: str,
+                                     schema: StructType | None = None) -> DataFrame:
+    """The full training job on a folder of .xlsx workbooks of the daily extract: every
+    workbook's first sheet is read in parallel (typed by ``schema`` when given), then the
+    job trains, saves and logs exactly as on the Parquet extract."""
+    require_input(spark, path)
+    df = read_workbooks(spark, path, schema)
+    run = train(spark, df, "onehot", data_path=path, exclude=["Sales", "Customers"])
+    return holdout_answers(run)
+
+
 def log_training_run(spark: SparkSession, folder: str) -> DataFrame:
     """Train the scoring model as a new run and return the run row appended to the log."""
     run = train_scoring_run(spark, folder)
