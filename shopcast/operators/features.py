@@ -69,7 +69,7 @@ def indicator_name(column: str, level: str, taken: set[str]) -> str:
 def training_features(df: DataFrame, levels: dict[str, list[str]], target: str = "Sales",
                       date: str = "Date", keep: list[str] | None = None,
                       exclude: tuple[str, ...] = ()) -> DataFrame:
-    """The reference training feature table.
+    """The training feature table.
 
     Date (if present) gives Year, Month, Day and DayOfWeek (Monday 0, replacing any given one)
     and is dropped; every missing value becomes zero ('0' in text); each text column becomes

@@ -33,7 +33,7 @@ from shopcast.functions.calendar import date_parts
 from shopcast.functions.holiday import HOLIDAY_CODES, holiday_code
 from shopcast.operators.features import SCORING_INPUTS, indicator_name
 
-# Tree settings of the reference training job.
+# Tree settings of the training job.
 N_TREES = 150
 MAX_DEPTH = 8
 LEARNING_RATE = 0.1

@@ -91,7 +91,7 @@ def scored_upload_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/lines").select("upload_id", "line_no", "line")
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- SQL of the results (DuckDB) ----------------------------------------------------------------
 
 _NULL_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 

@@ -123,7 +123,7 @@ FROM store_days
 # --- training_features -------------------------------------------------------------------
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The reference's training feature table over the whole extract: date parts replacing
+    """The training feature table over the whole extract: date parts replacing
     Date, zero fill, and one 0/1 column per stored StateHoliday spelling after the first.
 
     Levels are learned from the whole input here; the training jobs learn them from the

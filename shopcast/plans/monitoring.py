@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from shopcast.operators import drift as D
 from shopcast.operators import requests as R
 from shopcast.operators import split
+from shopcast.operators import uploads as U
 from shopcast.operators.features import SCORING_INPUTS, scoring_inputs
 from shopcast.session import scratch_path
-from shopcast.sources.tables import score_requests, store_days
+from shopcast.sources.tables import read_table, score_requests, store_days
 
 # Columns of the daily extract compared between periods, and the first day of the newer period.
 EXTRACT_COLUMNS = ["Store", "DayOfWeek", "Sales", "Customers", "Open", "Promo", "StateHoliday", "SchoolHoliday"]
@@ -136,6 +137,17 @@ def drift_live_vs_training(spark: SparkSession, folder: str) -> DataFrame:
     return _verdict_columns(comp.verdicts())
 
 
+def drift_uploads_vs_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts of the eight inputs of accepted batch uploads against the training inputs.
+
+    A client whose exports are broken (shifted columns, wrong holiday codes) shows up here
+    before its predictions are used.
+    """
+    rows = U.feature_rows(read_table(spark, folder, "uploads"), read_table(spark, folder, "upload_lines"))
+    comp = D.Comparison(training_inputs(spark, folder), rows.select(*SCORING_INPUTS), SCORING_INPUTS)
+    return _verdict_columns(comp.verdicts())
+
+
 def drift_requests_by_week(spark: SparkSession, folder: str) -> DataFrame:
     """Per week of traffic (Monday 00:00 UTC): requests, scored and drifted inputs."""
     week = F.date_sub(R.day_of(), F.weekday(R.day_of()))
@@ -186,7 +198,7 @@ def approx_numeric_columns(base: DataFrame, cur: DataFrame, columns: list[str] |
     return [c for c in number_cols if row[c] > D.MAX_CAT_DISTINCT]
 
 
-# --- reference SQL (DuckDB) for the extract's period pair ----------------------------------
+# --- SQL of the results (DuckDB) for the extract's period pair ----------------------------------
 
 _TEXT_COLUMNS = {"StateHoliday"}
 

@@ -38,7 +38,7 @@ def run_metric_trend(spark: SparkSession, folder: str) -> DataFrame:
     return RL.metric_trend(model_runs(spark, folder))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- SQL of the results (DuckDB) ----------------------------------------------------------------
 
 def _last(entries: str, key: str) -> str:
     return f"list_filter({entries}, lambda e: e.key = '{key}')[-1].value"

@@ -100,7 +100,7 @@ def request_distinct_stores_approx(spark: SparkSession, folder: str) -> DataFram
     return R.distinct_stores(read_requests(spark, folder))
 
 
-# --- reference SQL (DuckDB) for the request reports ------------------------------------------
+# --- SQL of the results (DuckDB) for the request reports ------------------------------------------
 
 def _field_sql(name: str) -> str:
     t = f"json_type(jb, '$.{name}')"

@@ -95,7 +95,7 @@ def watch_event_stream(spark: SparkSession, folder: str, source: str | None = No
     return stream_to_table(spark, S.watch_log(stream), "watch_events", out, checkpoint)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- SQL of the results (DuckDB) ----------------------------------------------------------------
 
 _FILES_SQL = f"""
 WITH f AS (SELECT DISTINCT ON (listing_seq, path) listing_seq, listed_at, path, mtime_ms, size_bytes

@@ -1,5 +1,6 @@
 """Drift statistics on small tables built here, against worked examples and brute force."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -101,3 +102,23 @@ def test_quantile_sketches_close_to_exact(spark):
     approx_w = D.wasserstein_from_sketches(sk).first()["normed"]
     exact_w = exact.wasserstein().first()["normed"]
     assert approx_w == pytest.approx(exact_w, rel=0.05, abs=0.005)
+
+
+def test_uploads_matching_training_rows_have_no_drift(spark, tmp_path):
+    # Made-up daily rows, sent back as one uploaded CSV with the same values.
+    from shopcast.plans.monitoring import drift_uploads_vs_training
+    days = [(s, (d % 7) + 1, dt.date(2023, 3, 1) + dt.timedelta(days=d), 100 * s + d, 10, 1, d % 2,
+             "a" if d == 5 else "0", (d // 3) % 2) for s in (1, 2, 3) for d in range(20)]
+    days_df = spark.createDataFrame(days, "Store int, DayOfWeek int, Date date, Sales bigint, Customers bigint, "
+                                          "Open int, Promo int, StateHoliday string, SchoolHoliday int")
+    days_df.write.parquet(str(tmp_path / "store_days.parquet"))
+    lines = [(1, 1, "Store,DayOfWeek,Date,Promo,StateHoliday,SchoolHoliday")]
+    lines += [(1, i + 2, f"{s},{dow},{d.isoformat()},{p},{h},{sh}")
+              for i, (s, dow, d, _, _, _, p, h, sh) in enumerate(days)]
+    spark.createDataFrame(lines, "upload_id bigint, line_no int, line string") \
+        .write.parquet(str(tmp_path / "upload_lines.parquet"))
+    spark.createDataFrame([(1, "days.csv")], "upload_id bigint, file_name string") \
+        .write.parquet(str(tmp_path / "uploads.parquet"))
+    verdicts = drift_uploads_vs_training(spark, str(tmp_path)).collect()
+    assert len(verdicts) == 8
+    assert all(r["score"] is not None and r["drifted"] is False for r in verdicts)
