@@ -34,10 +34,9 @@ def integer_value(text: Column, value: Column) -> Column:
     the parsed field. ASCII digits are accepted whether they came as a number or a string,
     which one pattern match decides. Only text that looks like a fraction or exponent needs
     the field's type, to accept an integral JSON number (3.0, 1e2) but refuse the string "3.0".
+    Digits beyond 32 bits, leading zeros or not, fail the cast and are refused.
     """
-    digits = F.regexp_replace(text, r"^(-?)0+(?=[0-9])", "$1")
-    whole = F.when(F.length(digits) <= 11, digits.try_cast("bigint"))
-    from_digits = F.when(whole.between(_INT_MIN, _INT_MAX), whole.cast("int"))
+    from_digits = text.try_cast("int")
     approx = text.try_cast("double")
     is_number = F.schema_of_variant(value) != F.lit("STRING")
     from_number = F.when(text.rlike(_NUMBER) & is_number & (approx == F.floor(approx))
@@ -61,7 +60,8 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
         "*", is_object.alias("_obj"),
         *[integer_value(F.col(f"_t_{n}"), F.try_variant_get(F.col("_v"), f"$.{n}", "variant")).alias(f"_f_{n}")
           for n in REQUEST_FIELDS])
-    bad = F.array_compact(F.array(*[F.when(F.col(f"_f_{n}").isNull(), F.lit(n)) for n in REQUEST_FIELDS]))
+    none = F.array().cast("array<string>")
+    bad = F.concat(*[F.when(F.col(f"_f_{n}").isNull(), F.array(F.lit(n))).otherwise(none) for n in REQUEST_FIELDS])
     bad_fields = F.when(F.col("_obj"), bad).otherwise(F.array(F.lit("body")))
     checked = fields.withColumn("bad_fields", bad_fields).withColumn("valid", F.size("bad_fields") == 0)
     typed = [F.when(F.col("valid"), F.col(f"_f_{n}")).alias(n) for n in REQUEST_FIELDS]

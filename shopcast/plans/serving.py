@@ -14,6 +14,7 @@ from shopcast.operators import requests as R
 from shopcast.plans.training import serving_run
 from shopcast.session import scratch_path
 from shopcast.sources.tables import score_requests as read_requests
+from shopcast.sources.tables import spread
 
 
 def score_request_table(model, requests: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def write_scored(spark: SparkSession, scored: DataFrame, name: str) -> tuple[str
 
 def request_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every request row with its eight typed fields, validity and refused field names."""
-    return R.request_records(read_requests(spark, folder))
+    return R.request_records(spread(read_requests(spark, folder)))
 
 
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
