@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopcast.operators import drift as D
 from shopcast.operators import requests as R
@@ -188,13 +189,25 @@ def approx_numeric_columns(base: DataFrame, cur: DataFrame, columns: list[str] |
     """Numeric-kind columns: number columns with more than five distinct values.
 
     The distinct counts come from fixed-size HyperLogLog sketches (one aggregate over both
-    sides); with 1% error they only blur the kind of a column with about five values.
+    sides). A sketch holding a few values lists their hashes one by one, so the five-value
+    cut is exact up to hash collisions; fractional columns are sketched by a hash of the
+    value with -0.0 and NaN folded into one value each, as Spark's distinct counts them.
     """
     columns = columns or EXTRACT_COLUMNS
     compared, _ = D.plan_columns(base, cur, columns)
     number_cols = [c for c, text in compared.items() if not text]
+    integral = {f.name for f in base.schema.fields
+                if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))}
+
+    def sketched(c: str) -> Column:
+        x = F.col(f"`{c}`")
+        if c in integral:
+            return x.cast("bigint")
+        x = x.cast("double")
+        return F.xxhash64(F.when(F.isnan(x), F.lit(float("nan"))).when(x == 0, F.lit(0.0)).otherwise(x))
+
     both = base.select(*number_cols).unionByName(cur.select(*number_cols))
-    row = both.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), 0.01).alias(c) for c in number_cols]).first()
+    row = both.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(sketched(c), 12)).alias(c) for c in number_cols]).first()
     return [c for c in number_cols if row[c] > D.MAX_CAT_DISTINCT]
 
 

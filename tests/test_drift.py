@@ -122,3 +122,13 @@ def test_uploads_matching_training_rows_have_no_drift(spark, tmp_path):
     verdicts = drift_uploads_vs_training(spark, str(tmp_path)).collect()
     assert len(verdicts) == 8
     assert all(r["score"] is not None and r["drifted"] is False for r in verdicts)
+
+
+def test_sketched_kinds_cut_at_five_values(spark):
+    from shopcast.plans.monitoring import approx_numeric_columns
+    schema = "five int, six bigint, frac double, wide int, label string"
+    base = spark.createDataFrame([(i % 5, i % 6, [0.0, -0.0, float("nan"), 1.5, 2.5][i % 5], i, "a")
+                                  for i in range(300)], schema)
+    cur = spark.createDataFrame([(None, 2, float("nan"), 7, "b")], schema)
+    kinds = approx_numeric_columns(base, cur, ["five", "six", "frac", "wide", "label"])
+    assert kinds == ["six", "wide"]
