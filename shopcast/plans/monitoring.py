@@ -149,6 +149,26 @@ def drift_uploads_vs_training(spark: SparkSession, folder: str) -> DataFrame:
     return _verdict_columns(comp.verdicts())
 
 
+# Group name of uploads sent without an account, so they form one group of their own.
+NO_UPLOADER = ""
+
+
+def upload_drift_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Per uploader and input: accepted upload inputs against the training inputs.
+
+    One client's broken exports (a shifted column, another holiday coding) show up as its
+    drifted inputs while the other clients stay clean. The training side is counted once and
+    shared by every uploader; uploads without an account are grouped under the empty name.
+    """
+    uploads = read_table(spark, folder, "uploads")
+    rows = U.feature_rows(uploads, read_table(spark, folder, "upload_lines"))
+    owners = uploads.select("upload_id", F.coalesce(F.col("uploader"), F.lit(NO_UPLOADER)).alias("uploader"))
+    current = rows.join(owners, "upload_id").select("uploader", *SCORING_INPUTS)
+    comp = D.Comparison(training_inputs(spark, folder), current, SCORING_INPUTS, keys=("uploader",))
+    return comp.verdicts().select("uploader", "column_name", "kind", "method", "n_baseline", "n_current",
+                                  "score", "threshold", "drifted")
+
+
 def drift_requests_by_week(spark: SparkSession, folder: str) -> DataFrame:
     """Per week of traffic (Monday 00:00 UTC): requests, scored and drifted inputs."""
     week = F.date_sub(R.day_of(), F.weekday(R.day_of()))

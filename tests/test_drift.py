@@ -132,3 +132,30 @@ def test_sketched_kinds_cut_at_five_values(spark):
     cur = spark.createDataFrame([(None, 2, float("nan"), 7, "b")], schema)
     kinds = approx_numeric_columns(base, cur, ["five", "six", "frac", "wide", "label"])
     assert kinds == ["six", "wide"]
+
+
+def test_upload_drift_names_the_client_with_shifted_stores(spark, tmp_path):
+    # Made-up daily rows; client "same" sends them back as they are, "shifted" with other store numbers,
+    # and one upload has no account.
+    from shopcast.plans.monitoring import NO_UPLOADER, upload_drift_by_client
+    days = [(s, (d % 7) + 1, dt.date(2023, 3, 1) + dt.timedelta(days=d), 100 * s + d, 10, 1, d % 2, "0", 0)
+            for s in range(1, 9) for d in range(15)]
+    spark.createDataFrame(days, "Store int, DayOfWeek int, Date date, Sales bigint, Customers bigint, Open int, "
+                                "Promo int, StateHoliday string, SchoolHoliday int") \
+        .write.parquet(str(tmp_path / "store_days.parquet"))
+    header = "Store,DayOfWeek,Date,Promo,StateHoliday,SchoolHoliday"
+    lines = []
+    for upload_id, shift in [(1, 0), (2, 500), (3, 0)]:
+        lines.append((upload_id, 1, header))
+        lines += [(upload_id, i + 2, f"{s + shift},{dow},{d.isoformat()},{p},{h},{sh}")
+                  for i, (s, dow, d, _, _, _, p, h, sh) in enumerate(days)]
+    spark.createDataFrame(lines, "upload_id bigint, line_no int, line string") \
+        .write.parquet(str(tmp_path / "upload_lines.parquet"))
+    spark.createDataFrame([(1, "a.csv", "same"), (2, "b.csv", "shifted"), (3, "c.csv", None)],
+                          "upload_id bigint, file_name string, uploader string") \
+        .write.parquet(str(tmp_path / "uploads.parquet"))
+    drifted = {(r["uploader"], r["column_name"]) for r in upload_drift_by_client(spark, str(tmp_path)).collect()
+               if r["drifted"]}
+    assert drifted == {("shifted", "Store")}
+    rows = upload_drift_by_client(spark, str(tmp_path)).where(F.col("uploader") == NO_UPLOADER).collect()
+    assert len(rows) == 8 and all(r["n_current"] == len(days) for r in rows)
