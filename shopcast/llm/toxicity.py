@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shopcast.llm.common import batch_of
 
 STEMS = (4, 5, 6, 7)     # leading letters of a word that count beside the word itself
+MOST_WORDS = 4           # different words with a feature that count; one alone is often chance
 CACHED_WORDS = 1_000_000
 EDGES = b" .,;:!?\"'()[]{}<>|*#$%&-_"
 
@@ -41,32 +42,62 @@ def text_words(text: bytes) -> set[bytes]:
     return set(text.decode().lower().encode().split())
 
 
-def positive_unlabelled_fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600,
-                            rate: float = 0.05, penalty: float = 2e-3) -> tuple[np.ndarray, float]:
-    """Linear weights and bias that minimise the non-negative risk with logistic loss.
+def positive_unlabelled_fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 800,
+                            rate: float = 0.03, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Linear weights and bias that minimise the non-negative risk with the sigmoid loss.
 
     While the estimated loss of the clean part is below zero, the step undoes that excess
-    instead of following the whole risk. ``penalty`` shrinks weights to exactly zero.
+    instead of following the whole risk. Weights are never negative: the features were chosen as
+    signs of toxic text, and none of them can clear a text. ``penalty`` shrinks them to exactly zero.
     """
-    w = np.zeros(toxic.shape[1] + 1, dtype=np.float64)
-    w[-1] = np.log(prior / (1 - prior))
+    w = np.zeros(toxic.shape[1] + 1)
+    w[-1] = -1.0
     first, second = np.zeros_like(w), np.zeros_like(w)
 
-    def slope(x: np.ndarray, g: np.ndarray) -> np.ndarray:
-        return np.append(g @ x, g.sum()) / len(x)
+    def loss_and_slope(x: np.ndarray) -> tuple[float, np.ndarray]:
+        """Mean loss as negatives; as positives it is one less that, with the opposite slope."""
+        p = 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
+        g = p * (1 - p)
+        return float(p.mean()), np.append(g @ x, g.sum()) / len(x)
 
     for step in range(1, steps + 1):
-        on_toxic, on_rest = (1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30))) for x in (toxic, unlabelled))
-        clean_risk = -np.log1p(-on_rest + 1e-12).mean() + prior * np.log1p(-on_toxic + 1e-12).mean()
-        clean = slope(unlabelled, on_rest) - prior * slope(toxic, on_toxic)
-        step_by = prior * slope(toxic, on_toxic - 1) + clean if clean_risk >= 0 else -clean
+        (toxic_loss, toxic_slope), (rest_loss, rest_slope) = loss_and_slope(toxic), loss_and_slope(unlabelled)
+        clean = rest_slope - prior * toxic_slope
+        step_by = clean - prior * toxic_slope if rest_loss >= prior * toxic_loss else -clean
         first = 0.9 * first + 0.1 * step_by
         second = 0.999 * second + 0.001 * step_by ** 2
         w -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-        w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - rate * penalty, 0)
+        w[:-1] = np.maximum(w[:-1] - rate * penalty, 0)
     return w[:-1], float(w[-1])
 
 
+def fit_texts(toxic: list[str], unlabelled: list[str], prior: float, most_features: int = 400) -> ToxicityModel:
+    """Train on texts in memory; without any of either kind every text scores ``prior``."""
+    prior = min(max(prior, 1e-3), 0.5)
+    if not toxic or not unlabelled:
+        return ToxicityModel({}, np.zeros(0), float(np.log(prior / (1 - prior))))
+    counts = [[Counter(f for w in text_words(t.encode()) for f in word_features(w)) for t in kind]
+              for kind in (toxic, unlabelled)]
+    in_toxic, in_rest = (Counter(f for found in kind for f in found) for kind in counts)
+
+    def surplus(feature: bytes) -> float:
+        """By how many standard errors a feature is more frequent in toxic texts."""
+        usual = (in_rest[feature] + 0.5) / (len(unlabelled) + 1)
+        return (in_toxic[feature] / len(toxic) - usual) / np.sqrt(usual * (1 - min(usual, 0.99)) / len(toxic))
+
+    often = [f for f, n in in_toxic.items() if n >= max(3, 0.01 * len(toxic))]
+    features = {f: i for i, f in enumerate(sorted(often, key=lambda f: (-surplus(f), f))[:most_features])}
+
+    def matrix(kind: list[Counter]) -> np.ndarray:
+        x = np.zeros((len(kind), len(features)), dtype=np.float32)
+        for i, found in enumerate(kind):
+            for f in found.keys() & features.keys():
+                x[i, features[f]] = min(found[f], MOST_WORDS)
+        return x
+
+    return ToxicityModel(features, *positive_unlabelled_fit(*map(matrix, counts), prior))
+
+
 def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFrame, prior: float,
                  id_col: str = "doc_id", text_col: str = "text", most_toxic: int = 3000, most_unlabelled: int = 6000,
                  most_features: int = 400) -> ToxicityModel:
@@ -76,8 +107,6 @@ def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFram
     ``prior`` is the share of toxic documents in unlabelled text. Without any confirmed example
     every text scores ``prior``.
     """
-    prior = min(max(prior, 1e-3), 0.5)
-
     def chosen(ids: DataFrame, most: int, kind: int) -> DataFrame:
         number = F.col(ids.columns[0]).cast("long").alias("sample_id")
         return ids.select(number).orderBy(F.xxhash64("sample_id"), "sample_id").limit(most).withColumn("kind", F.lit(kind))
@@ -86,26 +115,7 @@ def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFram
     sample = F.broadcast(chosen(toxic_ids, most_toxic, 1).union(chosen(unlabelled_ids, most_unlabelled, 0)))
     rows = (docs.select(F.col(id_col).cast("long").alias("sample_id"), F.col(text_col).alias("text"))
             .join(sample, "sample_id").select("kind", F.coalesce("text", F.lit("")).alias("text")).collect())
-    texts = [{f for w in text_words(r.text.encode()) for f in word_features(w)} for r in rows]
-    kinds = np.array([r.kind for r in rows], dtype=int)
-    if not kinds.any() or kinds.all():
-        return ToxicityModel({}, np.zeros(0), float(np.log(prior / (1 - prior))))
-    seen = [Counter(), Counter()]
-    for kind, found in zip(kinds, texts):
-        seen[kind].update(found)
-    n_toxic, n_rest = int(kinds.sum()), int((1 - kinds).sum())
-
-    def surplus(feature: bytes) -> float:
-        usual = (seen[0][feature] + 0.5) / (n_rest + 1)
-        return (seen[1][feature] / n_toxic - usual) / np.sqrt(usual * (1 - min(usual, 0.99)) / n_toxic)
-
-    often = [f for f, n in seen[1].items() if n >= max(3, 0.01 * n_toxic)]
-    features = {f: i for i, f in enumerate(sorted(often, key=lambda f: (-surplus(f), f))[:most_features])}
-    x = np.zeros((len(texts), len(features)), dtype=np.float32)
-    for i, found in enumerate(texts):
-        x[i, [features[f] for f in found if f in features]] = 1
-    weights, bias = positive_unlabelled_fit(x[kinds == 1], x[kinds == 0], prior)
-    return ToxicityModel(features, weights, bias)
+    return fit_texts(*([r.text for r in rows if r.kind == k] for k in (1, 0)), prior, most_features)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,8 +140,9 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
         for batch in batches:
             sums = []
             for text in batch.column(1).to_pylist():
-                found = {i for w in text_words((text or "").encode()) for i in hits(w)}
-                sums.append(model.bias + float(model.weights[list(found)].sum()) if found else model.bias)
+                found = [i for w in text_words((text or "").encode()) for i in hits(w)]
+                counts = np.minimum(np.bincount(found, minlength=len(model.weights)), MOST_WORDS) if found else None
+                sums.append(model.bias + (float(counts @ model.weights) if found else 0.0))
             yield batch_of(schema, batch.column(0), 1 / (1 + np.exp(-np.clip(sums, -30, 30))))
 
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
