@@ -28,6 +28,14 @@ def small_side(df: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def text_bytes(column) -> object:
     """A text column as UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")
@@ -46,9 +54,9 @@ def row_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def without_rows(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` without the rows that ``keys(id, check)`` names, all columns kept."""
     given = docs[id_col].cast("long")
-    keys = small_side(keys.select(F.col("id").alias("gone_id"), F.col("check").alias("gone_check")))
-    return docs.join(keys, (F.coalesce(given, F.lit(0)) == F.col("gone_id"))
-                     & (F.xxhash64(given, docs[text_col]) == F.col("gone_check")), "left_anti")
+    keys = small_side(keys.select("id", "check"))
+    return docs.join(keys, (F.coalesce(given, F.lit(0)) == keys["id"])
+                     & (F.xxhash64(given, docs[text_col]) == keys["check"]), "left_anti")
 
 
 def batch_of(schema: pa.Schema, *columns) -> pa.RecordBatch:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.llm.common import batch_of, text_bytes
+from shopcast.llm.common import batch_of, free_name, text_bytes
 
 TABLE_BYTES = 64 << 20   # content one table holds before the rest is spilled
 FAN_OUT = 16             # spill files of each level
@@ -163,10 +163,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, the one with the largest id, all columns kept."""
+    name = free_name(docs, "content_and_id")
+
     def key(digest, number):
-        return F.concat_ws(":", digest, F.col(number).cast("long").cast("string")).alias("content_and_id_key")
+        return F.concat_ws(":", digest, F.col(number).cast("long").cast("string")).alias(name)
 
     stay = content_groups(docs, id_col, text_col).select(key(F.col("text_sha256"), "keep_id"))
     return (docs.select("*", key(F.sha2(text_bytes(text_col), 256), id_col))
-            .join(stay, "content_and_id_key", "left_semi")
-            .dropDuplicates(["content_and_id_key"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+            .join(stay, name, "left_semi")
+            .dropDuplicates([name]).select(*[F.col(f"`{c}`") for c in docs.columns]))

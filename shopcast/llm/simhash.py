@@ -145,5 +145,5 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
                             **settings) -> DataFrame:
     """``docs`` with one row, that of the smallest id, of each group; rows without an id stay."""
     groups = simhash_groups(docs, id_col, text_col, **settings)
-    gone = cut(groups.filter("id <> component_id").select(F.col("id").alias("gone_id")).distinct())
-    return docs.join(small_side(gone), docs[id_col].cast("long") == F.col("gone_id"), "left_anti")
+    gone = small_side(cut(groups.filter("id <> component_id").select(F.col("id").alias("gone_id")).distinct()))
+    return docs.join(gone, docs[id_col].cast("long") == gone["gone_id"], "left_anti")
