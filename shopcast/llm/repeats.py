@@ -31,7 +31,7 @@ from shopcast.session import scratch_path
 GRAM = 64              # bytes of an anchor
 SLAB_BITS = 17         # strings hashed at once, as a power of two
 CROWD = 2000           # different surroundings of one anchor that go to one suffix array
-CHUNK_ROWS = 3000      # surroundings in one suffix array, of several anchors
+CHUNK_ROWS = 500       # surroundings from which a suffix array of several anchors is full
 
 RUN_SCHEMA = pa.schema([("anchor", pa.int64()), ("context", pa.binary()), ("id", pa.int64()), ("check", pa.int64()),
                         ("start", pa.int32()), ("n", pa.int32())])
@@ -113,12 +113,12 @@ def suffix_order(data: np.ndarray, places: np.ndarray, room: np.ndarray) -> tupl
     first = np.zeros(n, np.uint64)
     for i in range(8):
         first = (first << np.uint64(8)) | padded[i:i + n]
-    rank = np.unique(first, return_inverse=True)[1]
+    rank = np.unique(first, return_inverse=True)[1].astype(np.uint32)
     levels, k = [(8, rank)], 8
     while k < longest:
         key = rank[:-k].astype(np.uint64) << np.uint64(32) | rank[k:].astype(np.uint64)
         key = np.concatenate([key, np.arange(k, dtype=np.uint64)])
-        rank = np.unique(key, return_inverse=True)[1]
+        rank = np.unique(key, return_inverse=True)[1].astype(np.uint32)
         k *= 2
         levels.append((k, rank))
     by = np.argsort(rank[places], kind="stable")
