@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.llm.common import batch_of, row_keys, text_bytes, whole_groups
+from shopcast.llm.common import batch_of, cut, row_keys, text_bytes, whole_groups
 from shopcast.session import scratch_path
 
 GRAM = 64              # bytes of an anchor
@@ -104,8 +104,8 @@ def _scan(length: int):
 def suffix_order(data: np.ndarray, places: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``places`` sorted by the bytes that follow, and each neighbouring pair's common prefix.
 
-    ``room`` says how many bytes from each place still belong to its text. Ranks of prefixes
-    double in length until they cover the longest text.
+    ``room`` says how many bytes from each place still belong to its text. Ranks of prefixes are
+    joined to ranks of prefixes a few times as long until those cover the longest text.
     """
     longest = int(room.max())
     padded = np.concatenate([data, np.zeros(4 * longest + 16, np.uint8)])
@@ -115,19 +115,24 @@ def suffix_order(data: np.ndarray, places: np.ndarray, room: np.ndarray) -> tupl
         first = (first << np.uint64(8)) | padded[i:i + n]
     rank = np.unique(first, return_inverse=True)[1].astype(np.uint32)
     levels, k = [(8, rank)], 8
+    bits = np.uint64(n.bit_length())
+    joined = 64 // int(bits)  # ranks that fit one key
     while k < longest:
-        key = rank[:-k].astype(np.uint64) << np.uint64(32) | rank[k:].astype(np.uint64)
-        key = np.concatenate([key, np.arange(k, dtype=np.uint64)])
+        key = rank.astype(np.uint64)
+        for i in range(1, joined):
+            key <<= bits
+            key[:-i * k] |= rank[i * k:]
         rank = np.unique(key, return_inverse=True)[1].astype(np.uint32)
-        k *= 2
+        k *= joined
         levels.append((k, rank))
     by = np.argsort(rank[places], kind="stable")
     order = places[by]
     a, b = order[:-1].copy(), order[1:].copy()
     top = len(data) + longest
     for k, rank in reversed(levels):
-        same = (rank[a] == rank[b]) * k
-        a, b = np.minimum(a + same, top), np.minimum(b + same, top)
+        for _ in range(joined - 1):
+            same = (rank[a] == rank[b]) * k
+            a, b = np.minimum(a + same, top), np.minimum(b + same, top)
     for _ in range(7):
         same = padded[a] == padded[b]
         a, b = a + same, b + same
@@ -232,7 +237,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
      .mapInArrow(_scan(length), "anchor long, context binary, id long, check long, start int, n int")
      .write.option("compression", "zstd").parquet(path))
     runs = spark.read.parquet(path)
-    again = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Both sides of the joins on anchors and contexts are plain tables, so Spark can split a frequent one.
+    again = cut(runs.groupBy("anchor").count().filter("count > 1").select("anchor"))
     path = scratch_path(spark, "repeated-anchors")
     runs.join(again, "anchor", "left_semi").write.option("compression", "zstd").parquet(path)
     runs = spark.read.parquet(path)
@@ -260,8 +266,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                .select("context", "first", (F.col("first") + length).alias("last")))
     copied = contexts.filter("copies > 1").select("context", F.lit(0).alias("first"),
                                                   (F.col("at.n") + (length - 1)).alias("last"))
-    covered = (sorted_out.union(counted).union(copied).groupBy("context")
-               .agg(F.collect_list(F.struct("first", "last")).alias("parts")))
+    covered = cut(sorted_out.union(counted).union(copied).groupBy("context")
+                  .agg(F.collect_list(F.struct("first", "last")).alias("parts")))
     return (runs.join(covered, "context")
             .select("id", "check", F.transform("parts", lambda p: F.struct(
                 (p.first + F.col("start")).alias("first"), (p.last + F.col("start")).alias("last"))).alias("parts"))
