@@ -24,7 +24,8 @@ from tokenizers import Tokenizer
 from shopcast.llm.common import batch_of, small_side, text_bytes
 from shopcast.session import scratch_path
 
-CACHED_WORDS = 4_000_000
+CACHED_WORDS = 1_000_000
+ENDINGS = b".,;:!?%$#*&"  # punctuation that these vocabularies encode apart from letters and digits before it
 TEXTS_AT_ONCE = 1000
 _encoders: dict[str, WordEncoder] = {}  # one for each vocabulary in a worker process, kept between tasks
 
@@ -43,8 +44,18 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
+        """Encode words; one with punctuation at its end is put together from its two parts."""
         if len(self.known) + len(words) > CACHED_WORDS:
             self.known.clear()
+        parts = {}
+        for word in words:
+            stem = word.rstrip(ENDINGS)
+            if stem and stem != word and b"<|" not in word and stem.decode()[-1].isalnum():
+                parts[word] = stem, word[len(stem):]
+        self._encode({p for pair in parts.values() for p in pair}.union(words.difference(parts)).difference(self.known))
+        self.known.update((word, self.known[stem] + self.known[ending]) for word, (stem, ending) in parts.items())
+
+    def _encode(self, words: set[bytes]) -> None:
         plain = [w for w in words if b"<|" not in w]
         for word in words.difference(plain):
             ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
@@ -61,16 +72,16 @@ class WordEncoder:
         for i in range(0, len(texts), TEXTS_AT_ONCE):
             words = [t.lower().split() for t in texts[i:i + TEXTS_AT_ONCE]]
             found = [list(map(self.known.get, w)) for w in words]
-            new = {w for ws, f in zip(words, found) if None in f for w, ids in zip(ws, f) if ids is None}
-            if new:
-                self._learn(new)
+            missed = []
             for ws, f in zip(words, found):
-                if None in f:
-                    absent = {w for w in ws if w not in self.known}  # dropped when the cache was emptied
-                    if absent:
-                        self._learn(absent)
-                    f = map(self.known.__getitem__, ws)
-                yield b"".join(f)
+                at = -1
+                for _ in range(f.count(None)):
+                    at = f.index(None, at + 1)
+                    missed.append((f, at, ws[at]))
+            self._learn({word for _, _, word in missed})
+            for f, at, word in missed:
+                f[at] = self.known[word]
+            yield from map(b"".join, found)
 
 
 def _pieces(vocabulary: str, size: int, end_id: int, with_ids: bool):
