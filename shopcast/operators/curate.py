@@ -28,12 +28,12 @@ def tag_load(extract: DataFrame, load_no: int) -> DataFrame:
 def latest_copies(rows: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """One row per key: the copy with the highest (load_no, source_file, source_row), and how
     many copies and distinct versions of the key were seen."""
-    values = [c for c in rows.columns if c not in keys]
+    values = [c for c in rows.columns if c not in (*keys, "_seen")]
     order = F.struct("load_no", "source_file", "source_row")
     version = F.sha2(F.to_json(F.struct(*[F.col(c) for c in values if c not in
                                           ("load_no", "source_file", "source_row", "n_copies", "n_versions")])), 256)
     agg = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_last"),
-                                  F.count(F.lit(1)).alias("_copies"),
+                                  F.sum("_seen").alias("_copies"),
                                   F.count_distinct(version).alias("_versions"))
     return agg.select(*keys, "_last.*", F.col("_copies").alias("n_copies"), F.col("_versions").alias("n_versions"))
 
@@ -41,14 +41,15 @@ def latest_copies(rows: DataFrame, keys: list[str] = KEYS) -> DataFrame:
 def upsert(spark: SparkSession, extract: DataFrame, root: str, keys: list[str] = KEYS) -> tuple[DataFrame, int]:
     """Merge ``extract`` into the curated table under ``root``; returns the new version and its
     number. The curated table's own copies take part with their recorded positions."""
-    version = 0
-    while path_exists(spark, f"{root}/v={version + 1}"):
-        version += 1
-    rows = tag_load(extract, version + 1)
-    if version > 0:
-        current = spark.read.parquet(f"{root}/v={version}").drop("n_copies", "n_versions")
+    last, complete = 0, 0  # a merge that broke off leaves a version without its success mark
+    while path_exists(spark, f"{root}/v={last + 1}"):
+        last += 1
+        complete = last if path_exists(spark, f"{root}/v={last}/_SUCCESS") else complete
+    rows = tag_load(extract, last + 1).withColumn("_seen", F.lit(1).cast("bigint"))
+    if complete:
+        current = spark.read.parquet(f"{root}/v={complete}").withColumnRenamed("n_copies", "_seen").drop("n_versions")
         rows = current.unionByName(rows)
     merged = latest_copies(rows, keys)
-    target = f"{root}/v={version + 1}"
+    target = f"{root}/v={last + 1}"
     merged.write.parquet(target)
-    return spark.read.parquet(target), version + 1
+    return spark.read.parquet(target), last + 1

@@ -63,14 +63,19 @@ def plan_columns(baseline: DataFrame, current: DataFrame, columns: list[str] | N
     return compared, skipped
 
 
-def _melt(df: DataFrame, compared: dict[str, bool], keys: tuple[str, ...], side: str) -> DataFrame:
-    """(keys, column_name, value text, x, side) for every non-null value of every column."""
+def _melt(df: DataFrame, compared: dict[str, bool], keys: tuple[str, ...], side: str,
+          as_double: frozenset[str] = frozenset()) -> DataFrame:
+    """(keys, column_name, value text, x, side) for every non-null value of every column.
+
+    Columns in ``as_double`` have another number type on the other side, so both become double.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     cells = []
     for name, text in compared.items():
         c = F.col(f"`{name}`")
         if isinstance(types[name], (T.FloatType, T.DoubleType)):
             c = F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+        c = c.cast("double") if name in as_double else c
         x = F.lit(None).cast("double") if text else c.cast("double")
         cells.append(F.struct(F.lit(name).alias("column_name"), c.cast("string").alias("value"), x.alias("x")))
     return (df.select(*[F.col(f"`{k}`") for k in keys], F.inline(F.array(*cells)))
@@ -86,12 +91,14 @@ def value_counts(baseline: DataFrame, current: DataFrame, compared: dict[str, bo
     joined to every (group, column) of the current side on column_name.
     """
     shared = bool(keys) and not all(k in baseline.columns for k in keys)
-    cur = _melt(current, compared, keys, "c")
+    mixed = frozenset(c for c, text in compared.items()
+                      if not text and baseline.schema[c].dataType != current.schema[c].dataType)
+    cur = _melt(current, compared, keys, "c", mixed)
     if not shared:
-        both = _melt(baseline, compared, keys, "b").unionByName(cur)
+        both = _melt(baseline, compared, keys, "b", mixed).unionByName(cur)
         return (both.groupBy(*keys, "column_name", "value", "x")
                 .agg(F.count_if(F.col("_side") == "b").alias("n_b"), F.count_if(F.col("_side") == "c").alias("n_c")))
-    base = (_melt(baseline, compared, (), "b").groupBy("column_name", "value", "x")
+    base = (_melt(baseline, compared, (), "b", mixed).groupBy("column_name", "value", "x")
             .agg(F.count(F.lit(1)).alias("n_b")))
     cur_counts = cur.groupBy(*keys, "column_name", "value", "x").agg(F.count(F.lit(1)).alias("n_c"))
     groups = cur_counts.select(*keys, "column_name").distinct()
@@ -110,6 +117,11 @@ def profile(counts: DataFrame, compared: dict[str, bool], keys: tuple[str, ...]
            .agg(F.sum("n_b").cast("bigint").alias("n_baseline"), F.sum("n_c").cast("bigint").alias("n_current"),
                 F.count(F.lit(1)).cast("bigint").alias("n_distinct"),
                 F.sum(F.col("n_b") * F.col("x")).alias("_sx")))
+    # Columns without any value keep their row.
+    names = F.explode(F.array(*[F.lit(c) for c in compared])).alias("column_name")
+    groups = counts.select(*keys).distinct() if keys else counts.sparkSession.range(1)
+    agg = (groups.select(*keys, names).join(agg, [*keys, "column_name"], "left")
+           .fillna(0, ["n_baseline", "n_current", "n_distinct"]))
     is_text = F.coalesce(F.element_at(text_map, F.col("column_name")), F.lit(True))
     kind = F.when(is_text | (F.col("n_distinct") <= max_cat), F.lit("cat")).otherwise(F.lit("num"))
     small = F.col("n_baseline") <= small_sample
@@ -224,12 +236,11 @@ def categorical_stats(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...]
 
     agg = cells.groupBy(*group).agg(
         F.count(F.lit(1)).cast("int").alias("levels"),
-        F.max("n_baseline").alias("n_baseline"), F.max("n_current").alias("n_current"),
-        F.max("n_distinct").alias("n_distinct"),
         F.count_if((F.col("n_c") > 0) & (F.col("n_b") == 0)).alias("_unseen"),
         F.sum(F.when(F.col("n_b") > 0, F.try_divide(F.pow(F.col("n_c") - expected, 2), expected))).alias("_chi"),
         F.sum(kl_term(F.col("p")) + kl_term(F.col("q"))).alias("_kl"),
         F.max_by(F.struct("p", "q"), F.col("value")).alias("_top"))
+    agg = cat.join(agg, group, "left").fillna(0, ["levels", "_unseen"])
     ok = (F.col("n_baseline") > 0) & (F.col("n_current") > 0)
     chi = F.when(~ok, F.lit(None)).when(F.col("levels") == 1, F.lit(0.0)) \
         .when(F.col("_unseen") > 0, F.lit(None)).otherwise(F.col("_chi"))

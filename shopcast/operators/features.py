@@ -44,6 +44,9 @@ def category_levels(df: DataFrame, columns: list[str] | None = None) -> DataFram
     column. slot 0 is the level one-hot encoding drops.
     """
     columns = text_columns(df) if columns is None else columns
+    if not columns:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, level string, slot int, dropped boolean, n_rows bigint")
     filled = fill_zero(df.select(*[F.col(f"`{c}`") for c in columns]))
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("level"))
                       for c in columns])

@@ -111,15 +111,12 @@ class OneHotFeatures(Estimator, HasOutputCol, DefaultParamsReadable, DefaultPara
                     typeConverter=TypeConverters.toString)
     excludeCols = Param(Params._dummy(), "excludeCols", "columns that are not features",
                         typeConverter=TypeConverters.toListString)
-    maxLevels = Param(Params._dummy(), "maxLevels", "largest number of levels per text column",
-                      typeConverter=TypeConverters.toInt)
 
     @keyword_only
     def __init__(self, dateCol: str = "Date", excludeCols: list[str] | None = None,
-                 maxLevels: int = 1000, outputCol: str = "features"):
+                 outputCol: str = "features"):
         super().__init__()
-        self._setDefault(dateCol="Date", excludeCols=["Sales", "Customers"], maxLevels=1000,
-                         outputCol="features")
+        self._setDefault(dateCol="Date", excludeCols=["Sales", "Customers"], outputCol="features")
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
 
@@ -130,7 +127,7 @@ class OneHotFeatures(Estimator, HasOutputCol, DefaultParamsReadable, DefaultPara
         fields = [f for f in base.schema.fields if f.name not in exclude and f.name != date]
         text = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
         plain = [f.name for f in fields if f.name not in text]
-        levels = learn_levels(base, text, self.getOrDefault(self.maxLevels))
+        levels = learn_levels(base, text)
         model = OneHotFeaturesModel(dateCol=date, plainCols=plain,
                                     levels=json.dumps(levels), outputCol=self.getOutputCol())
         return model
@@ -173,20 +170,25 @@ class OneHotFeaturesModel(Model, HasOutputCol, DefaultParamsReadable, DefaultPar
         missing = [c for c in plain if c not in parts and c not in types]
         if missing:
             raise ValueError(f"feature columns {missing} are missing")
-        cols = []
+        cols, indicators = [], []  # one expression for each text column, however many levels it has
         for c in plain:
             value = (parts[c] if c in parts else F.col(f"`{c}`")).cast("double")
             cols.append(F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0)))
         for column, levels in json.loads(self.getOrDefault(self.levels)).items():
             text = F.col(f"`{column}`").cast("string") if column in types else F.lit(None)
-            value = F.coalesce(text, F.lit("0"))
-            cols += [(value == F.lit(level)).cast("double") for level in levels[1:]]
-        return array_to_vector(F.array(*cols))
+            indicators.append(level_indicators(F.coalesce(text, F.lit("0")), levels[1:]))
+        return array_to_vector(F.concat(F.array(*cols).cast("array<double>"), *indicators))
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self.getOutputCol(), self.vector(df))
 
 
+def level_indicators(value: Column, levels: list[str]) -> Column:
+    """An array with 1 at the place of the level that ``value`` equals and 0 elsewhere."""
+    known = F.from_json(F.lit(json.dumps(levels)), "array<string>")
+    return F.transform(known, lambda level: (level == value).cast("double"))
+
+
 def with_calendar(df: DataFrame, date: str) -> DataFrame:
     """Year, Month, Day and DayOfWeek (Monday 0, replacing a given one) from the date column."""
     if date not in df.columns:
@@ -195,21 +197,17 @@ def with_calendar(df: DataFrame, date: str) -> DataFrame:
     return df.withColumns(date_parts(as_date(F.col(f"`{date}`"), dtype)))
 
 
-def learn_levels(df: DataFrame, text: list[str], max_levels: int) -> dict[str, list[str]]:
+def learn_levels(df: DataFrame, text: list[str]) -> dict[str, list[str]]:
     """Sorted distinct levels (null as '0') of every text column, from one aggregate.
 
     The columns are unpivoted into (column, level) pairs and de-duplicated map-side, so the
-    result is one small row per level; its size is checked before it reaches the driver.
+    result is one row per level. The levels are part of the model, so they come to the driver.
     """
     if not text:
         return {}
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.coalesce(F.col(f"`{c}`"), F.lit("0")).alias("v"))
                       for c in text])
     levels = df.select(F.inline(pairs)).distinct()
-    counts = levels.groupBy("c").count().collect()
-    too_many = [r["c"] for r in counts if r["count"] > max_levels]
-    if too_many:
-        raise ValueError(f"text columns {too_many} have more than {max_levels} levels")
     out = {c: [] for c in text}
     for r in levels.collect():
         out[r["c"]].append(r["v"])

@@ -19,9 +19,9 @@ from shopcast.operators.features import SCORING_INPUTS
 REQUEST_FIELDS = list(SCORING_INPUTS)
 REQUEST_KEYS = ["request_id", "received_at"]
 
-_DIGITS = r"^-?[0-9]+$"
+_DIGITS = r"\A-?[0-9]+\z"
 # A JSON number with a fraction or exponent, as its text form shows it.
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 # JSON text of an object: optional JSON white space, then an opening brace.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -53,12 +53,16 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     JSON, repeated keys) and, for the rare fraction-like values, the field's type.
     """
     texts = [f"_t_{n}" for n in REQUEST_FIELDS]
-    parsed = df.select("*", F.try_parse_json(F.col(body)).alias("_v"),
+    # The parser stops after the first value. Inside an object and inside a list, anything that
+    # follows the body's own object breaks at least one of the two.
+    text = F.col(body)
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    parsed = df.select("*", F.when(alone, F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))).alias("_v"),
                        F.json_tuple(F.col(body), *REQUEST_FIELDS).alias(*texts))
     is_object = F.coalesce(F.col("_v").isNotNull() & F.col(body).rlike(_OBJECT_START), F.lit(False))
     fields = parsed.select(
         "*", is_object.alias("_obj"),
-        *[integer_value(F.col(f"_t_{n}"), F.try_variant_get(F.col("_v"), f"$.{n}", "variant")).alias(f"_f_{n}")
+        *[integer_value(F.col(f"_t_{n}"), F.try_variant_get(F.col("_v"), f"$.v.{n}", "variant")).alias(f"_f_{n}")
           for n in REQUEST_FIELDS])
     bad = F.array_compact(F.array(*[F.when(F.col(f"_f_{n}").isNull(), F.lit(n)) for n in REQUEST_FIELDS]))
     bad_fields = F.when(F.col("_obj"), bad).otherwise(F.array(F.lit("body")))
@@ -78,6 +82,12 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
                                                F.count(F.lit(1)).alias("n_rows"))
 
 
+def distinct_records(requests: DataFrame) -> DataFrame:
+    """The typed record of each distinct request; bodies are parsed where they are read and
+    never shuffled."""
+    return distinct_requests(parse_bodies(requests).drop("body"))
+
+
 def request_records(requests: DataFrame) -> DataFrame:
     """Every request row, repeats included, with its typed record and refused fields."""
     return parse_bodies(requests).select(*REQUEST_KEYS, *REQUEST_FIELDS, "valid", "bad_fields")
@@ -98,12 +108,12 @@ def day_of(ts: str = "received_at") -> Column:
 def retries(requests: DataFrame) -> DataFrame:
     """request_ids with two or more attempts (distinct received_at), their span and whether
     every attempt carried the same body text."""
-    attempts = requests.select("request_id", "received_at", "body").distinct()
+    attempts = requests.select("request_id", "received_at", F.sha2(F.encode("body", "UTF-8"), 256).alias("body")).distinct()
     return (attempts.groupBy("request_id")
             .agg(F.count_distinct("received_at").alias("n_attempts"),
                  F.min("received_at").alias("first_received_at"),
                  F.max("received_at").alias("last_received_at"),
-                 (F.count_distinct(F.sha2(F.encode("body", "UTF-8"), 256)) == 1).alias("same_body"))
+                 (F.count_distinct("body") == 1).alias("same_body"))
             .where(F.col("n_attempts") >= 2)
             .select("request_id", F.col("n_attempts").cast("bigint"), "first_received_at", "last_received_at",
                     ((F.unix_micros("last_received_at") - F.unix_micros("first_received_at")) / F.lit(1e6))
@@ -112,7 +122,7 @@ def retries(requests: DataFrame) -> DataFrame:
 
 def daily_volume(requests: DataFrame) -> DataFrame:
     """Per UTC day and client: rows, distinct requests, distinct ids, valid ones, refused share."""
-    reqs = parse_bodies(distinct_requests(requests))
+    reqs = distinct_records(requests)
     return (reqs.groupBy(day_of().alias("day"), "client")
             .agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_requests"),
@@ -129,7 +139,7 @@ def error_counts(requests: DataFrame) -> DataFrame:
     one per refused field; the per-group totals are then spread with a window over the small
     aggregated table.
     """
-    reqs = parse_bodies(distinct_requests(requests)).select(day_of().alias("day"), "client", "bad_fields")
+    reqs = distinct_records(requests).select(day_of().alias("day"), "client", "bad_fields")
     tagged = reqs.select("day", "client", F.explode(F.concat(F.array(F.lit(None).cast("string")),
                                                              F.col("bad_fields"))).alias("field"))
     counts = tagged.groupBy("day", "client", "field").agg(F.count(F.lit(1)).alias("n"))
@@ -142,7 +152,7 @@ def error_counts(requests: DataFrame) -> DataFrame:
 def calendar_mismatches(requests: DataFrame) -> DataFrame:
     """Valid requests whose Year/Month/Day is no real day, or whose weekday (Monday 0)
     disagrees with it."""
-    reqs = parse_bodies(distinct_requests(requests)).where("valid")
+    reqs = distinct_records(requests).where("valid")
     day = make_date_or_null(F.col("Year"), F.col("Month"), F.col("Day"))
     problem = F.when(day.isNull(), F.lit("bad_date")).when(weekday0(day) != F.col("DayOfWeek"), F.lit("weekday"))
     return (reqs.withColumn("problem", problem).where(F.col("problem").isNotNull())
@@ -156,7 +166,7 @@ def hot_stores(requests: DataFrame, threshold: float = 0.01, max_items: int = 10
     a small fraction of the total (about 3.5 / max_items of it), and the exact total comes
     from the same pass.
     """
-    reqs = parse_bodies(distinct_requests(requests)).where("valid")
+    reqs = distinct_records(requests).where("valid")
     k = int(1.0 / threshold) * 2 + 1
     summary = reqs.agg(F.count(F.lit(1)).alias("n_valid"),
                        F.expr(f"approx_top_k(Store, {k}, {max_items})").alias("top"))
@@ -170,7 +180,7 @@ def hot_stores(requests: DataFrame, threshold: float = 0.01, max_items: int = 10
 
 def daily_store_sketches(requests: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per UTC day: exact valid requests and a mergeable HLL sketch of their stores."""
-    reqs = parse_bodies(distinct_requests(requests)).where("valid")
+    reqs = distinct_records(requests).where("valid")
     return (reqs.groupBy(day_of().alias("day"))
             .agg(F.count(F.lit(1)).alias("n_requests"), F.hll_sketch_agg("Store", lg_k).alias("stores_sketch")))
 

@@ -9,7 +9,6 @@ saved under ``<run root>/<run_id>/model`` and addressed as ``runs:/<run_id>/mode
 from __future__ import annotations
 
 import datetime as dt
-import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -85,7 +84,7 @@ def read_log(spark: SparkSession) -> DataFrame:
 
 
 def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 # --- reading parameters and metrics --------------------------------------------------------
@@ -189,7 +188,3 @@ def find_run(spark: SparkSession, experiment: str, params: dict[str, object]) ->
         runs = runs.where(last_value(F.col("params"), key) == F.lit(str(value)))
     row = runs.orderBy(F.col("ended_at").desc(), F.col("run_id")).select("run_id").first()
     return None if row is None else row[0]
-
-
-def clean_metric(value: float | None) -> float | None:
-    return None if value is None or (isinstance(value, float) and math.isnan(value)) else value

@@ -8,9 +8,7 @@ model pass, and writes one CSV file per accepted upload plus a table of rejected
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shopcast.operators import model as M
 from shopcast.operators import uploads as U
 from shopcast.operators.features import SCORING_INPUTS
 from shopcast.plans.training import serving_run
@@ -56,30 +54,11 @@ def upload_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     return U.feature_rows(*upload_tables(spark, folder))
 
 
-def score_upload_tables(spark: SparkSession, folder: str, model, out: str) -> DataFrame:
-    """Score accepted uploads, write the scored CSV files and the rejected list under ``out``.
-
-    The scored rows are written once as Parquet; the CSV texts and the returned table are
-    read from that copy, so the model runs once. Each upload's file is written by one task
-    (rows are partitioned by upload), with the header first and lines in order.
-    """
-    uploads, lines = upload_tables(spark, folder)
-    rows = U.feature_rows(uploads, lines, keep_fields=True)
-    M.predict(model, rows).write.parquet(f"{out}/scored")
-    scored = spark.read.parquet(f"{out}/scored")
-    text = U.output_lines(scored)
-    text.write.parquet(f"{out}/lines")
-    (spark.read.parquet(f"{out}/lines").repartition("upload_id").sortWithinPartitions("upload_id", "line_no")
-     .select("upload_id", "line").write.partitionBy("upload_id").text(f"{out}/files"))
-    (U.validation(uploads, lines).where(F.col("status") == "rejected")
-     .select("upload_id", "file_name", "reason").write.parquet(f"{out}/rejected"))
-    return scored
-
-
-def score_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every accepted upload with the serving model; files are written back as CSV."""
-    _, model = serving_run(spark, folder)
-    scored = score_upload_tables(spark, folder, model, scratch_path(spark, "score_uploads"))
+def score_uploads(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Score every accepted upload with the model of ``run_id``, or the serving model; files are
+    written back as CSV."""
+    _, model = serving_run(spark, folder, run_id=run_id)
+    scored = U.write_scored(*upload_tables(spark, folder), model, scratch_path(spark, "score_uploads"))
     return scored.select("upload_id", "line_no", *SCORING_INPUTS, "predicted_sales")
 
 
@@ -87,7 +66,7 @@ def scored_upload_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The text of each scored CSV file, one row per line in file order."""
     _, model = serving_run(spark, folder)
     out = scratch_path(spark, "scored_upload_csv")
-    score_upload_tables(spark, folder, model, out)
+    U.write_scored(*upload_tables(spark, folder), model, out)
     return spark.read.parquet(f"{out}/lines").select("upload_id", "line_no", "line")
 
 
@@ -200,13 +179,13 @@ def score_uploads_stream(spark: SparkSession, folder: str, source: str | None =
                          out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Score uploads as they land (the upload table read as a stream, or files arriving in
     ``source``), with the model loaded once; returns the scored rows written so far."""
-    from shopcast.streaming.folders import read_stream
+    from shopcast.streaming.folders import read_stream, stream_path
     from shopcast.streaming.uploads import score_stream
     _, model = serving_run(spark, folder)
     base = scratch_path(spark, "score_uploads_stream")
     out, checkpoint = out or f"{base}/out", checkpoint or f"{base}/checkpoint"
     if source is None:
-        stream = read_stream(spark, folder, read_table(spark, folder, "uploads").schema, name_pattern="uploads.parquet")
+        stream = read_stream(spark, stream_path(folder, "uploads"), read_table(spark, folder, "uploads").schema)
     else:
         stream = read_stream(spark, source, spark.read.parquet(source).schema)
     query = score_stream(spark, stream, f"{folder.rstrip('/')}/upload_lines.parquet", model, out, checkpoint)

@@ -134,12 +134,8 @@ def training_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.training_features(df, levels, keep=["Store", "Date"])
 
 
-def level_lists(levels_df: DataFrame, max_levels: int = 1000) -> dict[str, list[str]]:
-    """Collect learned levels per column. The count is checked first, so an unbounded
-    vocabulary fails here instead of exhausting the driver."""
-    n = levels_df.count()
-    if n > max_levels:
-        raise ValueError(f"{n} category levels exceed the one-hot limit of {max_levels}")
+def level_lists(levels_df: DataFrame) -> dict[str, list[str]]:
+    """Learned levels per column; each becomes a column of the result."""
     out: dict[str, list[str]] = {}
     for row in levels_df.orderBy("column_name", "slot").collect():
         out.setdefault(row["column_name"], []).append(row["level"])
@@ -267,8 +263,8 @@ def holdout_split_file_order(spark: SparkSession, folder: str, test_size: float
 
 def baseline_mean_rmspe(spark: SparkSession, folder: str, test_size: float = 0.2) -> DataFrame:
     """Holdout RMSPE of predicting the training mean of Sales (null as 0) for every row."""
-    df = store_days(spark, folder).withColumn("Sales", F.coalesce(F.col("Sales"), F.lit(0).cast("bigint")))
-    labelled, n, n_train = split.time_split(df, split.SPLIT_ORDER, test_size)
+    labelled, n, n_train = split.time_split(store_days(spark, folder), split.SPLIT_ORDER, test_size)
+    labelled = labelled.withColumn("Sales", F.coalesce(F.col("Sales"), F.lit(0).cast("bigint")))
     return baseline_from_split(labelled, n, n_train)
 
 

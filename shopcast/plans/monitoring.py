@@ -19,6 +19,7 @@ from shopcast.operators import split
 from shopcast.operators import uploads as U
 from shopcast.operators.features import SCORING_INPUTS, scoring_inputs
 from shopcast.session import scratch_path
+from shopcast.sources.files import load_training_file
 from shopcast.sources.tables import read_table, score_requests, store_days
 
 # Columns of the daily extract compared between periods, and the first day of the newer period.
@@ -44,7 +45,7 @@ def training_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_inputs(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The eight inputs of valid requests, one per distinct (request_id, received_at)."""
-    reqs = R.parse_bodies(R.distinct_requests(score_requests(spark, folder))).where("valid")
+    reqs = R.distinct_records(score_requests(spark, folder)).where("valid")
     return reqs.select(*SCORING_INPUTS, *keep)
 
 
@@ -125,6 +126,12 @@ def drift_report(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return write_report(D.Comparison(base, cur), out)
 
 
+def compare_files(spark: SparkSession, baseline_path: str, current_path: str, out: str) -> DataFrame:
+    """The report job for two training files; returns the verdict of every column in either."""
+    compare_tables(load_training_file(spark, baseline_path), load_training_file(spark, current_path), out)
+    return _verdict_columns(spark.read.parquet(f"{out}/columns"))
+
+
 def compare_tables(baseline: DataFrame, current: DataFrame, out: str) -> DataFrame:
     """The report job for any two tables, e.g. two CSV files read with ``sources.files``."""
     return write_report(D.Comparison(baseline, current), out)
@@ -172,7 +179,7 @@ def upload_drift_by_client(spark: SparkSession, folder: str) -> DataFrame:
 def drift_requests_by_week(spark: SparkSession, folder: str) -> DataFrame:
     """Per week of traffic (Monday 00:00 UTC): requests, scored and drifted inputs."""
     week = F.date_sub(R.day_of(), F.weekday(R.day_of()))
-    live = (R.parse_bodies(R.distinct_requests(score_requests(spark, folder))).where("valid")
+    live = (R.distinct_records(score_requests(spark, folder)).where("valid")
             .select(*SCORING_INPUTS, week.alias("week_start")))
     comp = D.Comparison(training_inputs(spark, folder), live, SCORING_INPUTS, keys=("week_start",))
     sizes = live.groupBy("week_start").agg(F.count(F.lit(1)).alias("n_requests"))

@@ -8,9 +8,11 @@ scales with the number of runs without any step running on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shopcast.operators import runs as RL
+from shopcast.operators.metrics import rmspe, squared_pct_error
 from shopcast.sources.tables import read_table
 
 
@@ -38,6 +40,30 @@ def run_metric_trend(spark: SparkSession, folder: str) -> DataFrame:
     return RL.metric_trend(model_runs(spark, folder))
 
 
+def rmspe_by_run_and_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logged run and store: the error on that run's own holdout, and the best of any run."""
+    runs = model_runs(spark, folder).select("run_id", "experiment")
+    rows = read_table(spark, folder, "holdout_predictions").join(runs, "run_id")
+    y = F.coalesce(F.col("Sales"), F.lit(0))
+    p = F.when(~F.isnan("predicted_sales"), F.col("predicted_sales"))
+    return (rows.groupBy("run_id", "experiment", "Store")
+            .agg(F.count(F.lit(1)).alias("holdout_days"), F.count(squared_pct_error(y, p)).alias("scored_days"),
+                 rmspe(y, p).alias("rmspe"))
+            .withColumn("store_best_rmspe", F.min("rmspe").over(Window.partitionBy("Store"))))
+
+
+RMSPE_BY_RUN_AND_STORE_SQL = """
+WITH s AS (
+  SELECT run_id, experiment, Store, coalesce(Sales, 0) AS y, predicted_sales AS p,
+         coalesce(Sales, 0) <> 0 AND NOT isnan(predicted_sales) AS ok
+  FROM holdout_predictions JOIN model_runs USING (run_id)),
+g AS (SELECT run_id, experiment, Store, count(*) AS holdout_days, count(*) FILTER (WHERE ok) AS scored_days,
+             sqrt(avg(((y - p) / y) ^ 2) FILTER (WHERE ok)) AS rmspe
+      FROM s GROUP BY ALL)
+SELECT *, min(rmspe) OVER (PARTITION BY Store) AS store_best_rmspe FROM g
+"""
+
+
 # --- SQL of the results (DuckDB) ----------------------------------------------------------------
 
 def _last(entries: str, key: str) -> str:

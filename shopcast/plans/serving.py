@@ -6,15 +6,16 @@ shuffle-free pass after de-duplication; the eight values go to the model as sent
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopcast.functions.calendar import make_date_or_null
 from shopcast.operators import model as M
 from shopcast.operators import requests as R
 from shopcast.plans.training import serving_run
 from shopcast.session import scratch_path
+from shopcast.sources.tables import read_table
 from shopcast.sources.tables import score_requests as read_requests
-from shopcast.sources.tables import spread
 
 
 def score_request_table(model, requests: DataFrame) -> DataFrame:
@@ -47,16 +48,17 @@ def write_scored(spark: SparkSession, scored: DataFrame, name: str) -> tuple[str
 
 def request_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every request row with its eight typed fields, validity and refused field names."""
-    return R.request_records(spread(read_requests(spark, folder)))
+    return R.request_records(read_requests(spark, folder))
 
 
-def score_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every distinct request with the serving model; refused ones keep their reason.
+def score_requests(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Score every distinct request with the model of ``run_id``, or the serving model; refused
+    requests keep their reason.
 
     Valid answers are written as JSON lines and the whole result as Parquet below the work
     folder; the returned table is read back from that Parquet copy.
     """
-    _, model = serving_run(spark, folder)
+    _, model = serving_run(spark, folder, run_id=run_id)
     _, table = write_scored(spark, score_request_table(model, read_requests(spark, folder)), "score_requests")
     return table.select("request_id", "received_at", "valid", "store_id", "predicted_sales", "error")
 
@@ -101,6 +103,53 @@ def request_distinct_stores_approx(spark: SparkSession, folder: str) -> DataFram
     return R.distinct_stores(read_requests(spark, folder))
 
 
+def request_latency_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and client: requests, answered ones and seconds until their first answer.
+
+    Repeated requests and answers count once. The median and the 95th percentile are latencies
+    that occurred; all figures are null where nothing was answered.
+    """
+    answers = (read_table(spark, folder, "score_answers").groupBy(*R.REQUEST_KEYS)
+               .agg(F.min("answered_at").alias("answered_at")))
+    asked = R.distinct_requests(read_requests(spark, folder).select(*R.REQUEST_KEYS, "client"))
+    micros = F.unix_micros("answered_at") - F.unix_micros("received_at")
+    timed = asked.join(answers, R.REQUEST_KEYS, "left").select(R.day_of().alias("day"), "client", micros.alias("us"))
+
+    def seconds(of: str) -> Column:
+        return F.expr(of) / F.lit(1e6)
+
+    return timed.groupBy("day", "client").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count("us").alias("n_answered"), seconds("avg(us)").alias("mean_s"),
+        seconds("percentile_disc(0.5) WITHIN GROUP (ORDER BY us)").alias("median_s"),
+        seconds("percentile_disc(0.95) WITHIN GROUP (ORDER BY us)").alias("p95_s"), seconds("max(us)").alias("max_s"))
+
+
+REQUEST_LATENCY_BY_DAY_SQL = """
+WITH r AS (SELECT request_id, received_at, any_value(client) AS client FROM score_requests GROUP BY ALL),
+a AS (SELECT request_id, received_at, min(answered_at) AS answered_at FROM score_answers GROUP BY ALL),
+t AS (SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, client,
+             epoch_us(answered_at) - epoch_us(received_at) AS us
+      FROM r LEFT JOIN a USING (request_id, received_at))
+SELECT day, client, count(*) AS n_requests, count(us) AS n_answered, avg(us) / 1e6 AS mean_s,
+       quantile_disc(us, 0.5) / 1e6 AS median_s, quantile_disc(us, 0.95) / 1e6 AS p95_s, max(us) / 1e6 AS max_s
+FROM t GROUP BY day, client
+"""
+
+
+def latest_forecasts(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Per store and real day asked about: how often, and the prediction of the latest request."""
+    _, model = serving_run(spark, folder, run_id=run_id)
+    valid = R.distinct_records(read_requests(spark, folder)).where("valid")
+    dated = (valid.withColumn("forecast_date", make_date_or_null(F.col("Year"), F.col("Month"), F.col("Day")))
+             .where(F.col("forecast_date").isNotNull()))
+    latest = dated.groupBy("Store", "forecast_date").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.max(F.struct("received_at", "request_id", *[c for c in R.REQUEST_FIELDS if c != "Store"])).alias("last"))
+    return (M.predict(model, latest.select("Store", "forecast_date", "n_requests", "last.*"))
+            .select("Store", "forecast_date", "n_requests", "request_id", F.col("received_at").alias("requested_at"),
+                    "predicted_sales"))
+
+
 # --- SQL of the results (DuckDB) for the request reports ------------------------------------------
 
 def _field_sql(name: str) -> str:
@@ -175,10 +224,10 @@ FROM a GROUP BY request_id HAVING count(DISTINCT received_at) >= 2
 def request_stream(spark: SparkSession, folder: str, source: str | None = None,
                    files_per_batch: int | None = None) -> DataFrame:
     """The request log read as a stream: the table itself, or files arriving in ``source``."""
-    from shopcast.streaming.folders import read_stream
+    from shopcast.streaming.folders import read_stream, stream_path
     if source is None:
         schema = read_requests(spark, folder).schema
-        return read_stream(spark, folder, schema, files_per_batch, name_pattern="score_requests.parquet")
+        return read_stream(spark, stream_path(folder, "score_requests"), schema, files_per_batch)
     return read_stream(spark, source, spark.read.parquet(source).schema, files_per_batch)
 
 

@@ -23,6 +23,7 @@ from shopcast.operators import runs, split
 from shopcast.operators.features import SCORING_INPUTS
 from shopcast.operators.metrics import rmspe, scored_count, squared_pct_error
 from shopcast.session import path_exists
+from shopcast.sources.files import load_training_file
 from shopcast.sources.tables import table_path
 from shopcast.sources.workbooks import read_workbooks
 
@@ -65,13 +66,17 @@ def train(spark: SparkSession, df: DataFrame, preset: str = "ordinal8",
     """Split, fit on the training side, save, score the holdout and log the run."""
     if preset not in PRESETS:
         raise ValueError(f"preset must be one of {PRESETS}")
+    if "Sales" not in df.columns:
+        raise ValueError("the training table has no target column Sales")
     settings = settings or TreeSettings()
+    usual = [c for c in split.SPLIT_ORDER if c in df.columns]
+    order = order or usual + [c for c in df.columns if c not in usual]
     run_id = runs.new_run_id()
     started = runs.utc_now()
     params = {"model_type": "boosted_trees", **settings.params(), "preset": preset,
               "data_path": data_path or "", "test_size": test_size}
     try:
-        labelled, n, n_train = split.time_split(df, order or split.SPLIT_ORDER, test_size)
+        labelled, n, n_train = split.time_split(df, order, test_size)
         training = M.with_label(labelled.where(F.col("split") == "train").drop("split", "row_pos"))
         holdout = labelled.where(F.col("split") == "holdout").drop("split")
         tree_args = dict(n_trees=settings.n_trees, max_depth=settings.max_depth,
@@ -105,19 +110,21 @@ def require_input(spark: SparkSession, path: str) -> None:
 
 
 def serving_run(spark: SparkSession, folder: str, settings: TreeSettings | None = None,
-                experiment: str = EXPERIMENT) -> tuple[str, PipelineModel]:
-    """The scoring model for the extract in ``folder``: the latest matching logged run, or a
-    new one trained now."""
+                experiment: str = EXPERIMENT, run_id: str | None = None) -> tuple[str, PipelineModel]:
+    """The model of ``run_id``, or else the latest matching run's for the extract in ``folder``.
+
+    Only if no such run was ever logged is a model trained first. A logged model that cannot be
+    loaded is an error.
+    """
+    if run_id is not None:
+        return run_id, load_model(spark, run_id)
     settings = settings or TreeSettings()
     path = table_path(folder, "store_days")
     wanted = {"model_type": "boosted_trees", **settings.params(), "preset": "ordinal8",
               "data_path": path, "test_size": 0.2}
     run_id = runs.find_run(spark, experiment, wanted)
     if run_id is not None:
-        try:
-            return run_id, load_model(spark, run_id)
-        except Exception:
-            pass
+        return run_id, load_model(spark, run_id)
     run = train_scoring_run(spark, folder, settings, experiment)
     return run.run_id, run.model
 
@@ -130,9 +137,9 @@ def train_scoring_run(spark: SparkSession, folder: str, settings: TreeSettings |
 
 
 def holdout_answers(run: TrainingRun) -> DataFrame:
-    """Store, Date, Sales (null as 0) and the prediction of every holdout row."""
-    return (M.predict(run.model, sales_label(run.holdout))
-            .select("Store", "Date", "Sales", "predicted_sales"))
+    """The columns that name a day's row, Sales (null as 0) and the prediction of every holdout row."""
+    scored = M.predict(run.model, sales_label(run.holdout))
+    return scored.select(*[c for c in ("Store", "Date") if c in scored.columns], "Sales", "predicted_sales")
 
 
 # --- queries -------------------------------------------------------------------------------
@@ -143,13 +150,17 @@ def train_scoring_model(spark: SparkSession, folder: str) -> DataFrame:
     return holdout_answers(train_scoring_run(spark, folder))
 
 
-def train_sales_model(spark: SparkSession, folder: str, input_path: str | None = None) -> DataFrame:
+def train_sales_model(spark: SparkSession, folder: str) -> DataFrame:
     """The full training job: every column but Sales and Customers as features, one-hot
     holidays learned on the training side, holdout predictions, saved model, logged run."""
-    path = input_path or table_path(folder, "store_days")
+    return train_from_file(spark, table_path(folder, "store_days"))
+
+
+def train_from_file(spark: SparkSession, path: str, settings: TreeSettings | None = None) -> DataFrame:
+    """The full training job on one file or folder: Parquet, workbooks or CSV, by its suffix."""
     require_input(spark, path)
-    df = spark.read.parquet(path)
-    run = train(spark, df, "onehot", data_path=path, exclude=["Sales", "Customers"])
+    df = spark.read.parquet(path) if path.endswith(".parquet") else load_training_file(spark, path)
+    run = train(spark, df, "onehot", settings, data_path=path, exclude=["Sales", "Customers"])
     return holdout_answers(run)
 
 
@@ -250,9 +261,7 @@ def tree_count_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_table_with_saved_model(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Load the scoring model by run id (once) and predict every daily row of the extract."""
-    if run_id is None:
-        run_id, _ = serving_run(spark, folder)
-    model = load_model(spark, run_id)
+    _, model = serving_run(spark, folder, run_id=run_id)
     df = spark.read.parquet(table_path(folder, "store_days"))
     return M.predict(model, df).select("Store", "Date", "Sales", "predicted_sales")
 

@@ -54,7 +54,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, source: str | None
     """Table ``name`` of ``folder`` read as a stream, or the files arriving in ``source``."""
     if source is None:
         schema = read_table(spark, folder, name).schema
-        return S.read_stream(spark, folder, schema, files_per_batch, name_pattern=f"{name}.parquet")
+        return S.read_stream(spark, S.stream_path(folder, name), schema, files_per_batch)
     return S.read_stream(spark, source, spark.read.parquet(source).schema, files_per_batch)
 
 

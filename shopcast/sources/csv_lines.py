@@ -17,13 +17,14 @@ NULL_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL"
                "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 
 # One field after a comma: quoted (doubled quotes inside) or plain. Lines are matched with a
-# comma put in front, so every field, the first included, is found after its own comma.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# comma put in front, so every field, the first included, is found after its own comma. The
+# quantifiers never give back, so fields of any length take constant stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def strip_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def unquote(field: Column) -> Column:

@@ -10,7 +10,7 @@ executors, split by file blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,10 +22,13 @@ _CANDIDATES = ["int", "bigint", "double", "date"]
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file (or folder) with a header, every column as text, tokens as null."""
+    """A CSV file (or folder) with a header, every column as text, tokens as null.
+
+    A line with more or fewer fields than the header fails the job.
+    """
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("mode", "PERMISSIVE").csv(path))
+           .option("mode", "FAILFAST").option("columnPruning", False).csv(path))
     return raw.select(*[null_token(F.col(f"`{c}`")).alias(c) for c in raw.columns])
 
 
@@ -44,10 +47,16 @@ def infer_types(text: DataFrame) -> dict[str, str]:
 
 
 def typed(text: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-    """Cast text columns to ``schema`` (by name) or to inferred types; failed casts are null."""
+    """Cast text columns to ``schema`` (by name) or to inferred types; a value that does not fit fails."""
     types = ({f.name: f.dataType.simpleString() for f in schema.fields} if schema is not None
              else infer_types(text))
-    return text.select(*[F.col(f"`{c}`").try_cast(types.get(c, "string")).alias(c) for c in text.columns])
+    def fitted(name: str) -> Column:
+        raw = F.col(f"`{name}`")
+        value = raw.try_cast(types.get(name, "string"))
+        unfit = F.raise_error(F.concat(F.lit(f"column {name} holds a value of another type: "), raw))
+        return F.when(raw.isNotNull() & value.isNull(), unfit).otherwise(value).alias(name)
+
+    return text.select(*map(fitted, text.columns))
 
 
 def load_training_file(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -28,16 +28,3 @@ def store_days(spark: SparkSession, folder: str) -> DataFrame:
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "score_requests")
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the session's parallelism.
-
-    A table held in a few large row groups scans in a few tasks; for per-row work that is
-    heavy on CPU (parsing text) that leaves most cores idle. A scan with at least as many
-    splits as cores, the normal case for a large table, is returned as is, so a big input
-    pays no extra shuffle; a small one pays a round-robin shuffle of its rows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

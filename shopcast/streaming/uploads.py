@@ -11,9 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shopcast.operators import model as M
 from shopcast.operators import uploads as U
 from shopcast.streaming.folders import use_disk_state
 
@@ -26,13 +24,7 @@ def score_stream(spark: SparkSession, uploads: DataFrame, lines_path: str, model
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select("upload_id", "file_name").dropDuplicates(["upload_id"]).persist()
         lines = batch.sparkSession.read.parquet(lines_path).join(arrived.select("upload_id"), "upload_id", "left_semi")
-        rows = U.feature_rows(arrived, lines, keep_fields=True)
-        scored_path = f"{out}/scored/batch={batch_id}"
-        M.predict(model, rows).write.mode("overwrite").parquet(scored_path)
-        scored = batch.sparkSession.read.parquet(scored_path)
-        U.output_lines(scored).write.mode("overwrite").parquet(f"{out}/lines/batch={batch_id}")
-        (U.validation(arrived, lines).where(F.col("status") == "rejected")
-         .select("upload_id", "file_name", "reason").write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}"))
+        U.write_scored(arrived, lines, model, out, f"/batch={batch_id}", "overwrite")
         arrived.unpersist()
 
     return (uploads.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -78,3 +78,25 @@ def test_split_fields(spark, line, expected):
     from shopcast.sources.csv_lines import split_fields
     got = spark.createDataFrame([(line,)], "l string").select(split_fields(F.col("l"))).first()[0]
     assert list(got) == expected
+
+
+def test_long_quoted_field_and_single_carriage_return(spark):
+    from shopcast.sources.csv_lines import parse_lines
+    long = '"' + "x" * 1_000_000 + '""' * 50_000 + '"'
+    rows = parse_lines(spark.createDataFrame([(1, 2, f"a,{long},b"), (1, 3, "ab\r\r")],
+                                             "upload_id bigint, line_no int, line string")).collect()
+    fields = {r["line_no"]: r["fields"] for r in rows}
+    assert [len(f) for f in fields[2]] == [1, 1_050_000, 1]
+    assert fields[3] == ["ab\r"]
+
+
+@pytest.mark.parametrize("after", [" garbage", "{}", ", {}", ', "x": 1', "]", "}", "], [1"])
+def test_text_after_the_object_refuses_the_body(spark, after):
+    body = BODIES[0][0] + after
+    row = R.parse_bodies(spark.createDataFrame([(body,)], "body string")).first()
+    assert row["bad_fields"] == ["body"] and row["Store"] is None
+
+
+def test_line_break_after_digits_is_refused(spark):
+    body = BODIES[0][0].replace('"Store": 3', '"Store": "3\\n"')
+    assert R.parse_bodies(spark.createDataFrame([(body,)], "body string")).first()["bad_fields"] == ["Store"]

@@ -159,3 +159,15 @@ def test_upload_drift_names_the_client_with_shifted_stores(spark, tmp_path):
     assert drifted == {("shifted", "Store")}
     rows = upload_drift_by_client(spark, str(tmp_path)).where(F.col("uploader") == NO_UPLOADER).collect()
     assert len(rows) == 8 and all(r["n_current"] == len(days) for r in rows)
+
+
+def test_number_types_do_not_matter_and_empty_columns_stay(spark):
+    base = spark.range(2000).selectExpr("cast(id % 2 as int) as flag", "cast(null as int) as nothing",
+                                        "cast(null as string) as silence")
+    current = base.withColumn("flag", base["flag"].cast("double"))
+    comparison = D.Comparison(base, current)
+    found = {r["column_name"]: r for r in comparison.verdicts().collect()}
+    assert found["flag"]["drifted"] is False and found["flag"]["score"] == 0
+    assert {c: found[c]["n_baseline"] for c in ("nothing", "silence")} == {"nothing": 0, "silence": 0}
+    assert found["nothing"]["drifted"] is None
+    assert {r["column_name"] for r in comparison.jensen_shannon().collect()} == {"flag", "nothing", "silence"}

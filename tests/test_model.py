@@ -1,8 +1,18 @@
-"""The one-hot training pipeline on a small made-up extract built here."""
+"""Training, saved models and scoring on small made-up extracts built here."""
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from shopcast.operators import model as M
+from shopcast.operators import split
+from shopcast.operators import uploads as uploads_op
+from shopcast.operators.metrics import rmspe_table
+from shopcast.plans import serving, training
+from shopcast.plans.training import TreeSettings
+from shopcast.sources import files
 
 
 def test_onehot_features_leave_out_target_and_label(spark):
@@ -16,3 +26,78 @@ def test_onehot_features_leave_out_target_and_label(spark):
     assert {"Store", "Year", "Month", "Day", "DayOfWeek", "Promo"} <= set(names)
     scored = M.predict(model, df.drop("Sales")).collect()
     assert len(scored) == len(rows) and all(r["predicted_sales"] is not None for r in scored)
+
+
+SMALL = TreeSettings(n_trees=3, max_depth=3)
+
+
+def small_extract(spark, levels: int = 3):
+    """Made-up days of two stores; ``levels`` different holiday texts."""
+    rows = [(s, dt.date(2020, 1, 1) + dt.timedelta(days=d), 100 * s + 50 * (d % 2) + 1, d % 2, f"h{d % levels}")
+            for s in (1, 2) for d in range(max(60, levels))]
+    return spark.createDataFrame(rows, "Store int, Date date, Sales bigint, Promo int, StateHoliday string")
+
+
+def test_training_from_csv_without_usual_columns(spark, tmp_path):
+    small_extract(spark).coalesce(1).write.option("header", True).csv(f"{tmp_path}/days.csv")
+    answers = training.train_from_file(spark, f"{tmp_path}/days.csv", SMALL).collect()
+    assert len(answers) == 24 and min(r["Date"] for r in answers) == dt.date(2020, 2, 18)
+    errors = [abs(r["Sales"] - r["predicted_sales"]) for r in answers]
+    assert sum(errors) / len(errors) < 20
+
+
+def test_many_levels_train_and_a_saved_model_predicts_the_same(spark):
+    df = small_extract(spark, levels=1200)
+    run = training.train(spark, df, "onehot", SMALL)
+    assert len(run.model.stages[0].feature_names()) > 900
+    again = training.load_model(spark, run.run_id)
+    key = ["Store", "Date", "predicted_sales"]
+    assert (M.predict(run.model, run.holdout).select(key).sort(key).collect()
+            == M.predict(again, run.holdout).select(key).sort(key).collect())
+
+
+def test_scoring_refuses_to_start_without_its_model(spark, data_root):
+    with pytest.raises(FileNotFoundError):
+        serving.score_requests(spark, f"{data_root}/sf0.001", run_id="0" * 32)
+    with pytest.raises(ValueError, match="Sales"):
+        training.train(spark, small_extract(spark).drop("Sales"), "onehot", SMALL)
+
+
+def test_every_accepted_upload_gets_a_file(spark, tmp_path):
+    """Uploads made up for the test: one with data, one with a header alone, one without lines."""
+    days = small_extract(spark).withColumn("SchoolHoliday", F.lit(0))
+    run = training.train(spark, days, "ordinal8", SMALL)
+    header = "Store,DayOfWeek,Date,Promo,StateHoliday,SchoolHoliday"
+    uploads = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "upload_id bigint, file_name string")
+    lines = spark.createDataFrame([(1, 1, header), (1, 2, "1,2,2020-01-02,0,a,1"), (2, 1, header)],
+                                  "upload_id bigint, line_no int, line string")
+    assert uploads_op.write_scored(uploads, lines, run.model, str(tmp_path)).count() == 1
+    files = spark.read.text(f"{tmp_path}/files").groupBy("upload_id").count().collect()
+    assert {r["upload_id"]: r["count"] for r in files} == {1: 2, 2: 1}
+
+
+def test_rmspe_leaves_out_zero_sales(spark):
+    df = spark.createDataFrame([(100, 110.0), (200, 180.0), (0, 5.0), (50, 50.0)], "Sales bigint, prediction double")
+    row = rmspe_table(df).first()
+    assert row["n_scored"] == 3 and round(row["rmspe"], 6) == 0.08165
+    assert tuple(rmspe_table(df.where("Sales = 0")).first()) == (0, None)
+
+
+@pytest.mark.parametrize("n,holdout", [(10, 2), (11, 3), (2, 1)])
+def test_holdout_sizes(n, holdout):
+    assert split.holdout_size(n) == holdout
+
+
+def test_one_row_cannot_be_split():
+    with pytest.raises(split.EmptySplitError):
+        split.holdout_size(1)
+
+
+def test_csv_lines_and_values_that_do_not_fit_fail(spark, tmp_path):
+    for name, text in (("long", "a,b\n1,2\n1,2,3\n"), ("text", "a,b\n1,x\n")):
+        (tmp_path / f"{name}.csv").write_text(text)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        files.load_training_file(spark, f"{tmp_path}/long.csv").collect()
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
+    with pytest.raises(Exception, match="another type"):
+        files.load_training_file(spark, f"{tmp_path}/text.csv", schema).collect()

@@ -26,6 +26,8 @@ CASES = [
     (serving.daily_request_volume, serving.DAILY_REQUEST_VOLUME_SQL),
     (serving.request_error_counts, serving.REQUEST_ERROR_COUNTS_SQL),
     (serving.request_calendar_mismatches, serving.REQUEST_CALENDAR_MISMATCHES_SQL),
+    (serving.request_latency_by_day, serving.REQUEST_LATENCY_BY_DAY_SQL),
+    (runlog.rmspe_by_run_and_store, runlog.RMSPE_BY_RUN_AND_STORE_SQL),
     (runlog.run_history, runlog.RUN_HISTORY_SQL),
     (runlog.best_run, runlog.BEST_RUN_SQL),
     (runlog.run_params_long, runlog.RUN_PARAMS_LONG_SQL),

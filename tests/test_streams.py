@@ -49,3 +49,13 @@ def test_change_stream_restart_matches_batch(spark):
     assert state[f]["n_modified"] == 3 and state[f]["present"] and state[g]["first_seq"] == 2
     check = {r["listing_seq"]: r["status"] for r in W.listing_check(everything).collect()}
     assert check == {1: "ok", 2: "repeated", 3: "missing", 4: "ok", 5: "ok", 6: "ok"}
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{source}/watch_events.parquet").repartition(3).write.parquet(f"{folder}/watch_events.parquet")
+    expected = sorted(map(tuple, watching.watch_event_report(spark, source).collect()))
+    assert expected
+    for place in (source, folder):
+        assert sorted(map(tuple, watching.watch_event_stream(spark, place).collect())) == expected
