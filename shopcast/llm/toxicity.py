@@ -76,26 +76,28 @@ def fit_texts(toxic: list[str], unlabelled: list[str], prior: float, most_featur
     prior = min(max(prior, 1e-3), 0.5)
     if not toxic or not unlabelled:
         return ToxicityModel({}, np.zeros(0), float(np.log(prior / (1 - prior))))
-    counts = [[Counter(f for w in text_words(t.encode()) for f in word_features(w)) for t in kind]
-              for kind in (toxic, unlabelled)]
-    in_toxic, in_rest = (Counter(f for found in kind for f in found) for kind in counts)
+    def found_in(text: str) -> Counter:  # worked out again where needed: all texts' features would fill the driver
+        return Counter(f for w in text_words(text.encode()) for f in word_features(w))
+
+    in_toxic = Counter(f for t in toxic for f in found_in(t))
+    often = {f for f, n in in_toxic.items() if n >= max(3, 0.01 * len(toxic))}
+    in_rest = Counter(f for t in unlabelled for f in found_in(t).keys() & often)
 
     def surplus(feature: bytes) -> float:
         """By how many standard errors a feature is more frequent in toxic texts."""
         usual = (in_rest[feature] + 0.5) / (len(unlabelled) + 1)
         return (in_toxic[feature] / len(toxic) - usual) / np.sqrt(usual * (1 - min(usual, 0.99)) / len(toxic))
 
-    often = [f for f, n in in_toxic.items() if n >= max(3, 0.01 * len(toxic))]
     features = {f: i for i, f in enumerate(sorted(often, key=lambda f: (-surplus(f), f))[:most_features])}
 
-    def matrix(kind: list[Counter]) -> np.ndarray:
-        x = np.zeros((len(kind), len(features)), dtype=np.float32)
-        for i, found in enumerate(kind):
+    def matrix(texts: list[str]) -> np.ndarray:
+        x = np.zeros((len(texts), len(features)), dtype=np.float32)
+        for i, found in enumerate(map(found_in, texts)):
             for f in found.keys() & features.keys():
                 x[i, features[f]] = min(found[f], MOST_WORDS)
         return x
 
-    return ToxicityModel(features, *positive_unlabelled_fit(*map(matrix, counts), prior))
+    return ToxicityModel(features, *positive_unlabelled_fit(matrix(toxic), matrix(unlabelled), prior))
 
 
 def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFrame, prior: float,
