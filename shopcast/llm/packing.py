@@ -26,7 +26,7 @@ from shopcast.session import scratch_path
 
 CACHED_WORDS = 1_000_000
 ENDINGS = b".,;:!?%$#*&"  # punctuation that these vocabularies encode apart from letters and digits before it
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 100
 _encoders: dict[str, WordEncoder] = {}  # one for each vocabulary in a worker process, kept between tasks
 
 
