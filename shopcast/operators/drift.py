@@ -10,8 +10,7 @@ a window over that (much smaller) table:
   over both sides; the baseline size picks the test (KS, z, chi-square) or distance
   (Wasserstein, Jensen-Shannon);
 * empirical distribution functions for KS and Wasserstein come from running totals in two
-  levels: value ranges cut at approximate quantiles, then values within a range, so no
-  window ever holds a whole column of distinct values;
+  levels: value ranges as Spark's range partitioning cuts them, then values within a range;
 * p-values come from small pandas UDFs applied to one row per column.
 
 Optional ``keys`` run the same comparison per group (per store, per week). A baseline
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopcast.functions.stats import p_value
+from shopcast.session import work_dir
 
 # Default test thresholds: p-values for tests, distances for the large-sample measures.
 TEST_THRESHOLD = 0.05
@@ -33,7 +33,6 @@ SMALL_SAMPLE = 1000          # baseline rows at or below which tests are used
 MAX_CAT_DISTINCT = 5         # numeric columns with at most this many values are categorical
 DATASET_SHARE = 0.5          # share of drifted columns at which the dataset has drifted
 N_BINS = 10                  # histogram bins of numeric columns
-RANGE_TARGET = 50_000        # distinct values per running-total range
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -141,41 +140,18 @@ def profile(counts: DataFrame, compared: dict[str, bool], keys: tuple[str, ...]
             .withColumn("std_baseline", F.sqrt(F.try_divide(F.col("_ss"), F.col("n_baseline")))).drop("_ss"))
 
 
-def _ranges(numeric: DataFrame, keys: tuple[str, ...], target: int) -> DataFrame:
-    """Cut each (group, column)'s distinct values into ranges of about ``target`` values."""
-    parts = 64
-    fractions = F.array(*[F.lit(i / parts) for i in range(1, parts)])
-    cuts = (numeric.groupBy(*keys, "column_name")
-            .agg(F.count(F.lit(1)).alias("_nd"), F.percentile_approx("x", fractions, F.lit(1000)).alias("_cuts")))
-    cuts = cuts.select(*keys, "column_name",
-                       F.when(F.col("_nd") > target, F.array_distinct("_cuts")).alias("_cuts"))
-    ranged = numeric.join(cuts, [*keys, "column_name"])
-    rng = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter(F.col("_cuts"), lambda b: b < F.col("x"))))
-    return ranged.withColumn("_range", rng).drop("_cuts")
-
-
-def running_cdfs(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = (),
-                 target: int = RANGE_TARGET) -> DataFrame:
+def running_cdfs(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Numeric values with both empirical distribution functions and the next value.
 
     keys, column_name, x, f_b, f_c (share of each side at or below x) and next_x (null for
-    the largest value). When a column has more than ``target`` distinct values, running totals
-    are taken per value range and offset by the totals of the earlier ranges (at most 64 a
-    column), so no window partition holds a whole column.
+    the largest value). Values are dealt out by range, so a column with many values spreads
+    over many tasks; running totals are taken per range and offset by those of earlier ranges.
     """
     group = [*keys, "column_name"]
-    num_prof = prof.where(F.col("kind") == "num").select(*group, "n_baseline", "n_current", "n_distinct")
+    num_prof = prof.where(F.col("kind") == "num").select(*group, "n_baseline", "n_current")
     num = counts.join(num_prof, group).select(*group, "x", "n_b", "n_c", "n_baseline", "n_current")
-    widest = num_prof.agg(F.max("n_distinct")).first()[0] or 0
-    if widest <= target:
-        within = Window.partitionBy(*group).orderBy("x")
-        upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return num.select(*group, "x", "n_baseline", "n_current",
-                          F.try_divide(F.sum("n_b").over(upto), F.col("n_baseline")).alias("f_b"),
-                          F.try_divide(F.sum("n_c").over(upto), F.col("n_current")).alias("f_c"),
-                          F.lead("x").over(within).alias("next_x"))
-    ranged = _ranges(num, keys, target)
+    work_dir(num.sparkSession)
+    ranged = num.repartitionByRange(*group, "x").withColumn("_range", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy(*group, "_range").agg(F.sum("n_b").alias("_rb"), F.sum("n_c").alias("_rc"),
                                                   F.min("x").alias("_first"))
     over_ranges = Window.partitionBy(*group).orderBy("_range")

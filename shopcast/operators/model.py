@@ -235,9 +235,9 @@ def scoring_pipeline(**tree_settings) -> Pipeline:
     return Pipeline(stages=[ScoringInputs(), boosted_trees(label="_label", **tree_settings)])
 
 
-def onehot_pipeline(exclude: list[str] | None = None, **tree_settings) -> Pipeline:
+def onehot_pipeline(exclude: list[str] | None = None, target: str = "Sales", **tree_settings) -> Pipeline:
     """The onehot preset: every column but the target, its label and ``exclude`` as features."""
-    excluded = list(dict.fromkeys([*(exclude if exclude is not None else ["Customers"]), "Sales", "_label"]))
+    excluded = list(dict.fromkeys([*(exclude if exclude is not None else ["Customers"]), target, "_label"]))
     return Pipeline(stages=[OneHotFeatures(excludeCols=excluded),
                             boosted_trees(label="_label", **tree_settings)])
 

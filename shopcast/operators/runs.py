@@ -83,6 +83,21 @@ def read_log(spark: SparkSession) -> DataFrame:
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
 
 
+def record_served(spark: SparkSession, data_path: str, run_id: str) -> None:
+    """Name the run whose model scoring jobs on ``data_path`` use from now on."""
+    row = spark.createDataFrame([(data_path, run_id, utc_now())], "data_path string, run_id string, since timestamp")
+    row.write.mode("append").parquet(f"{run_root(spark)}/served")
+
+
+def served_run(spark: SparkSession, data_path: str) -> str | None:
+    """The run last recorded as served for ``data_path``."""
+    path = f"{run_root(spark)}/served"
+    if not path_exists(spark, path):
+        return None
+    served = spark.read.parquet(path).where(F.col("data_path") == data_path)
+    return served.agg(F.max_by("run_id", "since")).first()[0]
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 

@@ -96,6 +96,33 @@ def time_split(df: DataFrame, order: list[str] | None = None, test_size: float |
     return labelled, n, n - n_hold
 
 
+def newest_split(df: DataFrame, order: list[str] | None = None,
+                 test_size: float | int = 0.2) -> tuple[DataFrame, int, int]:
+    """The split labels of ``time_split`` without positions, so hardly anything is sorted.
+
+    Rows are counted per value of the first column of ``order``, a day. Only the rows of the
+    day on which the holdout begins are put in order; all others are compared with that day.
+    """
+    order = order or SPLIT_ORDER
+    n = df.count()
+    n_train = n - holdout_size(n, test_size)
+    day = F.col(f"`{order[0]}`")
+    upto = Window.orderBy(F.col("_day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = (df.groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))  # one row for each day
+            .withColumn("_upto", F.sum("_n").over(upto)))
+    first = days.where(F.col("_upto") > n_train).orderBy("_upto").first()
+    boundary = F.lit(first["_day"])
+    on_day = day.eqNullSafe(boundary)
+    earlier = F.lit(False) if first["_day"] is None else F.coalesce(day < boundary, F.lit(True))
+    others = df.where(~on_day).withColumn("split", F.when(earlier, "train").otherwise("holdout"))
+    left = n_train - (first["_upto"] - first["_n"])  # training rows on that day
+    if not left:
+        return others.unionByName(df.where(on_day).withColumn("split", F.lit("holdout"))), n, n_train
+    ranked = with_positions(df.where(on_day), order[1:], "_pos")
+    ranked = ranked.withColumn("split", F.when(F.col("_pos") > left, "holdout").otherwise("train")).drop("_pos")
+    return others.unionByName(ranked), n, n_train
+
+
 def file_order_split(df: DataFrame, test_size: float | int = 0.2,
                      pos_col: str = "file_pos") -> tuple[DataFrame, int, int]:
     """The literal split: the last rows in stored order validate, nothing is sorted."""

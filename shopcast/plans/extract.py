@@ -230,16 +230,17 @@ FROM p
 
 def holdout_boundary(spark: SparkSession, folder: str, test_size: float = 0.2) -> DataFrame:
     """Side sizes, the first holdout row, the last training day and non-zero holdout rows."""
-    labelled, n, n_train = split.time_split(store_days(spark, folder), split.SPLIT_ORDER, test_size)
-    pos = F.col("row_pos")
+    labelled, n, n_train = split.newest_split(store_days(spark, folder), split.SPLIT_ORDER, test_size)
+    held = F.col("split") == "holdout"
+    first = F.min(F.when(held, F.struct("Date", "Store")))
     return labelled.agg(
         F.lit(n).cast("bigint").alias("n_rows"),
         F.lit(n_train).cast("bigint").alias("n_train"),
         F.lit(n - n_train).cast("bigint").alias("n_holdout"),
-        F.max(F.when(pos == n_train + 1, F.col("Date"))).alias("first_holdout_date"),
-        F.max(F.when(pos == n_train + 1, F.col("Store"))).alias("first_holdout_store"),
-        F.max(F.when(pos == n_train, F.col("Date"))).alias("last_train_date"),
-        F.count_if((pos > n_train) & F.col("Sales").isNotNull() & (F.col("Sales") != 0)).alias("n_holdout_nonzero"))
+        first["Date"].alias("first_holdout_date"),
+        first["Store"].alias("first_holdout_store"),
+        F.max(F.when(~held, F.col("Date"))).alias("last_train_date"),
+        F.count_if(held & F.col("Sales").isNotNull() & (F.col("Sales") != 0)).alias("n_holdout_nonzero"))
 
 
 HOLDOUT_BOUNDARY_SQL = f"""
@@ -263,7 +264,7 @@ def holdout_split_file_order(spark: SparkSession, folder: str, test_size: float
 
 def baseline_mean_rmspe(spark: SparkSession, folder: str, test_size: float = 0.2) -> DataFrame:
     """Holdout RMSPE of predicting the training mean of Sales (null as 0) for every row."""
-    labelled, n, n_train = split.time_split(store_days(spark, folder), split.SPLIT_ORDER, test_size)
+    labelled, n, n_train = split.newest_split(store_days(spark, folder), split.SPLIT_ORDER, test_size)
     labelled = labelled.withColumn("Sales", F.coalesce(F.col("Sales"), F.lit(0).cast("bigint")))
     return baseline_from_split(labelled, n, n_train)
 

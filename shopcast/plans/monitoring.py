@@ -102,7 +102,7 @@ def drift_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def drift_holdout_vs_train(spark: SparkSession, folder: str, test_size: float = 0.2) -> DataFrame:
     """Verdicts of the time split's holdout side against its training side."""
-    labelled, _, _ = split.time_split(store_days(spark, folder), split.SPLIT_ORDER, test_size)
+    labelled, _, _ = split.newest_split(store_days(spark, folder), split.SPLIT_ORDER, test_size)
     train = labelled.where(F.col("split") == "train")
     hold = labelled.where(F.col("split") == "holdout")
     return _verdict_columns(D.Comparison(train, hold, EXTRACT_COLUMNS + ["Date"]).verdicts())

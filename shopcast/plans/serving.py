@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from shopcast.functions.calendar import make_date_or_null
 from shopcast.operators import model as M
 from shopcast.operators import requests as R
-from shopcast.plans.training import serving_run
+from shopcast.plans.training import TreeSettings, serving_run
 from shopcast.session import scratch_path
 from shopcast.sources.tables import read_table
 from shopcast.sources.tables import score_requests as read_requests
 
 
+CHALLENGER = TreeSettings(n_trees=100, max_depth=6)
+
+
 def score_request_table(model, requests: DataFrame) -> DataFrame:
     """Distinct requests with valid flag, store_id, prediction (null when refused) and reason."""
     reqs = R.parse_bodies(R.distinct_requests(requests))
@@ -63,6 +66,20 @@ def score_requests(spark: SparkSession, folder: str, run_id: str | None = None)
     return table.select("request_id", "received_at", "valid", "store_id", "predicted_sales", "error")
 
 
+def compare_models_on_requests(spark: SparkSession, folder: str, served_id: str | None = None,
+                               challenger_id: str | None = None) -> DataFrame:
+    """Both models' predictions for every distinct valid request.
+
+    Without ids, the serving model meets one with fewer and shallower trees. Both are loaded
+    before any request is read.
+    """
+    _, served = serving_run(spark, folder, run_id=served_id)
+    _, challenger = serving_run(spark, folder, CHALLENGER, run_id=challenger_id)
+    requests = R.parse_bodies(R.distinct_requests(read_requests(spark, folder))).where("valid")
+    both = M.predict(challenger, M.predict(served, requests, "served_sales"), "challenger_sales")
+    return both.select("request_id", "received_at", F.col("Store").alias("store_id"), "served_sales", "challenger_sales")
+
+
 def prediction_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The answers of valid requests as JSON objects with store_id and predicted_sales."""
     _, model = serving_run(spark, folder)

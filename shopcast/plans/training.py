@@ -11,6 +11,8 @@ and train one when there is none, so a model is fitted once per table and settin
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -42,6 +44,10 @@ class TreeSettings:
         return {"n_estimators": self.n_trees, "max_depth": self.max_depth,
                 "learning_rate": self.learning_rate, "seed": self.seed}
 
+    def tree_args(self) -> dict[str, object]:
+        return {"n_trees": self.n_trees, "max_depth": self.max_depth,
+                "learning_rate": self.learning_rate, "seed": self.seed}
+
 
 @dataclass
 class TrainingRun:
@@ -62,12 +68,13 @@ def sales_label(df: DataFrame, target: str = "Sales") -> DataFrame:
 def train(spark: SparkSession, df: DataFrame, preset: str = "ordinal8",
           settings: TreeSettings | None = None, experiment: str = EXPERIMENT,
           data_path: str | None = None, test_size: float = 0.2,
-          order: list[str] | None = None, exclude: list[str] | None = None) -> TrainingRun:
+          order: list[str] | None = None, exclude: list[str] | None = None,
+          target: str = "Sales") -> TrainingRun:
     """Split, fit on the training side, save, score the holdout and log the run."""
     if preset not in PRESETS:
         raise ValueError(f"preset must be one of {PRESETS}")
-    if "Sales" not in df.columns:
-        raise ValueError("the training table has no target column Sales")
+    if target not in df.columns:
+        raise ValueError(f"the training table has no target column {target}")
     settings = settings or TreeSettings()
     usual = [c for c in split.SPLIT_ORDER if c in df.columns]
     order = order or usual + [c for c in df.columns if c not in usual]
@@ -76,18 +83,19 @@ def train(spark: SparkSession, df: DataFrame, preset: str = "ordinal8",
     params = {"model_type": "boosted_trees", **settings.params(), "preset": preset,
               "data_path": data_path or "", "test_size": test_size}
     try:
-        labelled, n, n_train = split.time_split(df, order, test_size)
-        training = M.with_label(labelled.where(F.col("split") == "train").drop("split", "row_pos"))
+        # Without a day to count by, all rows have to be put in order.
+        by_day = order[0] == "Date"
+        labelled, n, n_train = (split.newest_split if by_day else split.time_split)(df, order, test_size)
+        labelled = labelled.drop("row_pos")
+        training = M.with_label(labelled.where(F.col("split") == "train").drop("split"), target)
         holdout = labelled.where(F.col("split") == "holdout").drop("split")
-        tree_args = dict(n_trees=settings.n_trees, max_depth=settings.max_depth,
-                         learning_rate=settings.learning_rate, seed=settings.seed)
-        pipeline = (M.scoring_pipeline(**tree_args) if preset == "ordinal8"
-                    else M.onehot_pipeline(exclude=exclude, **tree_args))
+        pipeline = (M.scoring_pipeline(**settings.tree_args()) if preset == "ordinal8"
+                    else M.onehot_pipeline(exclude=exclude, target=target, **settings.tree_args()))
         model = pipeline.fit(training)
         uri = runs.model_uri(run_id)
         model.write().save(runs.model_location(spark, uri))
-        scored = M.predict(model, sales_label(holdout))
-        val = scored.agg(rmspe(F.col("Sales"), F.col("predicted_sales"))).first()[0]
+        scored = M.predict(model, sales_label(holdout, target))
+        val = scored.agg(rmspe(F.col(target), F.col("predicted_sales"))).first()[0]
     except Exception:
         runs.append_run(spark, run_id, experiment, "FAILED", started, runs.utc_now(), params, {}, None)
         raise
@@ -111,15 +119,18 @@ def require_input(spark: SparkSession, path: str) -> None:
 
 def serving_run(spark: SparkSession, folder: str, settings: TreeSettings | None = None,
                 experiment: str = EXPERIMENT, run_id: str | None = None) -> tuple[str, PipelineModel]:
-    """The model of ``run_id``, or else the latest matching run's for the extract in ``folder``.
+    """The model of ``run_id``, or else the one recorded as served for the extract in ``folder``,
+    or else the latest run's with ``settings``.
 
-    Only if no such run was ever logged is a model trained first. A logged model that cannot be
+    ``settings`` asks for a model fitted with them, whichever is served. Only if no such run was ever logged is a model trained first. A logged model that cannot be
     loaded is an error.
     """
     if run_id is not None:
         return run_id, load_model(spark, run_id)
-    settings = settings or TreeSettings()
     path = table_path(folder, "store_days")
+    if settings is None and (served := runs.served_run(spark, path)):
+        return served, load_model(spark, served)
+    settings = settings or TreeSettings()
     wanted = {"model_type": "boosted_trees", **settings.params(), "preset": "ordinal8",
               "data_path": path, "test_size": 0.2}
     run_id = runs.find_run(spark, experiment, wanted)
@@ -164,6 +175,16 @@ def train_from_file(spark: SparkSession, path: str, settings: TreeSettings | Non
     return holdout_answers(run)
 
 
+def train_on_table(spark: SparkSession, df: DataFrame, target: str, order: list[str],
+                   settings: TreeSettings | None = None) -> DataFrame:
+    """The full training job on any table: every column but ``target`` becomes a feature.
+
+    The last fifth of the rows in ``order`` is held out; it is returned with its predictions.
+    """
+    run = train(spark, df, "onehot", settings, order=order, exclude=[], target=target)
+    return M.predict(run.model, sales_label(run.holdout, target)).drop("split")
+
+
 def train_sales_model_from_workbooks(spark: SparkSession, path: str,
                                      schema: StructType | None = None) -> DataFrame:
     """The full training job on a folder of .xlsx workbooks of the daily extract: every
@@ -186,7 +207,7 @@ def scored_holdout(spark: SparkSession, folder: str) -> DataFrame:
     predictions."""
     _, model = serving_run(spark, folder)
     df = spark.read.parquet(table_path(folder, "store_days"))
-    labelled, _, _ = split.time_split(df, split.SPLIT_ORDER, 0.2)
+    labelled, _, _ = split.newest_split(df, split.SPLIT_ORDER, 0.2)
     hold = sales_label(labelled.where(F.col("split") == "holdout"))
     stage = model.stages[0]
     inputs = stage.input_columns(hold)
@@ -254,11 +275,67 @@ def tree_count_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout RMSPE of the scoring model after each number of trees."""
     _, model = serving_run(spark, folder)
     df = spark.read.parquet(table_path(folder, "store_days"))
-    labelled, _, _ = split.time_split(df, split.SPLIT_ORDER, 0.2)
+    labelled, _, _ = split.newest_split(df, split.SPLIT_ORDER, 0.2)
     hold = sales_label(labelled.where(F.col("split") == "holdout"))
     return staged_rmspe(model, hold)
 
 
+def fit_scoring_model(rows: DataFrame, settings: TreeSettings | None = None) -> PipelineModel:
+    """The scoring model fitted on all of ``rows``, neither saved nor logged."""
+    return M.scoring_pipeline(**(settings or TreeSettings()).tree_args()).fit(M.with_label(rows))
+
+
+def retrain_and_promote(spark: SparkSession, folder: str, served_id: str,
+                        settings: TreeSettings | None = None) -> DataFrame:
+    """Train a new scoring model and serve it if it beats the served one on the new holdout.
+
+    Later scoring jobs on the extract use the winner. On equal errors, or if one is null, the
+    served model stays.
+    """
+    served = load_model(spark, served_id)
+    run = train_scoring_run(spark, folder, settings)
+    both = M.predict(run.model, M.predict(served, sales_label(run.holdout), "served_sales"))
+    y = F.col("Sales")
+    result = both.agg(F.count(F.lit(1)).alias("n_holdout"), scored_count(y).alias("n_scored"),
+                      rmspe(y, F.col("served_sales")).alias("served_rmspe"),
+                      rmspe(y, F.col("predicted_sales")).alias("candidate_rmspe"))
+    result = result.withColumn("promoted", F.coalesce(F.col("candidate_rmspe") < F.col("served_rmspe"), F.lit(False)))
+    row = result.first()
+    runs.record_served(spark, table_path(folder, "store_days"), run.run_id if row["promoted"] else served_id)
+    return spark.createDataFrame([row], result.schema)
+
+
+def rolling_backtest(spark: SparkSession, folder: str, year: int = 2023,
+                     settings: TreeSettings | None = None) -> DataFrame:
+    """Error of the scoring model in each quarter of ``year`` when trained on all days before it.
+
+    The mean of the same training rows is scored beside it. Quarters without training or test
+    rows are left out. The quarters' models are fitted side by side.
+    """
+    days = sales_label(spark.read.parquet(table_path(folder, "store_days")))
+    starts = [dt.date(year, month, 1) for month in (1, 4, 7, 10)] + [dt.date(year + 1, 1, 1)]
+
+    def quarter(start: dt.date, end: dt.date) -> DataFrame | None:
+        before = days.where(F.col("Date") < F.lit(start))
+        tested = days.where((F.col("Date") >= F.lit(start)) & (F.col("Date") < F.lit(end)))
+        n_train, mean = before.agg(F.count(F.lit(1)), F.avg("Sales")).first()
+        if not n_train or tested.isEmpty():
+            return None
+        y = F.col("Sales")
+        return M.predict(fit_scoring_model(before, settings), tested).agg(
+            F.lit(start).alias("quarter_start"), F.lit(n_train).cast("bigint").alias("n_train"),
+            F.count(F.lit(1)).alias("n_test"), scored_count(y).alias("n_scored"),
+            rmspe(y, F.col("predicted_sales")).alias("rmspe"), rmspe(y, F.lit(mean)).alias("mean_rmspe"))
+
+    with ThreadPoolExecutor(4) as pool:
+        results = [r for r in pool.map(quarter, starts, starts[1:]) if r is not None]
+    out = spark.createDataFrame([], "quarter_start date, n_train bigint, n_test bigint, n_scored bigint, "
+                                    "rmspe double, mean_rmspe double")
+    for result in results:
+        out = out.unionByName(result)
+    return out
+
+
 def score_table_with_saved_model(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Load the scoring model by run id (once) and predict every daily row of the extract."""
     _, model = serving_run(spark, folder, run_id=run_id)

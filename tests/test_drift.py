@@ -61,21 +61,20 @@ def test_table_against_itself_has_no_drift(spark):
     assert summary["n_drifted"] == 0 and summary["n_columns"] == 3
 
 
-def test_ranged_running_totals_match_single_window(spark):
-    # Values spread over many ranges: the two-level running totals must give the same gaps.
-    base = [(i * 7 % 997,) for i in range(3000)]
-    cur = [(i * 11 % 991 + 5,) for i in range(2500)]
-    comp = _compare(spark, base, cur)
-    one = comp.ks().first()["statistic"]
-    ranged = (D.running_cdfs(comp.counts, comp.profile, target=40)
-              .agg(F.max(F.abs(F.col("f_b") - F.col("f_c")))).first()[0])
-    assert ranged == pytest.approx(one)
-    # Brute force over the raw values.
-    xs = sorted({v for (v,) in base} | {v for (v,) in cur})
-    bv, cv = sorted(v for (v,) in base), sorted(v for (v,) in cur)
-    import bisect
-    brute = max(abs(bisect.bisect_right(bv, x) / len(bv) - bisect.bisect_right(cv, x) / len(cv)) for x in xs)
-    assert one == pytest.approx(brute)
+def test_running_totals_over_many_ranges(spark):
+    """Largest gap and area between the distribution functions, against plain counting."""
+    base = [i * 7 % 997 for i in range(3000)]
+    cur = [i * 11 % 991 + 5 for i in range(2500)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keeps the ranges apart
+    try:
+        comp = _compare(spark, [(x,) for x in base], [(x,) for x in cur])
+        row = D.numeric_stats(comp.counts, comp.profile).first()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    values = sorted({*base, *cur})
+    gaps = [abs(sum(b <= x for b in base) / len(base) - sum(c <= x for c in cur) / len(cur)) for x in values]
+    area = sum(g * (after - x) for g, x, after in zip(gaps, values, values[1:]))
+    assert abs(row["ks"] - max(gaps)) < 1e-12 and abs(row["distance"] - area) < 1e-9
 
 
 def test_empty_side_gives_nulls(spark):

@@ -101,3 +101,39 @@ def test_csv_lines_and_values_that_do_not_fit_fail(spark, tmp_path):
     schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
     with pytest.raises(Exception, match="another type"):
         files.load_training_file(spark, f"{tmp_path}/text.csv", schema).collect()
+
+
+@pytest.mark.parametrize("test_size", [1, 2, 3, 5, 6, 0.2])
+def test_split_by_day_agrees_with_the_full_order(spark, test_size):
+    """Days with several rows, repeated rows and a null day, which comes first."""
+    days = [None, "2020-01-01", "2020-01-02", "2020-01-02", "2020-01-02", "2020-01-03", "2020-01-03"]
+    df = spark.createDataFrame([(d, s) for d, s in zip(days, [1, 2, 3, None, 3, 4, 5])], "Date string, Store int")
+    df = df.withColumn("Date", F.col("Date").cast("date"))
+    full, *sizes = split.time_split(df, ["Date", "Store"], test_size)
+    quick, *quick_sizes = split.newest_split(df, ["Date", "Store"], test_size)
+    assert quick_sizes == sizes
+    assert sorted(map(str, quick.collect())) == sorted(map(str, full.drop("row_pos").collect()))
+
+
+def test_retraining_serves_the_better_model(spark, tmp_path):
+    small_extract(spark).withColumn("SchoolHoliday", F.lit(0)).write.parquet(f"{tmp_path}/store_days.parquet")
+    days = spark.read.parquet(f"{tmp_path}/store_days.parquet")
+    poor = training.train(spark, days.withColumn("Sales", F.col("Sales") * 9), "ordinal8", SMALL).run_id
+    first = training.retrain_and_promote(spark, str(tmp_path), poor, SMALL).first()
+    assert first["promoted"] and first["candidate_rmspe"] < first["served_rmspe"] and first["n_holdout"] == 24
+    winner, _ = training.serving_run(spark, str(tmp_path))
+    assert winner != poor
+    assert not training.retrain_and_promote(spark, str(tmp_path), winner, SMALL).first()["promoted"]  # a tie
+    assert training.serving_run(spark, str(tmp_path))[0] == winner
+
+
+def test_backtest_trains_on_earlier_days_alone(spark, tmp_path):
+    days = small_extract(spark, levels=200).withColumn("SchoolHoliday", F.lit(0))
+    days = days.withColumn("StateHoliday", F.lit("0"))
+    days.write.parquet(f"{tmp_path}/a/store_days.parquet")
+    days.withColumn("Sales", F.when(F.col("Date") < "2020-04-01", F.col("Sales")).otherwise(0)).write.parquet(
+        f"{tmp_path}/b/store_days.parquet")
+    a, b = (training.rolling_backtest(spark, f"{tmp_path}/{x}", 2020, SMALL).sort("quarter_start").collect() for x in "ab")
+    assert [(str(r["quarter_start"]), r["n_train"], r["n_test"]) for r in a] == [
+        ("2020-04-01", 182, 182), ("2020-07-01", 364, 36)]
+    assert a[0]["rmspe"] < a[0]["mean_rmspe"] and b[0]["n_scored"] == 0 and b[0]["rmspe"] is None
