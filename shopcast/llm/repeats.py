@@ -171,8 +171,9 @@ def maximal_repeats(texts: list[bytes], starts: np.ndarray, length: int):
     counts as preceded by a byte of its own.
     """
     sizes = np.array([len(t) for t in texts])
-    base = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    # A byte that UTF-8 never contains ends each text, so texts that end alike are sorted next to each other.
+    base = np.cumsum(sizes + 1) - sizes - 1
+    data = np.frombuffer(b"".join(t + b"\xff" for t in texts), np.uint8)
     text = np.repeat(np.arange(len(texts)), starts)
     offset = np.arange(len(text)) - np.repeat(np.cumsum(starts) - starts, starts)
     by, lcp = suffix_order(data, base[text] + offset, sizes[text] - offset)

@@ -145,6 +145,20 @@ def test_repeats_match_brute_force(spark, rows, crowd, monkeypatch):
     assert sum(x.n_removed > 0 for x in found) > 20
 
 
+def test_passage_at_the_end_of_a_text_hides_no_longer_repeat():
+    r = random.Random(14)
+    for _ in range(300):
+        passage = bytes(r.choices(b"abc", k=8))
+        texts = [bytes(r.choices(b"abc", k=r.randint(0, 4))) + passage + tail for tail in (b"", b"b", b"ba", b"bc")]
+        r.shuffle(texts)
+        text, offset, found = repeats.maximal_repeats(texts, np.array([max(len(t) - 5, 0) for t in texts]), 6)
+        covered = [set() for _ in texts]
+        for first, last, size in found:
+            for i in range(first, last + 1):
+                covered[text[i]].update(range(offset[i], offset[i] + size))
+        assert [len(c) for c in covered] == [removed for removed, *_ in removed_by_brute_force(texts, 6)]
+
+
 def test_maximal_repeats_list_every_occurrence():
     texts = [b"xxabcdefyy", b"zabcdefw", b"qabcdeq", b"abcdabcd"]
     text, offset, found = repeats.maximal_repeats(texts, np.array([len(t) for t in texts]), 4)
