@@ -2,12 +2,15 @@
 
 Every long unbroken string with a digit is a candidate, whatever stands around it. A
 convolutional network over the characters of the candidate and its surroundings scores all of
-them. It learns from labelled findings, is calibrated on findings held back from training, and
-its threshold is the highest one that still recalls the wanted share of those.
+them. It learns from findings known to be secrets or harmless and is calibrated on findings held
+back from training. Its threshold recalls at least the wanted share of those. Where harmless
+ones score well below, it lies halfway, as keys of a new kind score lower than known ones.
 """
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -27,6 +30,8 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")  # one of these is in every s
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# Numbers, and words that may end with a short number, as in paths and addresses.
+HARMLESS = re.compile(r"[/_=+-]*(?:(?:[0-9]+|[A-Za-z][a-z]{0,19}[0-9]{0,4}|[A-Z]{2,20})(?:[/_=+-]+|\Z))+")
 
 BEFORE, INSIDE, AFTER = 24, 48, 8  # characters that the network sees
 WIDTH, FILTERS = 5, 24
@@ -54,6 +59,20 @@ def surroundings(text: str, first: int, last: int) -> str:
             + text[last:last + AFTER].ljust(AFTER, "\0"))
 
 
+def without_keyword(text: str, first: int, last: int) -> list[str]:
+    """Views of an assigned value without its keyword, and of a random key in its place.
+
+    The random key has letters of both cases, which the values at hand may lack. No views if
+    nothing but the keyword marks the value as a secret.
+    """
+    value = text[ASSIGN.match(text, first).start(2):last]
+    if HARMLESS.fullmatch(value) or candidates(value) != [(0, len(value))]:
+        return []
+    before, after = text[max(0, first - BEFORE):first], text[last:last + AFTER]
+    key = base64.b64encode(hashlib.sha512(value.encode()).digest()).decode()[:len(value)]
+    return [surroundings(before + v + after, len(before), len(before) + len(v)) for v in (value, key)]
+
+
 def codes(views: list[str]) -> np.ndarray:
     """Characters as numbers under 128; all beyond ASCII are one."""
     points = np.frombuffer("".join(views).encode("utf-32-le"), "<u4").reshape(len(views), -1)
@@ -117,11 +136,18 @@ def fit_network(x: np.ndarray, y: np.ndarray, recall: float = 0.98, steps: int =
         scale, offset = scale - 0.02 * float((off * outputs).mean()), offset - 0.1 * float(off.mean())
     net = net._replace(scale=scale, offset=offset)
     true = np.sort(network_scores(net, x[held][y[held] == 1])) if n_true else np.array([0.5])
-    return net._replace(threshold=float(true[int((1 - recall) * len(true))]))
+    highest = float(true[int((1 - recall) * len(true))])
+    harmless = network_scores(net, x[held][y[held] == 0]).max() if n_true < len(held) else highest
+    return net._replace(threshold=min(highest, (highest + float(harmless)) / 2))
 
 
 def labelled_findings(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(view, is_secret)`` of every candidate; those that a fixed pattern confirms are secrets."""
+    """``(view, is_secret)`` of candidates that are known to be secrets or harmless.
+
+    Those that a fixed pattern confirms are secrets. Assigned values are shown without their
+    keyword too, so that the network knows keys by themselves. Numbers, paths and addresses are
+    harmless. Any other candidate may be a secret that the patterns miss, and has no label.
+    """
     schema = pa.schema([("view", pa.string()), ("is_secret", pa.int32())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +156,12 @@ def labelled_findings(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             for text in batch.column(0).to_pylist():
                 if found := candidates(text or ""):
                     known = pattern_spans(text)
-                    rows += [(surroundings(text, a, b), int(any(s <= a < e or a <= s < b for _, s, e in known)))
-                             for a, b in found]
+                    for a, b in found:
+                        if any(s < b and a < e for _, s, e in known):
+                            rows.append((surroundings(text, a, b), 1))
+                        elif HARMLESS.fullmatch(text, a, b):
+                            rows.append((surroundings(text, a, b), 0))
+                    rows += [(v, 1) for kind, s, e in known if kind == "assign" for v in without_keyword(text, s, e)]
             if rows:
                 yield batch_of(schema, *zip(*rows))
 
@@ -142,8 +172,7 @@ def fit_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 most_rows: int = 6000, recall: float = 0.98) -> SecretNetwork | None:
     """A network trained on at most ``most_rows`` labelled findings of each label, chosen by hash.
 
-    ``findings(view, is_secret)`` default to what the fixed patterns confirm and reject in
-    ``docs``. None without findings of both labels.
+    ``findings(view, is_secret)`` default to the labelled candidates in ``docs``. None without findings of both labels.
     """
     findings = labelled_findings(docs, id_col, text_col) if findings is None else findings
     ranked = findings.dropna().distinct()
