@@ -13,6 +13,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 # Numbers, and words that may end with a short number, as in paths and addresses.
 HARMLESS = re.compile(r"[/_=+-]*(?:(?:[0-9]+|[A-Za-z][a-z]{0,19}[0-9]{0,4}|[A-Z]{2,20})(?:[/_=+-]+|\Z))+")
 
-BEFORE, INSIDE, AFTER = 24, 48, 8  # characters that the network sees
+BEFORE, INSIDE, AFTER = 24, 48, 8  # characters that the network sees at once
+STEP = 24                          # characters from one view of a long candidate to the next
 WIDTH, FILTERS = 5, 24
 
 
@@ -59,6 +61,12 @@ def surroundings(text: str, first: int, last: int) -> str:
             + text[last:last + AFTER].ljust(AFTER, "\0"))
 
 
+def windows(first: int, last: int) -> Iterator[tuple[int, int]]:
+    """Overlapping parts of a candidate, each short enough for one view, that cover all of it."""
+    for start in (*range(first, last - INSIDE, STEP), max(first, last - INSIDE)):
+        yield start, min(start + INSIDE, last)
+
+
 def without_keyword(text: str, first: int, last: int) -> list[str]:
     """Views of an assigned value without its keyword, and of a random key in its place.
 
@@ -70,7 +78,8 @@ def without_keyword(text: str, first: int, last: int) -> list[str]:
         return []
     before, after = text[max(0, first - BEFORE):first], text[last:last + AFTER]
     key = base64.b64encode(hashlib.sha512(value.encode()).digest()).decode()[:len(value)]
-    return [surroundings(before + v + after, len(before), len(before) + len(v)) for v in (value, key)]
+    return [surroundings(before + v + after, a, b) for v in (value, key)
+            for a, b in windows(len(before), len(before) + len(v))]
 
 
 def codes(views: list[str]) -> np.ndarray:
@@ -103,6 +112,15 @@ def network_scores(net: SecretNetwork, x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(net.scale * outputs + net.offset, -30, 30)))
 
 
+def candidate_scores(net: SecretNetwork, found: list[tuple[str, int, int]]) -> np.ndarray:
+    """The highest score among the views of each candidate ``(text, first, last)``."""
+    best = np.zeros(len(found))
+    views = ((i, surroundings(text, a, b)) for i, (text, *place) in enumerate(found) for a, b in windows(*place))
+    for part in batched(views, 4096):
+        np.maximum.at(best, [i for i, _ in part], network_scores(net, codes([v for _, v in part])))
+    return best
+
+
 def fit_network(x: np.ndarray, y: np.ndarray, recall: float = 0.98, steps: int = 600, rate: float = 0.01) -> SecretNetwork:
     """Train on four fifths of the findings; calibrate and set the threshold on the rest."""
     random = np.random.default_rng(11)
@@ -142,7 +160,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, recall: float = 0.98, steps: int =
 
 
 def labelled_findings(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(view, is_secret)`` of candidates that are known to be secrets or harmless.
+    """``(view, is_secret)`` of candidates, or parts of long ones, that are known to be secrets or harmless.
 
     Those that a fixed pattern confirms are secrets. Assigned values are shown without their
     keyword too, so that the network knows keys by themselves. Numbers, paths and addresses are
@@ -156,11 +174,13 @@ def labelled_findings(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             for text in batch.column(0).to_pylist():
                 if found := candidates(text or ""):
                     known = pattern_spans(text)
-                    for a, b in found:
-                        if any(s < b and a < e for _, s, e in known):
-                            rows.append((surroundings(text, a, b), 1))
-                        elif HARMLESS.fullmatch(text, a, b):
-                            rows.append((surroundings(text, a, b), 0))
+                    for first, last in found:
+                        near = [(s, e) for _, s, e in known if s < last and first < e]
+                        harmless = not near and HARMLESS.fullmatch(text, first, last)
+                        for a, b in windows(first, last) if near or harmless else ():
+                            # A part that holds little of the secret shows neither.
+                            if harmless or any(min(b, e) - max(a, s) >= min(16, e - s) for s, e in near):
+                                rows.append((surroundings(text, a, b), int(not harmless)))
                     rows += [(v, 1) for kind, s, e in known if kind == "assign" for v in without_keyword(text, s, e)]
             if rows:
                 yield batch_of(schema, *zip(*rows))
@@ -197,17 +217,18 @@ def secret_spans(docs: DataFrame, network: SecretNetwork | None, id_col: str = "
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, open_views, places = [], [], []
+            found, in_row, open_candidates = [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 text = text or ""
                 known = pattern_spans(text)
                 found.append([dict(kind=k, first=a, last=b, score=None) for k, a, b in known])
                 for a, b in candidates(text) if network else ():
                     if all(e <= a or b <= s for _, s, e in known):
-                        open_views.append(surroundings(text, a, b))
-                        places.append((row, a, b))
-            if open_views:
-                for (row, a, b), score in zip(places, network_scores(network, codes(open_views)).tolist()):
+                        open_candidates.append((text, a, b))
+                        in_row.append(row)
+            if open_candidates:
+                scores = candidate_scores(network, open_candidates).tolist()
+                for row, (_, a, b), score in zip(in_row, open_candidates, scores):
                     if score >= network.threshold:
                         found[row].append(dict(kind="network", first=a, last=b, score=score))
             for spans in found:
