@@ -38,7 +38,7 @@ tr ul
 # Elements whose content is never text of the page.
 HIDDEN = "script|style|noscript|template|svg|math|head|title|textarea|select|button|iframe|object|canvas|audio|video"
 # Elements that hold something beside the article.
-ASIDE = frozenset("nav footer aside form menu dialog fieldset".split())
+ASIDE = frozenset("nav footer aside menu dialog fieldset".split())
 # Words in class, id or role that mark such elements.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|newsletter"
@@ -49,6 +49,15 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
     rf"|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S | re.I)
+# Names of wrappers that say how the page is laid out, such as has-sidebar or content-sidebar-wrap.
+LAYOUT_NAMES = re.compile(
+    r"(?<!\S)(?:(?:has|have|with|no|without)[_-]\S+"
+    r"|(?:content|main|page)[_-](?:\S+[_-])?sidebar[_-](?:wrap\w*|layout|container)|content[_-]sidebar|sidebar[_-]content[_-]wrap\w*|comments?[_-](?:open|closed|enabled|disabled))(?!\S)", re.I)
+# Elements and names whose <article> elements are comments or teasers, not the page's article.
+TEASERS = frozenset("nav footer aside menu".split())
+TEASER_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|replies|sidebar|side|widget|related|recommend\w*"
+    r"|nav\w*|menu|footer|complementary|contentinfo)(?:$|[\s_-])", re.I)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 SHORT = 70          # characters under which a block is decided by its neighbours
@@ -61,21 +70,26 @@ class Block(NamedTuple):
     links: int        # characters inside links
     aside: bool       # inside an element that stands beside the article
     article: bool     # inside the element that holds the article
+    form: int = 0     # number of the form around it, 0 without one
 
 
 def blocks(page: str) -> list[Block]:
-    """The page's blocks of text in page order, references decoded and white space collapsed."""
+    """The page's blocks of text in page order, references decoded and white space collapsed.
+
+    What stands in a form is beside the article, unless that form is wrapped around the whole page.
+    """
     found: list[Block] = []
     parts: list[str] = []
     links: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, aside, article
-    linked = False
+    # Open elements: name, aside, article, form, and whether an <article> in it is a comment or teaser.
+    stack: list[tuple[str, bool, bool, int, bool]] = []
+    linked, forms = False, 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            state = stack[-1] if stack else ("", False, False)
-            found.append(Block(text, len(" ".join(html.unescape(" ".join(links)).split())), *state[1:]))
+            state = stack[-1] if stack else ("", False, False, 0, False)
+            found.append(Block(text, len(" ".join(html.unescape(" ".join(links)).split())), *state[1:4]))
         parts.clear()
         links.clear()
 
@@ -102,14 +116,21 @@ def blocks(page: str) -> list[Block]:
         elif name != "hr":
             while stack and stack[-1][0] == "p" or name in ("li", "td", "tr") and stack and stack[-1][0] == name:
                 stack.pop()  # elements that the next one ends
-            _, aside, article = stack[-1] if stack else ("", False, False)
+            _, aside, article, form, teasers = stack[-1] if stack else ("", False, False, 0, False)
             main = name in ("article", "main")
+            if name == "main" or name == "article" and not teasers:
+                aside, form, teasers = False, 0, False  # outer marks are about the layout
             marks = " ".join(filter(None, (v for m in MARKS.findall(token[4]) for v in m)))
-            named = not main and name not in ("html", "body") and bool(ASIDE_NAMES.search(marks))
-            stack.append((name, aside or named or name in ASIDE or name == "header" and not article, article or main))
+            marks = "" if main or name in ("html", "body") else LAYOUT_NAMES.sub("", marks)
+            if name == "form":
+                forms += 1
+                form = form or forms
+            stack.append((name, aside or bool(ASIDE_NAMES.search(marks)) or name in ASIDE or name == "header" and not article,
+                          article or main, form, teasers or name in TEASERS or bool(TEASER_NAMES.search(marks))))
     text(page[at:])
     close()
-    return found
+    around = {b.form for b in found if not b.aside}
+    return found if len(around) == 1 else [b._replace(aside=b.aside or b.form > 0) for b in found]
 
 
 def main_text(page: str) -> str:

@@ -57,6 +57,22 @@ def test_main_text_of_pages(spark):
         i: (f"u{i}", text, len(text)) for i, (_, text) in enumerate(PAGES)}
 
 
+STORY = "It was the first of the days on which the ship had to be in the harbour of the old town."
+
+
+@pytest.mark.parametrize("page", [
+    "<form id=f><div><nav>Home</nav><article><p>{}</p></article></div></form>",
+    "<form id=f><nav>Home</nav><div><p>{}</p></div></form><footer>Imprint</footer>",
+    "<div class='has-sidebar'><article><p>{}</p></article><div class=sidebar><article>Other news</article></div></div>",
+    "<div class='content-sidebar-wrap'><main><p>{}</p></main><aside><p>{}</p></aside></div>",
+    "<div class='page with-sidebar'><p>{}</p></div>",
+    "<div class='search'><article><p>{}</p><div class=comments><article><p>{}</p></article></div></article></div>",
+    "<p>{}</p><form><p>{}</p></form>",
+])
+def test_wrappers_of_the_page_do_not_hide_it(page):
+    assert html_text.main_text(page.replace("{}", STORY, 1).replace("{}", f"Not this: {STORY}")) == STORY
+
+
 def test_long_page_is_kept_whole():
     article = "".join(f"<p>It was the {i}th of the days on which the ship had to be in the harbour of the town.</p>" for i in range(5000))
     assert html_text.main_text(f"<article>{article}</article>").count("\n") == 4999
