@@ -35,8 +35,10 @@ address article aside blockquote body caption center dd details dialog div dl dt
 form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
 tr ul
 """.split())
-# Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|svg|math|head|title|textarea|select|button|iframe|object|canvas|audio|video"
+# Elements whose content is never text of the page. Tags inside the raw ones are no tags; without
+# an end tag they go on to the end of the page. The others then end where the next block begins or ends.
+RAW = "script|style|title|textarea"
+HIDDEN = "noscript|template|svg|math|select|button|iframe|object|canvas|audio|video"
 # Elements that hold something beside the article.
 ASIDE = frozenset("nav footer aside menu dialog fieldset".split())
 # Words in class, id or role that mark such elements.
@@ -45,10 +47,14 @@ ASIDE_NAMES = re.compile(
     r"|subscri\w*|comments?|disqus|replies|sidebar|side|widget|related|recommend\w*|share|sharing|social|nav\w*|menu"
     r"|breadcrumbs?|pagination|footer|header|masthead|login|signup|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
 
+ATTRIBUTES = r"""(?![\w:-])(?:[^>"']|"[^"]*"|'[^']*')*"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
-    rf"|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S | re.I)
+    rf"|<(?P<raw>{RAW}){ATTRIBUTES}(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))"
+    rf"|<(?P<hidden>{HIDDEN}){ATTRIBUTES}(?:(?<=/)>"
+    r"|>[^<]*+(?:<(?!/?(?P=hidden)(?![\w:-]))[^<]*+)*+</(?P=hidden)\s*>"
+    rf"|>[^<]*+(?:<(?!/?(?:{'|'.join(sorted(BLOCKS))})(?![\w:-])|(?P=hidden)(?![\w:-]))[^<]*+)*+)"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S | re.I)
 # Names of wrappers that say how the page is laid out, such as has-sidebar or content-sidebar-wrap.
 LAYOUT_NAMES = re.compile(
     r"(?<!\S)(?:(?:has|have|with|no|without)[_-]\S+"
@@ -102,14 +108,14 @@ def blocks(page: str) -> list[Block]:
     for token in TOKEN.finditer(page):
         text(page[at:token.start()])
         at = token.end()
-        name = (token[3] or "").lower()
+        name = (token["name"] or "").lower()
         if name in ("a", "br", "img"):
-            linked = not token[2] if name == "a" else linked
+            linked = not token["end"] if name == "a" else linked
             parts.append(" " if name != "a" else "")
         if name not in BLOCKS:
             continue
         close()
-        if token[2]:
+        if token["end"]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
                 del stack[depth:]
@@ -120,7 +126,7 @@ def blocks(page: str) -> list[Block]:
             main = name in ("article", "main")
             if name == "main" or name == "article" and not teasers:
                 aside, form, teasers = False, 0, False  # outer marks are about the layout
-            marks = " ".join(filter(None, (v for m in MARKS.findall(token[4]) for v in m)))
+            marks = " ".join(filter(None, (v for m in MARKS.findall(token["attributes"]) for v in m)))
             marks = "" if main or name in ("html", "body") else LAYOUT_NAMES.sub("", marks)
             if name == "form":
                 forms += 1

@@ -73,6 +73,19 @@ def test_wrappers_of_the_page_do_not_hide_it(page):
     assert html_text.main_text(page.replace("{}", STORY, 1).replace("{}", f"Not this: {STORY}")) == STORY
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>Ship</title><style>p {}</style><body><article><p>STORY</p></article>",
+    "<article><div><button>Menu</div><p>STORY</p></article>",
+    "<article><div><button>Menu</div><p>STORY</p><button>Share</button></article>",
+    "<article><svg viewBox='0 0 1 1'><path d='M0'/><p>STORY</p></article>",
+    "<article><select><option>One<option>Two<p>STORY</p></article>",
+    "<article><object data=a><p>STORY</p></article>",
+    "<article><button><div>Menu</div></button><video-player></video-player><p>STORY</p></article>",
+])
+def test_missing_end_tags_do_not_hide_the_article(page):
+    assert html_text.main_text(page.replace("STORY", STORY)) == STORY
+
+
 def test_long_page_is_kept_whole():
     article = "".join(f"<p>It was the {i}th of the days on which the ship had to be in the harbour of the town.</p>" for i in range(5000))
     assert html_text.main_text(f"<article>{article}</article>").count("\n") == 4999
