@@ -1,7 +1,8 @@
 """The main text of web pages by two passes of rules over their blocks.
 
 The first pass labels each block by where it stands and by its density of stop words, its
-length and the share of its text in links. Short blocks say too little for that. The second
+length and the share of its text in links. Stop words do not count on pages in a language
+whose stop words are not known. Short blocks say too little for that. The second
 pass gives each of them the label of the nearest decided block in the same part of the page.
 """
 
@@ -145,7 +146,8 @@ def main_text(page: str) -> str:
     if any(b.article and not b.aside for b in parts):
         parts = [b for b in parts if b.article]
     labels: list[bool | None] = []
-    for b in parts:
+    other: list[int] = []  # longer blocks with few stop words
+    for i, b in enumerate(parts):
         words = b.text.lower().split()
         stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
         if b.aside or b.links > MOST_LINKS * len(b.text):
@@ -156,6 +158,11 @@ def main_text(page: str) -> str:
             labels.append(True)
         else:
             labels.append(None if b.article else False)
+            other.append(i)
+    # Where most of the longer text has few stop words, the page is in a language that they do not cover.
+    if sum(len(parts[i].text) for i in other) > sum(len(b.text) for b, label in zip(parts, labels) if label):
+        for i in other:
+            labels[i] = True
     # What stands beside the article says nothing about short blocks inside it.
     decided = [i for i, x in enumerate(labels) if x is not None and not (parts[i].article and not x)]
     kept = []

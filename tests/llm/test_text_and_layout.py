@@ -86,6 +86,16 @@ def test_missing_end_tags_do_not_hide_the_article(page):
     assert html_text.main_text(page.replace("STORY", STORY)) == STORY
 
 
+@pytest.mark.parametrize("story", [
+    "Корабль стоял в гавани старого города уже третий день, и никто не знал, когда он снова выйдет в море.",
+    "这艘船已经在老城的港口停了三天，没有人知道它什么时候会再次出海。" * 3,
+])
+def test_pages_in_other_languages_keep_their_article(story):
+    notice = "All of the texts on this site are the property of their authors and of the editors."
+    page = f"<nav><a href=/>{story}</a></nav><h1>Top</h1><div><p>{story}</p><p>{story}</p></div><p>{notice}</p>"
+    assert html_text.main_text(page) == f"Top\n{story}\n{story}\n{notice}"
+
+
 def test_long_page_is_kept_whole():
     article = "".join(f"<p>It was the {i}th of the days on which the ship had to be in the harbour of the town.</p>" for i in range(5000))
     assert html_text.main_text(f"<article>{article}</article>").count("\n") == 4999
