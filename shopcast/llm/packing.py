@@ -70,7 +70,9 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         for i in range(0, len(texts), TEXTS_AT_ONCE):
-            words = [t.lower().split() for t in texts[i:i + TEXTS_AT_ONCE]]
+            # Special tokens are known in lower case only, so words that may hold one keep their case.
+            words = [[w if b"<|" in w else w.lower() for w in t.split()] if b"<|" in t else t.lower().split()
+                     for t in texts[i:i + TEXTS_AT_ONCE]]
             found = [list(map(self.known.get, w)) for w in words]
             missed = []
             for ws, f in zip(words, found):

@@ -194,6 +194,13 @@ def test_packed_tokens_are_those_of_the_tokenizer(spark, docs, texts):
     assert packing.packed(docs.filter("false"), path).count() == 0
 
 
+def test_special_tokens_in_capitals_are_ordinary_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["The End <|ENDOFTEXT|> Of It", "a<|endoftext|>B <|EndOfText|>.", "<|startoftext|> X<|Y"]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordEncoder(path).encode([t.encode() for t in texts])]
+    assert found == [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_patterns_hold_every_length_once():
     r = random.Random(2)
     histogram = {n: r.randint(1, 50) for n in r.sample(range(1, 101), 40)}
