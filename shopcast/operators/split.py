@@ -49,7 +49,7 @@ def _offsets(numbered: DataFrame, part_col: str, local_col: str) -> DataFrame:
 def with_positions(df: DataFrame, order: list[Column | str], pos_col: str = "row_pos",
                    checkpoint: bool = True) -> DataFrame:
     """Add a 1-based position in ``order`` (ascending, nulls first) to every row."""
-    keys = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
+    keys = [F.col(f"`{c}`").asc_nulls_first() if isinstance(c, str) else c for c in order]
     numbered = (df.orderBy(*keys)
                 .withColumn("_mid", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))

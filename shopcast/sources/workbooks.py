@@ -7,7 +7,8 @@ are null. Every cell keeps its kind -- number, date, text or boolean -- as a one
 prefix, so that text "0" stays text while a numeric 0 may become an integer.
 
 The parsed cells are checkpointed to the shared work folder once. Column names come from
-the headers (first appearance, files by path), and types come from one aggregate over the
+the headers (first appearance, files by path). A column without a header is named by its place
+("Unnamed: 3" is the fourth), and repeated names are numbered ("Price", "Price.1"). Types come from one aggregate over the
 kinds: a column of whole numbers is bigint, of other numbers (or of no values) double, of
 date cells date (timestamp when any has a time), of booleans boolean, anything else text.
 A given schema replaces the inference.
@@ -20,6 +21,7 @@ import io
 import posixpath
 import re
 import zipfile
+from collections import Counter
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -177,6 +179,23 @@ ROWS_PER_CHUNK = 50_000
 _PARSED_COLUMNS = ["path", "row_no", "header", "cells"]
 
 
+def column_names(header: list[str], width: int) -> list[str]:
+    """A name of its own for each of ``width`` columns; given names go before made-up ones."""
+    header = header + [""] * (width - len(header))
+    names = [name or f"Unnamed: {i}" for i, name in enumerate(header)]
+    uses: Counter[str] = Counter()
+    for i in sorted(range(len(names)), key=lambda i: header[i] == ""):
+        given = name = names[i]
+        n = uses[given]
+        while n:
+            uses[given] = n + 1
+            name = f"{given}.{n}"
+            n = n + 1 if name in names else uses[name]
+        names[i] = name
+        uses[name] += 1
+    return names
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Parsed rows of each workbook in the batch, yielded in bounded chunks."""
     for batch in batches:
@@ -185,15 +204,18 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             header: list[str] | None = None
             for row_no, cells in sheet_rows(content):
                 if header is None:
-                    header = [(c or "")[2:] for c in cells]
-                    out.append((path, row_no, header, None))
+                    header, header_row = [(c or "")[2:] for c in cells], row_no
+                    names = column_names(header, len(header))
                     continue
-                named = {header[i]: c for i, c in enumerate(cells)
-                         if c is not None and i < len(header) and header[i] != ""}
+                if len(cells) > len(names):
+                    names = column_names(header, len(cells))
+                named = {name: c for name, c in zip(names, cells) if c is not None}
                 out.append((path, row_no, None, named))
                 if len(out) >= ROWS_PER_CHUNK:
                     yield pd.DataFrame(out, columns=_PARSED_COLUMNS)
                     out = []
+            if header is not None:  # last, as any row may add columns
+                out.append((path, header_row, names, None))
             if out:
                 yield pd.DataFrame(out, columns=_PARSED_COLUMNS)
 
@@ -209,7 +231,6 @@ def header_order(parsed: DataFrame) -> list[str]:
     """Column names in order of first appearance: files by path, then header position."""
     cols = (parsed.where(F.col("header").isNotNull())
             .select("path", F.posexplode("header").alias("pos", "name"))
-            .where(F.col("name") != "")
             .groupBy("name").agg(F.min(F.struct("path", "pos")).alias("first"))
             .orderBy("first"))
     return [r["name"] for r in cols.collect()]

@@ -88,6 +88,11 @@ def test_holdout_sizes(n, holdout):
     assert split.holdout_size(n) == holdout
 
 
+def test_tables_with_a_dot_in_a_name_are_split(spark):
+    rows = spark.range(20).selectExpr("date_add(date'2024-01-01', int(id)) as Date", "id as `Price.1`")
+    assert split.newest_split(rows, rows.columns, 0.2)[1:] == (20, 16)
+
+
 def test_one_row_cannot_be_split():
     with pytest.raises(split.EmptySplitError):
         split.holdout_size(1)

@@ -11,7 +11,7 @@ import zipfile
 from pyspark.sql import types as T
 
 from shopcast.sources.files import load_training_file
-from shopcast.sources.workbooks import read_workbooks, sheet_rows
+from shopcast.sources.workbooks import column_names, read_workbooks, sheet_rows
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -86,6 +86,21 @@ def test_folder_of_workbooks_infers_types(spark, tmp_path):
                     (3, dt.date(2025, 1, 2), " x ", None), (4, dt.date(2025, 1, 1), None, 7.0)]
 
 
+def test_unnamed_and_repeated_columns_keep_their_cells(spark, tmp_path):
+    sheet = ('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>3</v></c><c r="D1" t="s"><v>3</v></c></row>'
+             '<row r="2"><c r="A2"><v>1</v></c><c r="B2"><v>2</v></c><c r="C2"><v>3</v></c><c r="D2"><v>4</v></c></row>'
+             '<row r="3"><c r="A3"><v>5</v></c><c r="F3"><v>6</v></c></row>')
+    build_workbook(tmp_path / "a.xlsx", [sheet], STRINGS)
+    df = read_workbooks(spark, str(tmp_path))
+    assert df.columns == ["Store", "Unnamed: 1", "Price", "Price.1", "Unnamed: 4", "Unnamed: 5"]
+    assert sorted(map(tuple, df.collect())) == [(1, 2, 3, 4, None, None), (5, None, None, None, None, 6)]
+
+
+def test_names_do_not_collide():
+    assert column_names(["a", "a", "a.1", "", "Unnamed: 3", "a"], 7) == [
+        "a", "a.2", "a.1", "Unnamed: 3.1", "Unnamed: 3", "a.3", "Unnamed: 6"]
+
+
 def test_schema_and_loader_by_suffix(spark, tmp_path):
     path = tmp_path / "one.xlsx"
     timed = HEADER + '<row r="2"><c r="A2"><v>5</v></c><c r="B2" s="2"><v>45658.5</v></c></row>'
