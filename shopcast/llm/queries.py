@@ -10,16 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.llm import (decontamination, exact_dedup, html_text, packing, quality, repeats, secrets, sharding,
-                          simhash, toxicity)
+from shopcast.llm import (decontamination, exact_dedup, html_text, packing, phrases, piece_tokens, quality, repeats,
+                          secrets, sharding, simhash, toxicity, whitening)
 from shopcast.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
-def vocabulary_path() -> str:
-    """The vocabulary in the folder that TOKENIZER_DIR names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(parts: int) -> Column:
@@ -103,3 +104,23 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     base = joined(F.filter("spans", lambda s: s.kind != "network"))
     return found.select(F.col("id").alias("doc_id"), count("assign"), count("access"), count("hex"),
                         F.sha2(base, 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's SentencePiece ids, and a digest of the text they decode to."""
+    vocabulary = piece_tokens.PieceVocabulary(vocabulary_path(PIECE_VOCABULARY))
+    tokens = piece_tokens.encoded(read_table(spark, folder, "documents"), vocabulary)
+    return piece_tokens.decoded(tokens, vocabulary).select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector along the 16 main components of all distinct vectors, scaled to unit variance."""
+    return whitening.whitened(read_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most beyond chance."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
