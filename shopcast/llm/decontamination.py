@@ -72,10 +72,9 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     hashes = F.concat(*[shingle_hashes(F.col("words"), w) for w in widths or [width]])
     hits = (rows.select("id", "check", split.alias("words"))
             .select("id", "check", F.explode(hashes).alias("hash"))
-            .join(sketches, "hash").select("id", "check", "item_id").distinct())
-    hits = cut(hits)
-    texts = (rows.join(small_side(hits), ["id", "check"]).dropDuplicates(["id", "check", "item_id"])
-             .select("given_id", "check", "item_id", split.alias("words")))
+            .join(sketches, "hash").groupBy("id", "check").agg(F.collect_set("item_id").alias("items")))
+    texts = (rows.join(small_side(cut(hits)), ["id", "check"]).dropDuplicates(["id", "check"])
+             .select("given_id", "check", F.explode("items").alias("item_id"), split.alias("words")))
     found = F.size(F.array_intersect("shingles", shingle_texts(F.col("words"), F.col("width"))))
     return (texts.join(small_side(items.select("item_id", "width", "shingles")), "item_id")
             .select(F.col("given_id").alias("id"), "check", "item_id", F.size("shingles").alias("n_shingles"),

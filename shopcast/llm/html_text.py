@@ -50,7 +50,7 @@ ASIDE_NAMES = re.compile(
 
 ATTRIBUTES = r"""(?![\w:-])(?:[^>"']|"[^"]*"|'[^']*')*"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     rf"|<(?P<raw>{RAW}){ATTRIBUTES}(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))"
     rf"|<(?P<hidden>{HIDDEN}){ATTRIBUTES}(?:(?<=/)>"
     r"|>[^<]*+(?:<(?!/?(?P=hidden)(?![\w:-]))[^<]*+)*+</(?P=hidden)\s*>"
@@ -164,12 +164,24 @@ def main_text(page: str) -> str:
         for i in other:
             labels[i] = True
     # What stands beside the article says nothing about short blocks inside it.
-    decided = [i for i, x in enumerate(labels) if x is not None and not (parts[i].article and not x)]
+    decided = [x is not None and not (b.article and not x) for b, x in zip(parts, labels)]
+
+    def nearest(order: range) -> dict[int, tuple[int, bool]]:
+        """For each short block, the distance and label of the last decided block before it in ``order``."""
+        found, last = {}, None
+        for i in order:
+            if decided[i]:
+                last = i
+            elif labels[i] is None and last is not None:
+                found[i] = abs(i - last), bool(labels[last])
+        return found
+
+    before, after = nearest(range(len(parts))), nearest(range(len(parts) - 1, -1, -1))
     kept = []
     for i, (b, label) in enumerate(zip(parts, labels)):
         if label is None:
-            near = min((abs(i - j) for j in decided), default=None)
-            label = b.article if near is None else any(labels[j] for j in (i - near, i + near) if j in decided)
+            near = [x[i] for x in (before, after) if i in x]
+            label = any(text for distance, text in near if distance == min(near)[0]) if near else b.article
         if label:
             kept.append(b.text)
     return "\n".join(kept)

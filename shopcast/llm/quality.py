@@ -27,7 +27,7 @@ class QualityRules(NamedTuple):
 
 def text_statistics(text: Column) -> dict[str, Column]:
     """Statistics of a whole text; all are 0 for a text without words."""
-    text = F.coalesce(text, F.lit(""))
+    text = F.coalesce(F.when(text.rlike(r"\S"), text), F.lit(""))
     words = F.array_remove(F.split(text, r"\s+"), "")
     lines = F.array_remove(F.split(text, r"\n"), "")
     size, n_words = F.greatest(F.length(text), F.lit(1)), F.greatest(F.size(words), F.lit(1))
@@ -42,9 +42,9 @@ def text_statistics(text: Column) -> dict[str, Column]:
         "capitals": share(string.ascii_uppercase),
         "digits": share(string.digits),
         "sentence_ends": share(".?"),
-        "repeated_words": 1 - F.size(F.array_distinct(words)) / n_words,
+        "repeated_words": 1 - F.greatest(F.size(F.array_distinct(words)), F.lit(1)) / n_words,
         "doubled_words": F.regexp_count(text, F.lit(r"(?<!\S)(\S++)\s++\1(?!\S)")) / n_words,
-        "repeated_lines": 1 - F.size(F.array_distinct(lines)) / F.greatest(F.size(lines), F.lit(1)),
+        "repeated_lines": 1 - F.greatest(F.size(F.array_distinct(lines)), F.lit(1)) / F.greatest(F.size(lines), F.lit(1)),
         "words_per_line": F.log(n_words / F.greatest(F.size(lines), F.lit(1))),
     }
 

@@ -30,7 +30,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = ("passw", "secret", "token", "api")  # one of these is in every such assignment
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16  # characters of a candidate
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 # Numbers, and words that may end with a short number, as in paths and addresses.
 HARMLESS = re.compile(r"[/_=+-]*(?:(?:[0-9]+|[A-Za-z][a-z]{0,19}[0-9]{0,4}|[A-Z]{2,20})(?:[/_=+-]+|\Z))+")
 
@@ -55,6 +56,15 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in CANDIDATE.finditer(text) if re.search("[0-9]", m[0])]
 
 
+def own_length(first: int, last: int, spans: list[dict]) -> int:
+    """The longest part of a candidate that lies outside all pattern matches."""
+    at, longest = first, 0
+    for span in sorted((s for s in spans if s["score"] is None), key=lambda s: s["first"]):
+        longest = max(longest, min(span["first"], last) - at)
+        at = max(at, span["last"])
+    return max(longest, last - at)
+
+
 def surroundings(text: str, first: int, last: int) -> str:
     """Fixed-width view of a candidate: what precedes it, its start, what follows it."""
     return (text[max(0, first - BEFORE):first].rjust(BEFORE, "\0") + text[first:min(last, first + INSIDE)].ljust(INSIDE, "\0")
@@ -206,7 +216,10 @@ def fit_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def secret_spans(docs: DataFrame, network: SecretNetwork | None, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``(id, spans)`` of every row: pattern matches, and candidates apart from them that the network finds.
+    """``(id, spans)`` of every row: pattern matches, and candidates that the network finds.
+
+    Every candidate is scored. Those that lie in pattern matches but for a few characters are no
+    finds of their own.
 
     ``spans`` is an array of ``(kind, first, last, score)`` in characters, ``last`` exclusive, by
     start and kind; ``score`` is null for pattern matches. A null text counts as empty; repeated
@@ -223,13 +236,12 @@ def secret_spans(docs: DataFrame, network: SecretNetwork | None, id_col: str = "
                 known = pattern_spans(text)
                 found.append([dict(kind=k, first=a, last=b, score=None) for k, a, b in known])
                 for a, b in candidates(text) if network else ():
-                    if all(e <= a or b <= s for _, s, e in known):
-                        open_candidates.append((text, a, b))
-                        in_row.append(row)
+                    open_candidates.append((text, a, b))
+                    in_row.append(row)
             if open_candidates:
                 scores = candidate_scores(network, open_candidates).tolist()
                 for row, (_, a, b), score in zip(in_row, open_candidates, scores):
-                    if score >= network.threshold:
+                    if score >= network.threshold and own_length(a, b, found[row]) >= SHORTEST:
                         found[row].append(dict(kind="network", first=a, last=b, score=score))
             for spans in found:
                 spans.sort(key=lambda s: (s["first"], KINDS.index(s["kind"])))

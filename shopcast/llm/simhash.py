@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.llm.common import batch_of, cut, group_starts, small_side, text_bytes, whole_groups
+from shopcast.llm.common import batch_of, cut, group_starts, row_keys, small_side, text_bytes, whole_groups, without_rows
 from shopcast.llm.components import components, local_roots
 
 TILE = 1024          # fingerprints on each side of one exclusive-or
@@ -44,16 +44,16 @@ def fingerprint(text: bytes, width: int = 4, seed: int = 42) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4,
                  seed: int = 42) -> DataFrame:
-    """``(id, fp)`` of every row; ``fp`` is the fingerprint as a signed long."""
-    schema = pa.schema([("id", pa.int64()), ("fp", pa.int64())])
+    """``(id, check, fp)`` of every row: the fingerprint as a signed long, and a hash of id and text."""
+    schema = pa.schema([("id", pa.int64()), ("check", pa.int64()), ("fp", pa.int64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([fingerprint(t.as_py(), width, seed) for t in batch.column(1)], dtype=np.uint64)
-            yield batch_of(schema, batch.column(0), values.view(np.int64))
+            values = np.array([fingerprint(t.as_py(), width, seed) for t in batch.column(2)], dtype=np.uint64)
+            yield batch_of(schema, batch.column(0), batch.column(1), values.view(np.int64))
 
-    return (docs.select(F.col(id_col).cast("long").alias("id"), text_bytes(text_col).alias("text"))
-            .mapInArrow(scan, "id long, fp long"))
+    return (row_keys(docs, id_col, text_col).select("given_id", "check", text_bytes("text").alias("text"))
+            .mapInArrow(scan, "id long, check long, fp long"))
 
 
 def close_pairs(x: np.ndarray, y: np.ndarray | None, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -126,7 +126,7 @@ def close_links(fps: DataFrame, radius: int = 4) -> DataFrame:
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4,
                    radius: int = 4, seed: int = 42) -> DataFrame:
-    """``(id, fp, component_id)`` of every row: the smallest id reachable over close fingerprints.
+    """``(id, check, fp, component_id)`` of every row: the smallest id reachable over close fingerprints.
 
     A null text counts as empty, and an empty text has fingerprint 0 and is linked like any
     other. Repeated rows all appear and share a component. A null id is never the smallest; a
@@ -137,13 +137,17 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     roots = components(close_links(first.select("fp"), radius))
     placed = first.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     lowest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_fp = placed.join(lowest, "root").select("fp", "component_id")
-    return marked.join(of_fp, "fp").select("id", "fp", "component_id")
+    # A plain table, so that Spark can split the rows of a frequent fingerprint over tasks.
+    of_fp = small_side(cut(placed.join(lowest, "root").select("fp", "component_id")))
+    return marked.join(of_fp, "fp").select("id", "check", "fp", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             **settings) -> DataFrame:
-    """``docs`` with one row, that of the smallest id, of each group; rows without an id stay."""
+    """``docs`` with the row of the smallest id of each group, all columns kept.
+
+    Rows without an id stay, as do all rows of a group that share its smallest id. Where an id
+    stands for several texts, each is judged by its own group.
+    """
     groups = simhash_groups(docs, id_col, text_col, **settings)
-    gone = small_side(cut(groups.filter("id <> component_id").select(F.col("id").alias("gone_id")).distinct()))
-    return docs.join(gone, docs[id_col].cast("long") == gone["gone_id"], "left_anti")
+    return without_rows(docs, cut(groups.filter("id <> component_id").select("id", "check").distinct()), id_col, text_col)

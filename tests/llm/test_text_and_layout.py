@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -101,6 +102,19 @@ def test_long_page_is_kept_whole():
     assert html_text.main_text(f"<article>{article}</article>").count("\n") == 4999
 
 
+def test_pages_of_many_blocks_or_open_marks_take_linear_time():
+    started = time.process_time()
+    short = "<article>" + "<p>Yes.</p>" * 60_000 + f"<p>{STORY}</p></article>"
+    assert html_text.main_text(short).count("\n") == 60_000
+    assert html_text.main_text(f"<article><p>{STORY}</p></article>" + "<! <? " * 60_000) == STORY
+    assert time.process_time() - started < 30
+
+
+def test_pages_of_an_empty_table(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert html_text.extracted_pages(pages).count() == 0
+
+
 def plain_words(text: str | None) -> list[str]:
     return [w for w in regex.split(r"[^\p{L}\p{N}]+", (text or "").lower()) if w]
 
@@ -201,6 +215,15 @@ def test_special_tokens_in_capitals_are_ordinary_text():
     assert found == [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_letters_that_grow_in_lower_case_keep_their_tokens():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    r = random.Random(17)
+    texts = ["".join(r.choices("İi abI.,!ß", k=r.randint(1, 12))) for _ in range(3000)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordEncoder(path).encode([t.encode() for t in texts])]
+    assert found == [
+        e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+
 def test_patterns_hold_every_length_once():
     r = random.Random(2)
     histogram = {n: r.randint(1, 50) for n in r.sample(range(1, 101), 40)}
