@@ -26,7 +26,7 @@ from shopcast.llm.common import batch_of, cut, small_side, text_bytes
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase goes across these
 SPACES = b" \t"
-PORTION = 8_000_000   # bytes of text hashed together
+PORTION = 2_000_000   # bytes of text hashed together
 BASE = 0x9E3779B97F4A7C15
 SCRAMBLE = 0xD6E8FEB86659FD93
 SIEVE_BITS = 27       # the sieve of frequent fingerprints has 2 ** 27 bits, 16 MB, however large the corpus
