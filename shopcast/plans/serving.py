@@ -19,6 +19,8 @@ from shopcast.sources.tables import score_requests as read_requests
 
 
 CHALLENGER = TreeSettings(n_trees=100, max_depth=6)
+REQUEST_SCHEMA = "request_id bigint, received_at timestamp, client string, body string"
+UPLOAD_SCHEMA = "upload_id bigint, file_name string, uploaded_at timestamp"
 
 
 def score_request_table(model, requests: DataFrame) -> DataFrame:
@@ -261,6 +263,23 @@ def score_requests_stream(spark: SparkSession, folder: str, source: str | None =
     return RS.read_batches(spark, f"{out}/answers")
 
 
+def scoring_service(spark: SparkSession, incoming: str, out: str, run_id: str, interval: str = "10 seconds"):
+    """Start the scoring service on the files arriving below ``incoming``; returns the running query.
+
+    ``requests`` and ``uploads`` below it receive Parquet files; ``upload_lines`` holds the lines
+    of each upload before the upload itself arrives, in folders by the UTC day of its arrival.
+    Without a model of ``run_id`` the service does not start. Started again with the same
+    ``out``, it goes on where it stopped. ``streaming.service`` tells what it writes.
+    """
+    from shopcast.plans.training import load_model
+    from shopcast.streaming.folders import read_stream
+    from shopcast.streaming.service import lines_by_day, start_service
+    model = load_model(spark, run_id)
+    return start_service(spark, read_stream(spark, f"{incoming}/requests", REQUEST_SCHEMA),
+                         read_stream(spark, f"{incoming}/uploads", UPLOAD_SCHEMA),
+                         lines_by_day(spark, f"{incoming}/upload_lines"), model, out, f"{out}/checkpoint", interval)
+
+
 def request_rejects_stream(spark: SparkSession, folder: str, source: str | None = None,
                            out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Quarantine refused requests as they arrive: raw body and refused fields, each once."""

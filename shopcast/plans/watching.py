@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.operators import folders as W
-from shopcast.session import scratch_path
+from shopcast.session import path_exists, scratch_path
 from shopcast.sources.tables import read_table
 from shopcast.streaming import folders as S
 
@@ -72,11 +72,20 @@ def landing_arrivals_stream(spark: SparkSession, folder: str, source: str | None
 def landing_new_files(spark: SparkSession, folder: str, source: str | None = None,
                       out: str | None = None, checkpoint: str | None = None,
                       start_seq: int | None = None) -> DataFrame:
-    """Files that appear after watching starts (the first listing, unless ``start_seq`` is
-    given), each once, as a stream."""
-    if start_seq is None:
-        table = spark.read.parquet(source) if source else listings(spark, folder)
-        start_seq = table.agg(F.min("listing_seq")).first()[0]
+    """Files that appear after watching starts, each once, as a stream.
+
+    Watching starts with the first listing, unless ``start_seq`` is given. It is kept with the
+    checkpoint, so a restart starts from the same listing even if that is no longer there.
+    """
+    checkpoint = checkpoint or f"{scratch_path(spark, 'landing_new_files')}/checkpoint"
+    kept = f"{checkpoint}/watching_since"
+    if path_exists(spark, f"{kept}/_SUCCESS"):
+        start_seq = spark.read.parquet(kept).first()[0]
+    else:
+        if start_seq is None:
+            table = spark.read.parquet(source) if source else listings(spark, folder)
+            start_seq = table.agg(F.min("listing_seq")).first()[0]
+        spark.createDataFrame([(start_seq,)], "listing_seq long").write.mode("overwrite").parquet(kept)
     stream = S.arrival_log(listing_stream(spark, folder, source), after_seq=start_seq)
     return stream_to_table(spark, stream, "landing_new_files", out, checkpoint)
 

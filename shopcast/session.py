@@ -66,3 +66,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def list_folder(spark: SparkSession, path: str) -> list[tuple[str, bool, int, int]]:
+    """``(name, is a folder, modification time in ms, bytes)`` of everything directly in a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [(s.getPath().getName(), s.isDirectory(), s.getModificationTime(), s.getLen()) for s in found]
