@@ -72,7 +72,7 @@ def scored_upload_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- SQL of the results (DuckDB) ----------------------------------------------------------------
 
-_NULL_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+NULL_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 
 # Every kept line (non-empty, or the header) with its unquoted fields, and its file's header.
 PARSED_UPLOAD_LINES_SQL = r"""
@@ -92,7 +92,7 @@ CSV_CELLS_SQL = PARSED_UPLOAD_LINES_SQL + f"""
 , c AS (SELECT upload_id, line_no, header, fields, generate_subscripts(fields, 1) AS i
         FROM d WHERE n_fields = n_expected)
 SELECT upload_id, line_no, CAST(i AS INTEGER) AS column_pos, header[i] AS column_name,
-       CASE WHEN fields[i] IN ({_NULL_TOKENS_SQL}) THEN NULL ELSE fields[i] END AS value
+       CASE WHEN fields[i] IN ({NULL_TOKENS_SQL}) THEN NULL ELSE fields[i] END AS value
 FROM c
 """
 
@@ -102,7 +102,7 @@ FROM d WHERE n_fields <> n_expected
 """
 
 _DATE_FIELD_SQL = (f"CASE WHEN list_position(header, 'Date') > 0 AND fields[list_position(header, 'Date')] "
-                   f"NOT IN ({_NULL_TOKENS_SQL}) THEN fields[list_position(header, 'Date')] END")
+                   f"NOT IN ({NULL_TOKENS_SQL}) THEN fields[list_position(header, 'Date')] END")
 _TRIMMED_SQL = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
 _DAY_SQL = ("CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             "THEN TRY_CAST(TRY_STRPTIME({t}, '%Y-%m-%d') AS DATE) END")
@@ -148,7 +148,7 @@ FROM r
 
 def _field_sql(name: str) -> str:
     return (f"CASE WHEN list_position(header, '{name}') > 0 AND fields[list_position(header, '{name}')] "
-            f"NOT IN ({_NULL_TOKENS_SQL}) THEN fields[list_position(header, '{name}')] END")
+            f"NOT IN ({NULL_TOKENS_SQL}) THEN fields[list_position(header, '{name}')] END")
 
 
 def _int_sql(name: str) -> str:

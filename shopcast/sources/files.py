@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from shopcast.session import path_exists
 from shopcast.sources.csv_lines import null_token
+from shopcast.sources.csv_records import checked_records, csv_records, fitting_records
 
 WORKBOOK_SUFFIX = ".xlsx"
 _CANDIDATES = ["int", "bigint", "double", "date"]
@@ -59,12 +60,33 @@ def typed(text: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     return text.select(*map(fitted, text.columns))
 
 
-def load_training_file(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def load_training_file(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                       line_breaks: bool = False) -> DataFrame:
     """Load a training file: '.xlsx' (case-sensitive) goes to the workbook reader, anything
-    else is CSV. Fails at once when the path does not exist."""
+    else is CSV. Fails at once when the path does not exist.
+
+    With ``line_breaks``, quoted fields may run over several lines; large files are still read
+    in splits, twice.
+    """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"training file {path} does not exist")
     if path.endswith(WORKBOOK_SUFFIX):
         from shopcast.sources.workbooks import read_workbooks
         return read_workbooks(spark, path, schema)
+    if line_breaks:
+        return typed(fitting_records(*csv_records(spark, path, True)), schema)
     return typed(read_csv_text(spark, path), schema)
+
+
+def load_good_rows(spark: SparkSession, path: str, schema: T.StructType, out: str,
+                   line_breaks: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The rows of a damaged CSV file that can be trained on, and its rejected lines with their reason.
+
+    The file is parsed once, into the folders ``rejected=false`` and ``rejected=true`` of ``out``.
+    """
+    checked = (checked_records(*csv_records(spark, path, line_breaks), schema)
+               .withColumn("rejected", F.col("reason").isNotNull()))
+    checked.write.partitionBy("rejected").parquet(out)
+    found = spark.read.schema(checked.schema).parquet(out)
+    return (found.where(~F.col("rejected")).drop("reason", "line", "rejected"),
+            found.where("rejected").select("reason", "line"))
