@@ -29,6 +29,7 @@ SPACES = b" \t"
 PORTION = 2_000_000   # bytes of text hashed together
 BASE = 0x9E3779B97F4A7C15
 SCRAMBLE = 0xD6E8FEB86659FD93
+COUNTED_BITS = 40     # leading bits of a fingerprint that are counted; chance repeats only add work later on
 SIEVE_BITS = 27       # the sieve of frequent fingerprints has 2 ** 27 bits, 16 MB, however large the corpus
 
 _break = re.compile(b"[" + re.escape(BREAKS) + b"]")
@@ -128,9 +129,9 @@ def passes(sieve: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
 
 
 def _sieve(frequent: DataFrame) -> np.ndarray:
-    """The fingerprints ``fp`` as set bits; at most 4,096 rows of 4 kB reach the driver."""
+    """The counted parts ``fp`` of fingerprints as set bits; at most 4,096 rows of 4 kB reach the driver."""
     sieve = np.zeros(2 ** SIEVE_BITS // 8, np.uint8)
-    place = F.shiftrightunsigned("fp", 64 - SIEVE_BITS) + 1
+    place = F.shiftright("fp", COUNTED_BITS - SIEVE_BITS) + 1
     for row in (frequent.groupBy(F.bitmap_bucket_number(place).alias("part"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator()):
         at = (row.part - 1) * len(row.bits)
@@ -148,7 +149,7 @@ def _count(size: int, sieve) -> Callable:
             if size > 1 and len(found):
                 known = passes(sieve.value, portion.fingerprints(size - 1)[0])
                 together &= known[:-1] & known[1:]
-            values, seen = np.unique(found[together], return_counts=True)
+            values, seen = np.unique(found[together] >> np.uint64(64 - COUNTED_BITS), return_counts=True)
             yield batch_of(schema, values.view(np.int64), seen)
 
     return count
