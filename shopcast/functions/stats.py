@@ -14,6 +14,9 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 
+EXACT_STEPS = 4_000_000
+
+
 def kolmogorov_tail(lam: float) -> float:
     """Q(l) = 2 * sum_{k>=1} (-1)^(k-1) exp(-2 k^2 l^2), capped to [0, 1].
 
@@ -104,6 +107,33 @@ def tail_probability(method: str, x: float, degrees: float | None = None) -> flo
     return None
 
 
+def exact_ks_tail(n: int, m: int, gap: int) -> float:
+    """Probability of a gap of at least ``gap / (n * m)`` between two samples of sizes n and m.
+
+    Each way to mix the ranks of both samples is a path through a grid of n by m steps. Counts in
+    whole numbers are exact; they are the paths that always stay within the gap. Samples with more
+    than EXACT_STEPS pairs of ranks take the asymptotic tail, which they no longer differ from.
+    """
+    if n * m > EXACT_STEPS:
+        return kolmogorov_tail(gap / math.sqrt(n * m * (n + m)))
+    inside = [int(j * n < gap) for j in range(m + 1)]
+    for j in range(1, m + 1):
+        inside[j] &= inside[j - 1]
+    for i in range(1, n + 1):
+        inside[0] = inside[0] if i * m < gap else 0
+        for j in range(1, m + 1):
+            inside[j] = inside[j] + inside[j - 1] if abs(i * m - j * n) < gap else 0
+    total = math.comb(n + m, n)
+    return (total - inside[m]) / total
+
+
+@pandas_udf(DoubleType())
+def exact_ks_p(n: pd.Series, m: pd.Series, gap: pd.Series) -> pd.Series:
+    """``exact_ks_tail`` for each row, null where the gap is null."""
+    return pd.Series([None if pd.isna(g) else exact_ks_tail(int(a), int(b), int(g)) for a, b, g in zip(n, m, gap)],
+                     dtype="float64")
+
+
 @pandas_udf(DoubleType())
 def p_value(method: pd.Series, x: pd.Series, degrees: pd.Series) -> pd.Series:
     out = [tail_probability(mth, None if pd.isna(v) else float(v), None if pd.isna(d) else float(d))

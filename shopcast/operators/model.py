@@ -56,7 +56,8 @@ class ScoringInputs(Transformer, HasOutputCol, DefaultParamsReadable, DefaultPar
     With a date column present, weekday (Monday 0), Year, Month and Day come from it and any
     given ones are ignored. A text holiday column is coded with ``holidayCodes`` (stripped,
     case kept, unknown as 0); an integer one is taken as already coded. Every missing input
-    is 0.
+    is 0. Each of ``blankCols`` also gets a place in the vector that is 1 where it is missing, so
+    that a model can tell a missing value from every number.
     """
 
     dateCol = Param(Params._dummy(), "dateCol", "date column to derive calendar parts from",
@@ -65,13 +66,15 @@ class ScoringInputs(Transformer, HasOutputCol, DefaultParamsReadable, DefaultPar
                          typeConverter=TypeConverters.toString)
     inputCols = Param(Params._dummy(), "inputCols", "model inputs in vector order",
                       typeConverter=TypeConverters.toListString)
+    blankCols = Param(Params._dummy(), "blankCols", "inputs whose missing values mean something",
+                      typeConverter=TypeConverters.toListString)
 
     @keyword_only
     def __init__(self, dateCol: str = "Date", holidayCodes: str | None = None,
-                 inputCols: list[str] | None = None, outputCol: str = "features"):
+                 inputCols: list[str] | None = None, blankCols: list[str] | None = None, outputCol: str = "features"):
         super().__init__()
         self._setDefault(dateCol="Date", holidayCodes=json.dumps(HOLIDAY_CODES),
-                         inputCols=list(SCORING_INPUTS), outputCol="features")
+                         inputCols=list(SCORING_INPUTS), blankCols=[], outputCol="features")
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
 
@@ -100,7 +103,8 @@ class ScoringInputs(Transformer, HasOutputCol, DefaultParamsReadable, DefaultPar
 
     def _transform(self, df: DataFrame) -> DataFrame:
         cols = self.input_columns(df)
-        vector = array_to_vector(F.array(*[c.cast("double") for c in cols.values()]))
+        blanks = [F.col(f"`{name}`").isNull() for name in self.getOrDefault(self.blankCols)]
+        vector = array_to_vector(F.array(*[c.cast("double") for c in [*cols.values(), *blanks]]))
         return df.withColumn(self.getOutputCol(), vector)
 
 
@@ -230,9 +234,9 @@ def boosted_trees(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH,
                         cacheNodeIds=False, checkpointInterval=10)
 
 
-def scoring_pipeline(**tree_settings) -> Pipeline:
-    """The ordinal8 preset: scoring inputs, then boosted trees on Sales."""
-    return Pipeline(stages=[ScoringInputs(), boosted_trees(label="_label", **tree_settings)])
+def scoring_pipeline(blanks: list[str] | None = None, **tree_settings) -> Pipeline:
+    """The ordinal8 preset: scoring inputs, then boosted trees on Sales; ``blanks`` as in ``ScoringInputs``."""
+    return Pipeline(stages=[ScoringInputs(blankCols=blanks or None), boosted_trees(label="_label", **tree_settings)])
 
 
 def onehot_pipeline(exclude: list[str] | None = None, target: str = "Sales", **tree_settings) -> Pipeline:

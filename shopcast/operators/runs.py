@@ -9,6 +9,7 @@ saved under ``<run root>/<run_id>/model`` and addressed as ``runs:/<run_id>/mode
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -180,6 +181,15 @@ def metric_trend(runs: DataFrame) -> DataFrame:
         (prev_best.isNull() | (F.col("val_rmspe") < prev_best)).alias("is_new_best"))
 
 
+def table_digest(df: DataFrame) -> str:
+    """A digest of a table's columns and rows, repeats counted, whatever their order and files."""
+    columns = sorted(df.dtypes)
+    cells = [c for name, _ in columns for c in (F.col(f"`{name}`"), F.col(f"`{name}`").isNull())]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38,0)")) for seed in (1, 2)]
+    found = df.agg(F.count(F.lit(1)), *sums).first()
+    return hashlib.sha256(repr((columns, *map(str, found))).encode()).hexdigest()
+
+
 def flat_run(runs: DataFrame) -> DataFrame:
     """A run row with this library's logged settings as columns."""
     p = F.col("params")

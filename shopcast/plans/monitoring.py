@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopcast.functions.stats import exact_ks_p
 from shopcast.operators import drift as D
 from shopcast.operators import requests as R
 from shopcast.operators import split
@@ -196,6 +197,31 @@ def drift_per_store(spark: SparkSession, folder: str) -> DataFrame:
                                   "score", "drifted")
 
 
+def store_sales_shift_alerts(spark: SparkSession, folder: str, days: int = 28, level: float = 0.05) -> DataFrame:
+    """Per store: whether its last four weeks of sales differ from the same weeks a year before.
+
+    The Kolmogorov-Smirnov test with its exact distribution, as both sides are small. Weeks are
+    counted back from the store's own latest day; an empty side gives no verdict.
+    """
+    known = store_days(spark, folder)
+    last = known.groupBy("Store").agg(F.max("Date").alias("last"))
+    ago = F.datediff("last", "Date")
+    values = known.join(last, "Store").groupBy("Store", F.col("Sales").alias("x")).agg(
+        F.count_if(ago.between(364, 363 + days)).alias("b"), F.count_if(ago < days).alias("c"))
+    values = values.withColumns({s: F.when(F.col("x").isNotNull(), F.col(s)).otherwise(0) for s in "bc"})
+    group = Window.partitionBy("Store")
+    upto = group.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n, m = F.sum("b").over(group), F.sum("c").over(group)
+    # Gaps between the distribution functions times n * m, in whole numbers.
+    gaps = values.select("Store", n.alias("n_baseline"), m.alias("n_current"),
+                         F.abs(F.sum("b").over(upto) * m - F.sum("c").over(upto) * n).alias("gap"))
+    stores = gaps.groupBy("Store", "n_baseline", "n_current").agg(F.max("gap").alias("gap"))
+    stores = stores.withColumn("gap", F.when(F.col("n_baseline") * F.col("n_current") > 0, F.col("gap")))
+    return (stores.withColumn("p_value", exact_ks_p("n_baseline", "n_current", "gap"))
+            .select("Store", "n_baseline", "n_current", F.try_divide("gap", F.col("n_baseline") * F.col("n_current")).alias("statistic"),
+                    "p_value", (F.col("p_value") <= level).alias("alert")))
+
+
 # --- bounded-size summaries ----------------------------------------------------------------
 
 def drift_ks_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.functions.calendar import make_date_or_null
+from shopcast.functions.calendar import make_date_or_null, weekday0
+from shopcast.functions.holiday import holiday_code
 from shopcast.operators import model as M
 from shopcast.operators import requests as R
+from shopcast.operators.metrics import rmspe, scored_count
 from shopcast.plans.training import TreeSettings, serving_run
-from shopcast.session import scratch_path
-from shopcast.sources.tables import read_table
+from shopcast.session import path_exists, scratch_path
+from shopcast.sources.tables import read_table, store_days
 from shopcast.sources.tables import score_requests as read_requests
 
 
@@ -169,6 +171,76 @@ def latest_forecasts(spark: SparkSession, folder: str, run_id: str | None = None
                     "predicted_sales"))
 
 
+def forecast_errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Per week of forecast days, from Monday: how far forecasts were off once the sales are known.
+
+    ``forecasts(Store, forecast_date, predicted_sales)`` meet all rows of ``actuals(Store, Date,
+    Sales)`` for the same store and day; null sales count as 0, and days without sales are left out
+    of the error. Weeks without a match give no row.
+    """
+    week = F.date_sub("forecast_date", F.weekday("forecast_date"))
+    given = forecasts.select("Store", "forecast_date", "predicted_sales", week.alias("week_start")).persist()
+    known = actuals.select("Store", F.col("Date").alias("forecast_date"), F.coalesce("Sales", F.lit(0)).alias("y"))
+    y, p = F.col("y"), F.col("predicted_sales")
+    matched = given.join(known, ["Store", "forecast_date"]).groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("n_matched"), scored_count(y).alias("n_scored"), F.sum(y).cast("bigint").alias("actual_sales"),
+        F.sum(p).alias("predicted_sales"), rmspe(y, p).alias("rmspe"))
+    return (given.groupBy("week_start").agg(F.count(F.lit(1)).alias("n_forecasts")).join(matched, "week_start")
+            .select("week_start", "n_forecasts", "n_matched", "n_scored", "actual_sales", "predicted_sales", "rmspe"))
+
+
+def forecast_coming_weeks(spark: SparkSession, folder: str, days: int = 42, run_id: str | None = None) -> DataFrame:
+    """The sales forecast of every store for the ``days`` days after the extract ends, written as a table.
+
+    Promotions and school holidays are planned as on the same weekday a year (364 days) before,
+    state holidays as on the same day of the year before; the 29th of February has none.
+    """
+    _, model = serving_run(spark, folder, run_id=run_id)
+    known = store_days(spark, folder)
+    last = known.agg(F.max("Date")).first()[0]
+    coming = F.explode(F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), days))).alias("Date")
+    year_ago = known.where(F.col("Date") > F.add_months(F.lit(last), -13)).groupBy("Store", "Date").agg(
+        F.max(F.coalesce("Promo", F.lit(0))).alias("Promo"), F.max(F.coalesce("SchoolHoliday", F.lit(0))).alias("SchoolHoliday"),
+        F.max(F.coalesce(holiday_code(F.col("StateHoliday")), F.lit(0))).alias("StateHoliday"))
+    leap_day = (F.month("Date") == 2) & (F.dayofmonth("Date") == 29)
+    planned = (known.select("Store").distinct().select("Store", coming)
+               .withColumns({"weekday_before": F.date_sub("Date", 364), "day_before": F.when(~leap_day, F.add_months("Date", -12))})
+               .join(year_ago.select("Store", F.col("Date").alias("weekday_before"), "Promo", "SchoolHoliday"),
+                     ["Store", "weekday_before"], "left")
+               .join(year_ago.select("Store", F.col("Date").alias("day_before"), "StateHoliday"), ["Store", "day_before"], "left")
+               .select("Store", "Date", weekday0(F.col("Date")).cast("int").alias("DayOfWeek"),
+                       *[F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("Promo", "StateHoliday", "SchoolHoliday")]))
+    out = scratch_path(spark, "forecast_coming_weeks")
+    M.predict(model, planned).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def answer_missed_requests(spark: SparkSession, folder: str, log: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Answer the latest attempt of every request that has no answer to any attempt.
+
+    The answers so far are copied to ``log``, unless it is there already, and the new ones, refusals
+    included, are added to it. So a second run on the same log finds nothing left to answer.
+    """
+    _, model = serving_run(spark, folder, run_id=run_id)
+    log = log or f"{scratch_path(spark, 'answer_log')}/answers"
+    if not path_exists(spark, log):
+        read_table(spark, folder, "score_answers").write.parquet(log)
+    requests = read_requests(spark, folder)
+    attempts = requests.select(*R.REQUEST_KEYS).distinct()
+    answered = attempts.join(spark.read.parquet(log), R.REQUEST_KEYS, "left_semi").select("request_id").distinct()
+    missed = (attempts.join(answered, "request_id", "left_anti").groupBy("request_id")
+              .agg(F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("n_attempts")))
+    latest = requests.join(missed, R.REQUEST_KEYS).dropDuplicates(R.REQUEST_KEYS)
+    scored = M.predict(model, R.parse_bodies(latest)).select(
+        *R.REQUEST_KEYS, "n_attempts", "valid", F.col("Store").alias("store_id"),
+        F.when(F.col("valid"), F.col("predicted_sales")).alias("predicted_sales"), R.refusal_text(F.col("bad_fields")).alias("error"))
+    out = scratch_path(spark, "missed_requests")
+    scored.write.parquet(out)
+    found = spark.read.parquet(out)
+    found.select(*R.REQUEST_KEYS, F.current_timestamp().alias("answered_at")).write.mode("append").parquet(log)
+    return found
+
+
 # --- SQL of the results (DuckDB) for the request reports ------------------------------------------
 
 def _field_sql(name: str) -> str:

@@ -5,8 +5,8 @@ stages and the trees on the training side only, saves the fitted pipeline, score
 holdout, and appends one row to the run log -- after the model is saved. A run that fails
 is logged as FAILED with no model path, and the error is raised.
 
-Scoring jobs use the latest finished run trained on the same table with the same settings,
-and train one when there is none, so a model is fitted once per table and setting.
+Scoring jobs use the latest finished run trained on the same rows with the same settings,
+and train one when there is none, so a model is fitted once per state of the table and setting.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from shopcast.operators.features import SCORING_INPUTS
 from shopcast.operators.metrics import rmspe, scored_count, squared_pct_error
 from shopcast.session import path_exists
 from shopcast.sources.files import load_training_file
-from shopcast.sources.tables import table_path
+from shopcast.sources.tables import read_table, table_path
 from shopcast.sources.workbooks import read_workbooks
 
 EXPERIMENT = "store_sales_forecasting"
@@ -81,7 +81,7 @@ def train(spark: SparkSession, df: DataFrame, preset: str = "ordinal8",
     run_id = runs.new_run_id()
     started = runs.utc_now()
     params = {"model_type": "boosted_trees", **settings.params(), "preset": preset,
-              "data_path": data_path or "", "test_size": test_size}
+              "data_path": data_path or "", "test_size": test_size, "data_digest": runs.table_digest(df)}
     try:
         # Without a day to count by, all rows have to be put in order.
         by_day = order[0] == "Date"
@@ -92,10 +92,8 @@ def train(spark: SparkSession, df: DataFrame, preset: str = "ordinal8",
         pipeline = (M.scoring_pipeline(**settings.tree_args()) if preset == "ordinal8"
                     else M.onehot_pipeline(exclude=exclude, target=target, **settings.tree_args()))
         model = pipeline.fit(training)
-        uri = runs.model_uri(run_id)
-        model.write().save(runs.model_location(spark, uri))
-        scored = M.predict(model, sales_label(holdout, target))
-        val = scored.agg(rmspe(F.col(target), F.col("predicted_sales"))).first()[0]
+        uri = save_model(spark, run_id, model)
+        val = holdout_rmspe(model, holdout, target)
     except Exception:
         runs.append_run(spark, run_id, experiment, "FAILED", started, runs.utc_now(), params, {}, None)
         raise
@@ -104,6 +102,18 @@ def train(spark: SparkSession, df: DataFrame, preset: str = "ordinal8",
     return TrainingRun(run_id, model, holdout, n, n_train, val, log_row)
 
 
+def save_model(spark: SparkSession, run_id: str, model: PipelineModel) -> str:
+    """Save the model of a run; returns its ``runs:/`` address."""
+    uri = runs.model_uri(run_id)
+    model.write().save(runs.model_location(spark, uri))
+    return uri
+
+
+def holdout_rmspe(model: PipelineModel, holdout: DataFrame, target: str = "Sales") -> float | None:
+    scored = M.predict(model, sales_label(holdout, target))
+    return scored.agg(rmspe(F.col(target), F.col("predicted_sales"))).first()[0]
+
+
 def load_model(spark: SparkSession, run_or_uri: str) -> PipelineModel:
     """Load a saved pipeline by run id, ``runs:/<run_id>/model`` or path; fail at once if absent."""
     path = runs.model_location(spark, run_or_uri)
@@ -122,7 +132,8 @@ def serving_run(spark: SparkSession, folder: str, settings: TreeSettings | None
     """The model of ``run_id``, or else the one recorded as served for the extract in ``folder``,
     or else the latest run's with ``settings``.
 
-    ``settings`` asks for a model fitted with them, whichever is served. Only if no such run was ever logged is a model trained first. A logged model that cannot be
+    ``settings`` asks for a model fitted with them, whichever is served. A model is trained first
+    if none was fitted with them on the extract as it is now. A logged model that cannot be
     loaded is an error.
     """
     if run_id is not None:
@@ -130,14 +141,26 @@ def serving_run(spark: SparkSession, folder: str, settings: TreeSettings | None
     path = table_path(folder, "store_days")
     if settings is None and (served := runs.served_run(spark, path)):
         return served, load_model(spark, served)
+    run_id, _ = train_on_change(spark, path, settings, experiment)
+    return run_id, load_model(spark, run_id)
+
+
+def train_on_change(spark: SparkSession, path: str, settings: TreeSettings | None = None,
+                    experiment: str = EXPERIMENT) -> tuple[str, bool]:
+    """The run trained on the rows now at ``path`` with ``settings``, and whether it was trained just now.
+
+    Rows in another order or in other files are the same rows; one more, less or changed leads to
+    a new run.
+    """
+    require_input(spark, path)
+    days = spark.read.parquet(path)
     settings = settings or TreeSettings()
-    wanted = {"model_type": "boosted_trees", **settings.params(), "preset": "ordinal8",
-              "data_path": path, "test_size": 0.2}
+    wanted = {"model_type": "boosted_trees", **settings.params(), "preset": "ordinal8", "test_size": 0.2,
+              "data_digest": runs.table_digest(days)}
     run_id = runs.find_run(spark, experiment, wanted)
     if run_id is not None:
-        return run_id, load_model(spark, run_id)
-    run = train_scoring_run(spark, folder, settings, experiment)
-    return run.run_id, run.model
+        return run_id, False
+    return train(spark, days, "ordinal8", settings, experiment, path).run_id, True
 
 
 def train_scoring_run(spark: SparkSession, folder: str, settings: TreeSettings | None = None,
@@ -305,6 +328,62 @@ def retrain_and_promote(spark: SparkSession, folder: str, served_id: str,
     return spark.createDataFrame([row], result.schema)
 
 
+def tune_scoring_model(spark: SparkSession, folder: str, choices: list[TreeSettings] | None = None,
+                       experiment: str = f"{EXPERIMENT}_tuning") -> DataFrame:
+    """Choose the trees of the scoring model on the last fifth of the training days.
+
+    Each setting is fitted on the other training days. The one with the lowest error is fitted
+    anew on all training days, saved, and judged once on the holdout, which has no say before.
+    Every setting gets a row in the run log. Ties go to fewer, then to shallower trees.
+    """
+    choices = choices or [TreeSettings(n, depth) for n in (100, 150) for depth in (6, 8)]
+    labelled, _, _ = split.newest_split(read_table(spark, folder, "store_days"))
+    labelled = labelled.withColumnRenamed("split", "part").persist()
+    training = labelled.where("part = 'train'").drop("part")
+    parts, n, n_fit = split.newest_split(training)
+    parts = parts.persist()
+    fitted, valid = (parts.where(F.col("split") == s).drop("split") for s in ("train", "holdout"))
+    started = runs.utc_now()
+    with ThreadPoolExecutor(len(choices)) as pool:
+        errors = list(pool.map(lambda s: holdout_rmspe(fit_scoring_model(fitted, s), valid), choices))
+    best = min(range(len(choices)), key=lambda i: (errors[i] is None, errors[i] or 0.0, choices[i].n_trees, choices[i].max_depth))
+    model = fit_scoring_model(training, choices[best])
+    final = holdout_rmspe(model, labelled.where("part = 'holdout'").drop("part"))
+    rows = []
+    for i, (settings, error) in enumerate(zip(choices, errors)):
+        run_id, chosen = runs.new_run_id(), i == best
+        uri = save_model(spark, run_id, model) if chosen else None
+        runs.append_run(spark, run_id, experiment, "FINISHED", started, runs.utc_now(),
+                        {"model_type": "boosted_trees", **settings.params(), "chosen": chosen},
+                        {"valid_rmspe": error, "val_rmspe": final if chosen else None, "train_rows": float(n_fit)}, uri)
+        rows.append((settings.n_trees, settings.max_depth, n_fit, n - n_fit, error, chosen, final if chosen else None))
+    labelled.unpersist()
+    parts.unpersist()
+    return spark.createDataFrame(rows, "n_estimators int, max_depth int, n_fit bigint, n_valid bigint, valid_rmspe double, "
+                                       "chosen boolean, holdout_rmspe double")
+
+
+def train_with_blanks(spark: SparkSession, training: DataFrame, holdout: DataFrame, blanks: list[str],
+                      settings: TreeSettings | None = None) -> DataFrame:
+    """Holdout predictions of a scoring model that learns what a missing value in ``blanks`` means.
+
+    ``zero_fill_sales`` beside them come from a model that takes the same values for 0. The first
+    model is saved and logged.
+    """
+    settings = settings or TreeSettings()
+    started, run_id = runs.utc_now(), runs.new_run_id()
+    labelled = M.with_label(training).persist()
+    with ThreadPoolExecutor(2) as pool:
+        model, zero_fill = pool.map(lambda b: M.scoring_pipeline(b, **settings.tree_args()).fit(labelled), [blanks, []])
+    labelled.unpersist()
+    uri = save_model(spark, run_id, model)
+    runs.append_run(spark, run_id, EXPERIMENT, "FINISHED", started, runs.utc_now(),
+                    {"model_type": "boosted_trees", **settings.params(), "preset": "ordinal8", "blanks": ",".join(blanks)},
+                    {"val_rmspe": holdout_rmspe(model, holdout)}, uri)
+    both = M.predict(zero_fill, M.predict(model, sales_label(holdout)), "zero_fill_sales")
+    return both.select("Store", "Date", "Sales", "predicted_sales", "zero_fill_sales")
+
+
 def rolling_backtest(spark: SparkSession, folder: str, year: int = 2023,
                      settings: TreeSettings | None = None) -> DataFrame:
     """Error of the scoring model in each quarter of ``year`` when trained on all days before it.
