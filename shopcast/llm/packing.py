@@ -50,7 +50,8 @@ class WordEncoder:
         parts = {}
         for word in words:
             stem = word.rstrip(ENDINGS)
-            if stem and stem != word and b"<|" not in word and stem.decode().lower()[-1].isalnum():
+            last = stem[-1:] if stem[-1:].isascii() else stem.decode().lower()[-1]
+            if stem != word and b"<|" not in word and last.isalnum():
                 parts[word] = stem, word[len(stem):]
         self._encode({p for pair in parts.values() for p in pair}.union(words.difference(parts)).difference(self.known))
         self.known.update((word, self.known[stem] + self.known[ending]) for word, (stem, ending) in parts.items())
