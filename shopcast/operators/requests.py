@@ -3,9 +3,8 @@
 A body is valid when it is a JSON object holding the eight model inputs (names
 case-sensitive), each an integral JSON number (3, 3.0) or a string of ASCII digits with an
 optional leading minus ('007'), within 32 bits. Null, absent, booleans, fractions and other
-strings are refused; extra fields are ignored. Bodies are parsed once per row into Spark's
-VARIANT type, whose value types tell numbers, strings and booleans apart without leaving the
-JVM. Text that is not JSON, JSON with repeated keys, and non-objects refuse the whole body.
+strings are refused; extra fields are ignored, and the last of repeated fields counts. Text that is
+not JSON and JSON that is no object refuse the whole body.
 """
 
 from __future__ import annotations
@@ -22,48 +21,60 @@ REQUEST_KEYS = ["request_id", "received_at"]
 _DIGITS = r"\A-?[0-9]+\z"
 # A JSON number with a fraction or exponent, as its text form shows it.
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
-# JSON text of an object: optional JSON white space, then an opening brace.
-_OBJECT_START = r"^[ \t\r\n]*\{"
+# A bracket that closes a list right after an object.
+_LIST_END = r"\}[ \t\r\n]*\]"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def integer_value(text: Column, value: Column) -> Column:
-    """The 32-bit integer a JSON field stands for, or null when it is refused.
+def _fields(field_type: str) -> str:
+    return "struct<" + ", ".join(f"{n}: {field_type}" for n in REQUEST_FIELDS) + ">"
 
-    ``text`` is the field's text form (a number's digits, a string's content) and ``value``
-    the parsed field. ASCII digits are accepted whether they came as a number or a string,
-    which one pattern match decides. Only text that looks like a fraction or exponent needs
-    the field's type, to accept an integral JSON number (3.0, 1e2) but refuse the string "3.0".
-    Digits beyond 32 bits, leading zeros or not, fail the cast and are refused.
+
+def body_fields(body: Column) -> Column:
+    """A list with one struct: the text of each field; null unless the body is one JSON object.
+
+    The parser stops after the first value it finds. Within a list, anything after the object is
+    an error, except after a bracket that closes the list, which a second parse tells apart.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{_fields('string')}>", _STRICT)
+    member = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), f"v {_fields('string')}", _STRICT)
+    alone = ~body.rlike(_LIST_END) | member["v"].isNotNull()
+
+    def checked(found: Column) -> Column:
+        return F.when((F.size(found) == 1) & alone, F.transform(found, lambda f: F.when(f.isNotNull(), F.struct(
+            F.lit(True).alias("_obj"), *[f[n].alias(f"_t_{n}") for n in REQUEST_FIELDS]))))
+
+    return F.get(F.transform(F.array(listed), checked), 0)  # so that the body is parsed once
+
+
+def integer_value(text: Column, is_number: Column) -> Column:
+    """The 32-bit integer that the text of a JSON field stands for, or null when it is refused.
+
+    Digits are accepted whether they came as a number or a string. Only what looks like a
+    fraction or exponent has to be a number (3.0, 1e2, not "3.0"). Digits beyond 32 bits are refused.
     """
-    from_digits = text.try_cast("int")
     approx = text.try_cast("double")
-    is_number = F.schema_of_variant(value) != F.lit("STRING")
     from_number = F.when(text.rlike(_NUMBER) & is_number & (approx == F.floor(approx))
                          & approx.between(_INT_MIN, _INT_MAX), approx.cast("int"))
-    return F.when(text.rlike(_DIGITS), from_digits).otherwise(from_number)
+    return F.when(text.rlike(_DIGITS), text.try_cast("int")).otherwise(from_number)
 
 
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """Add the eight fields as int (all null unless valid), ``valid`` and ``bad_fields``.
 
     ``bad_fields`` names the refused fields in input order; ['body'] alone when the body is
-    not a JSON object. Field texts come from one streaming pass over the body (json_tuple);
-    the body is also parsed once into a variant, which decides validity (text that is not
-    JSON, repeated keys) and, for the rare fraction-like values, the field's type.
+    not a JSON object. Each body is parsed once; the few with a fraction are parsed again to
+    see whether it is a number or a string.
     """
-    texts = [f"_t_{n}" for n in REQUEST_FIELDS]
-    # The parser stops after the first value. Inside an object and inside a list, anything that
-    # follows the body's own object breaks at least one of the two.
-    text = F.col(body)
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-    parsed = df.select("*", F.when(alone, F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))).alias("_v"),
-                       F.json_tuple(F.col(body), *REQUEST_FIELDS).alias(*texts))
-    is_object = F.coalesce(F.col("_v").isNotNull() & F.col(body).rlike(_OBJECT_START), F.lit(False))
-    fields = parsed.select(
-        "*", is_object.alias("_obj"),
-        *[integer_value(F.col(f"_t_{n}"), F.try_variant_get(F.col("_v"), f"$.v.{n}", "variant")).alias(f"_f_{n}")
-          for n in REQUEST_FIELDS])
+    parsed = df.select("*", F.inline_outer(body_fields(F.col(body))))
+
+    def is_number(name: str) -> Column:
+        typed = F.from_json(F.col(body), f"{name} variant", _STRICT)[name]
+        return F.schema_of_variant(typed) != F.lit("STRING")
+
+    fields = parsed.select(*[F.col(f"`{c}`") for c in df.columns], "_obj",
+                           *[integer_value(F.col(f"_t_{n}"), is_number(n)).alias(f"_f_{n}") for n in REQUEST_FIELDS])
     bad = F.array_compact(F.array(*[F.when(F.col(f"_f_{n}").isNull(), F.lit(n)) for n in REQUEST_FIELDS]))
     bad_fields = F.when(F.col("_obj"), bad).otherwise(F.array(F.lit("body")))
     checked = fields.withColumn("bad_fields", bad_fields).withColumn("valid", F.size("bad_fields") == 0)

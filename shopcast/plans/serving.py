@@ -26,8 +26,12 @@ UPLOAD_SCHEMA = "upload_id bigint, file_name string, uploaded_at timestamp"
 
 
 def score_request_table(model, requests: DataFrame) -> DataFrame:
-    """Distinct requests with valid flag, store_id, prediction (null when refused) and reason."""
-    reqs = R.parse_bodies(R.distinct_requests(requests))
+    """Distinct requests with valid flag, store_id, prediction (null when refused) and reason.
+
+    Only refused requests keep their body, so that hardly any text is shuffled.
+    """
+    parsed = R.parse_bodies(requests)
+    reqs = R.distinct_requests(parsed.withColumn("body", F.when(~F.col("valid"), F.col("body"))))
     scored = M.predict(model, reqs)
     return scored.select(
         "request_id", "received_at", "valid",
@@ -79,7 +83,7 @@ def compare_models_on_requests(spark: SparkSession, folder: str, served_id: str
     """
     _, served = serving_run(spark, folder, run_id=served_id)
     _, challenger = serving_run(spark, folder, CHALLENGER, run_id=challenger_id)
-    requests = R.parse_bodies(R.distinct_requests(read_requests(spark, folder))).where("valid")
+    requests = R.distinct_records(read_requests(spark, folder)).where("valid")
     both = M.predict(challenger, M.predict(served, requests, "served_sales"), "challenger_sales")
     return both.select("request_id", "received_at", F.col("Store").alias("store_id"), "served_sales", "challenger_sales")
 

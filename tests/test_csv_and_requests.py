@@ -97,6 +97,19 @@ def test_text_after_the_object_refuses_the_body(spark, after):
     assert row["bad_fields"] == ["body"] and row["Store"] is None
 
 
+@pytest.mark.parametrize(("extra", "store"), [
+    (', "note": 1, "note": 2', 3), (', "Store": 4', 4), (', "list": [{"a": 1}, {"b": "}]"}]', 3)])
+def test_repeated_and_nested_extra_fields_are_ignored(spark, extra, store):
+    row = R.parse_bodies(spark.createDataFrame([(BODIES[0][0][:-1] + extra + "} ",)], "body string")).first()
+    assert row["valid"] and row["Store"] == store
+
+
+@pytest.mark.parametrize(("old", "new"), [('"', "'"), ('"Day": 8', '"Day": 8, "x": NaN'), ('"Day": 8', '"Day": 08')])
+def test_loose_json_is_refused(spark, old, new):
+    row = R.parse_bodies(spark.createDataFrame([(BODIES[0][0].replace(old, new),)], "body string")).first()
+    assert row["bad_fields"] == ["body"]
+
+
 def test_line_break_after_digits_is_refused(spark):
     body = BODIES[0][0].replace('"Store": 3', '"Store": "3\\n"')
     assert R.parse_bodies(spark.createDataFrame([(body,)], "body string")).first()["bad_fields"] == ["Store"]
