@@ -27,15 +27,19 @@ def tag_load(extract: DataFrame, load_no: int) -> DataFrame:
 
 def latest_copies(rows: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """One row per key: the copy with the highest (load_no, source_file, source_row), and how
-    many copies and distinct versions of the key were seen."""
-    values = [c for c in rows.columns if c not in (*keys, "_seen")]
+    many copies and distinct versions of the key were seen.
+
+    ``_known`` holds the digests of versions seen in earlier loads, null in rows of the new one.
+    """
+    values = [c for c in rows.columns if c not in (*keys, "_seen", "_known")]
     order = F.struct("load_no", "source_file", "source_row")
-    version = F.sha2(F.to_json(F.struct(*[F.col(c) for c in values if c not in
-                                          ("load_no", "source_file", "source_row", "n_copies", "n_versions")])), 256)
-    agg = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_last"),
-                                  F.sum("_seen").alias("_copies"),
-                                  F.count_distinct(version).alias("_versions"))
-    return agg.select(*keys, "_last.*", F.col("_copies").alias("n_copies"), F.col("_versions").alias("n_versions"))
+    version = F.when(F.col("_known").isNull(), F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in values if c not in
+                                                                               ("load_no", "source_file", "source_row")]))))
+    agg = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_last"), F.sum("_seen").alias("n_copies"),
+                                  F.first("_known", ignorenulls=True).alias("_known"), F.collect_set(version).alias("_new"))
+    versions = F.array_union(F.coalesce("_known", F.array().cast("array<bigint>")), F.col("_new"))
+    return (agg.select(*keys, "_last.*", "n_copies", versions.alias("versions"))
+            .withColumn("n_versions", F.size("versions").cast("bigint")))
 
 
 def upsert(spark: SparkSession, extract: DataFrame, root: str, keys: list[str] = KEYS) -> tuple[DataFrame, int]:
@@ -45,9 +49,11 @@ def upsert(spark: SparkSession, extract: DataFrame, root: str, keys: list[str] =
     while path_exists(spark, f"{root}/v={last + 1}"):
         last += 1
         complete = last if path_exists(spark, f"{root}/v={last}/_SUCCESS") else complete
-    rows = tag_load(extract, last + 1).withColumn("_seen", F.lit(1).cast("bigint"))
+    rows = tag_load(extract, last + 1).withColumns(
+        {"_seen": F.lit(1).cast("bigint"), "_known": F.lit(None).cast("array<bigint>")})
     if complete:
-        current = spark.read.parquet(f"{root}/v={complete}").withColumnRenamed("n_copies", "_seen").drop("n_versions")
+        current = (spark.read.parquet(f"{root}/v={complete}").drop("n_versions")
+                   .withColumnsRenamed({"n_copies": "_seen", "versions": "_known"}))
         rows = current.unionByName(rows)
     merged = latest_copies(rows, keys)
     target = f"{root}/v={last + 1}"

@@ -96,6 +96,12 @@ def time_split(df: DataFrame, order: list[str] | None = None, test_size: float |
     return labelled, n, n - n_hold
 
 
+def row_order(df: DataFrame) -> list[str]:
+    """The columns that put the rows of ``df`` in time order: the usual ones it has, then all others."""
+    usual = [c for c in SPLIT_ORDER if c in df.columns]
+    return usual + [c for c in df.columns if c not in usual]
+
+
 def newest_split(df: DataFrame, order: list[str] | None = None,
                  test_size: float | int = 0.2) -> tuple[DataFrame, int, int]:
     """The split labels of ``time_split`` without positions, so hardly anything is sorted.
@@ -103,7 +109,7 @@ def newest_split(df: DataFrame, order: list[str] | None = None,
     Rows are counted per value of the first column of ``order``, a day. Only the rows of the
     day on which the holdout begins are put in order; all others are compared with that day.
     """
-    order = order or SPLIT_ORDER
+    order = order or row_order(df)
     n = df.count()
     n_train = n - holdout_size(n, test_size)
     day = F.col(f"`{order[0]}`")

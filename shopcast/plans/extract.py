@@ -321,4 +321,4 @@ def merge_store_day_reexports(spark: SparkSession, folder: str, curated_root: st
     from shopcast.session import scratch_path
     root = curated_root or scratch_path(spark, "curated_store_days")
     merged, _ = curate.upsert(spark, store_days(spark, folder), root)
-    return merged.select(*[c for c in merged.columns if c not in ("source_file", "source_row")])
+    return merged.select(*[c for c in merged.columns if c not in ("source_file", "source_row", "versions")])

@@ -76,8 +76,7 @@ def train(spark: SparkSession, df: DataFrame, preset: str = "ordinal8",
     if target not in df.columns:
         raise ValueError(f"the training table has no target column {target}")
     settings = settings or TreeSettings()
-    usual = [c for c in split.SPLIT_ORDER if c in df.columns]
-    order = order or usual + [c for c in df.columns if c not in usual]
+    order = order or split.row_order(df)
     run_id = runs.new_run_id()
     started = runs.utc_now()
     params = {"model_type": "boosted_trees", **settings.params(), "preset": preset,
@@ -230,7 +229,7 @@ def scored_holdout(spark: SparkSession, folder: str) -> DataFrame:
     predictions."""
     _, model = serving_run(spark, folder)
     df = spark.read.parquet(table_path(folder, "store_days"))
-    labelled, _, _ = split.newest_split(df, split.SPLIT_ORDER, 0.2)
+    labelled, _, _ = split.newest_split(df)
     hold = sales_label(labelled.where(F.col("split") == "holdout"))
     stage = model.stages[0]
     inputs = stage.input_columns(hold)
@@ -298,7 +297,7 @@ def tree_count_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout RMSPE of the scoring model after each number of trees."""
     _, model = serving_run(spark, folder)
     df = spark.read.parquet(table_path(folder, "store_days"))
-    labelled, _, _ = split.newest_split(df, split.SPLIT_ORDER, 0.2)
+    labelled, _, _ = split.newest_split(df)
     hold = sales_label(labelled.where(F.col("split") == "holdout"))
     return staged_rmspe(model, hold)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopcast.functions.stats import exact_ks_tail
 from shopcast.operators import model as M
 from shopcast.operators import runs
-from shopcast.plans import monitoring, serving, training
+from shopcast.plans import extract, monitoring, serving, training
 
 FIELDS = ["Store", "DayOfWeek", "Promo", "StateHoliday", "SchoolHoliday", "Year", "Month", "Day"]
 SMALL = training.TreeSettings(3, 3)
@@ -51,6 +51,12 @@ def run(spark, folder):
     return training.train(spark, spark.read.parquet(f"{folder}/store_days.parquet"), settings=SMALL)
 
 
+@pytest.fixture
+def served(spark, folder, run):
+    """The small model answers all scoring jobs on the folder."""
+    runs.record_served(spark, f"{folder}/store_days.parquet", run.run_id)
+
+
 def predictions(spark, model, records):
     rows = spark.createDataFrame([(i, *r) for i, r in enumerate(records)], "i int, " + ", ".join(f"{f} int" for f in FIELDS))
     return [r.predicted_sales for r in sorted(M.predict(model, rows).collect())]
@@ -195,3 +201,74 @@ def test_alerts_for_shifted_stores(spark, tmp_path):
         assert (found[store].n_baseline, found[store].n_current) == tuple(map(len, sides))
         assert found[store].statistic == pytest.approx(float(plain_ks(*sides)))
     assert [found[s].alert for s in (2, 3, 4)] == [True, None, None] and found[3].p_value is None
+
+
+def test_answers_as_json_and_as_a_stream(spark, folder, served):
+    scored = serving.score_requests(spark, folder).collect()
+    lines = {(r.request_id, r.received_at): json.loads(r.answer) for r in serving.prediction_json_lines(spark, folder).collect()}
+    assert lines == {(r.request_id, r.received_at): {"store_id": r.store_id, "predicted_sales": r.predicted_sales}
+                     for r in scored if r.valid}
+    streamed = serving.score_requests_stream(spark, folder).select(*scored[0].__fields__).collect()
+    assert sorted(map(str, streamed)) == sorted(map(str, scored))
+
+
+def test_live_drift_as_a_stream_equals_the_batch_report(spark, folder):
+    batch = monitoring.drift_live_vs_training(spark, folder)
+    assert sorted(map(str, monitoring.drift_stream_vs_training(spark, folder).select(batch.columns).collect())) == sorted(
+        map(str, batch.collect()))
+
+
+def test_errors_by_store_segment_and_trees(spark, folder, run, served):
+    """The summaries agree with the predictions of every holdout row."""
+    rows = M.predict(run.model, training.sales_label(run.holdout)).collect()
+
+    def rmspe(some):
+        parts = [((r.Sales - r.predicted_sales) / r.Sales) ** 2 for r in some if r.Sales]
+        return pytest.approx((sum(parts) / len(parts)) ** 0.5)
+
+    for r in training.rmspe_by_store(spark, folder).collect():
+        some = [x for x in rows if x.Store == r.Store]
+        assert (r.holdout_days, r.actual_sales, r.rmspe) == (len(some), sum(x.Sales for x in some), rmspe(some))
+    segments = {(r.segment, r.value): r for r in training.rmspe_by_segment(spark, folder).collect()}
+    for promo in (0, 1):
+        assert segments["Promo", promo].rmspe == rmspe([x for x in rows if x.Promo == promo])
+    assert sum(r.holdout_days for (s, _), r in segments.items() if s == "Month") == len(rows)
+    curve = {r.n_trees: r.holdout_rmspe for r in training.tree_count_curve(spark, folder).collect()}
+    assert sorted(curve) == [1, 2, 3] and curve[3] == rmspe(rows)
+
+
+def test_logged_run_has_the_settings_used(spark, run):
+    row = runs.flat_run(run.log_row).first()
+    assert (row.n_estimators, row.max_depth, row.learning_rate, row.seed, row.status) == (3, 3, 0.1, 42, "FINISHED")
+    assert row.val_rmspe == run.val_rmspe and row.train_rows == run.n_train
+    assert runs.read_log(spark).where(F.col("run_id") == run.run_id).count() == 1
+
+
+def test_written_drift_report(spark, tmp_path):
+    days = [(1, dt.date(year, 1, d), y, "0") for year, y in ((2022, 5), (2023, 900)) for d in range(1, 31)]
+    spark.createDataFrame(days, "Store int, Date date, Sales bigint, StateHoliday string").write.parquet(f"{tmp_path}/store_days.parquet")
+    found = monitoring.drift_report(spark, str(tmp_path), f"{tmp_path}/report").first()
+    assert (found.n_columns, found.n_drifted) == (3, 1)
+    columns = {r.column_name: r.drifted for r in spark.read.parquet(f"{tmp_path}/report/columns").collect() if r.kind != "skipped"}
+    assert columns == {"Store": False, "Sales": True, "StateHoliday": False}
+    sales = spark.read.parquet(f"{tmp_path}/report/distributions").where("column_name = 'Sales'").collect()
+    assert {(r.value, r.n_baseline, r.n_current) for r in sales} == {("5", 30, 0), ("900", 0, 30)}
+
+
+def test_training_features_of_all_rows(spark, tmp_path):
+    days = [(1, dt.date(2024, 2, 29), 5, None), (2, None, None, "a"), (3, dt.date(2024, 3, 3), 7, "b")]
+    spark.createDataFrame(days, "Store int, Date date, Sales bigint, StateHoliday string").write.parquet(f"{tmp_path}/store_days.parquet")
+    rows = {r.Store: r.asDict() for r in extract.training_features(spark, str(tmp_path)).collect()}
+    parts = ("Year", "Month", "Day", "DayOfWeek", "StateHoliday_a", "StateHoliday_b", "Sales")
+    assert [tuple(rows[s][p] for p in parts) for s in (1, 2, 3)] == [
+        (2024, 2, 29, 3, 0, 0, 5), (0, 0, 0, 0, 1, 0, 0), (2024, 3, 3, 6, 0, 1, 7)]
+
+
+def test_reexports_replace_earlier_copies_and_all_versions_count(spark, tmp_path):
+    root, day = f"{tmp_path}/curated", dt.date(2024, 1, 1)
+    for load, sales in enumerate(([10, 10], [20], [30], [10])):
+        rows = [(1, day, s) for s in sales] + ([(2, day, 5)] if load == 0 else [])
+        spark.createDataFrame(rows, "Store int, Date date, Sales bigint").coalesce(1).write.parquet(f"{tmp_path}/{load}/store_days.parquet")
+        found = {r.Store: r for r in extract.merge_store_day_reexports(spark, f"{tmp_path}/{load}", root).collect()}
+    assert (found[1].Sales, found[1].n_copies, found[1].n_versions, found[1].load_no) == (10, 5, 3, 4)
+    assert (found[2].Sales, found[2].n_copies, found[2].n_versions, found[2].load_no) == (5, 1, 1, 1)
