@@ -392,6 +392,11 @@ class Comparison:
         comp.profile = prof.persist() if persist else prof
         return comp
 
+    def release(self) -> None:
+        """Free what is cached, once no report is needed any more."""
+        self.counts.unpersist()
+        self.profile.unpersist()
+
     def kinds(self) -> DataFrame:
         return self.profile.select(*self.keys, "column_name", "kind", "n_baseline", "n_current",
                                    "n_distinct", "method")

@@ -183,7 +183,8 @@ def drift_requests_by_week(spark: SparkSession, folder: str) -> DataFrame:
     live = (R.distinct_records(score_requests(spark, folder)).where("valid")
             .select(*SCORING_INPUTS, week.alias("week_start")))
     comp = D.Comparison(training_inputs(spark, folder), live, SCORING_INPUTS, keys=("week_start",))
-    sizes = live.groupBy("week_start").agg(F.count(F.lit(1)).alias("n_requests"))
+    # Valid requests have all inputs, so any input counts them.
+    sizes = comp.profile.where(F.col("column_name") == SCORING_INPUTS[0]).select("week_start", F.col("n_current").alias("n_requests"))
     return (comp.summary().join(sizes, "week_start")
             .select("week_start", "n_requests", "n_columns", "n_drifted", "share", "drifted"))
 

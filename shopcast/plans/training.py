@@ -271,7 +271,7 @@ def rmspe_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 def staged_rmspe(model: PipelineModel, holdout: DataFrame, label: str = "Sales") -> DataFrame:
     """Holdout RMSPE of the first k trees, for every k, in one pass over the holdout.
 
-    Each tree predicts every row once; prefix sums of the weighted tree outputs give the
+    Each tree predicts every row once; running sums of the weighted tree outputs give the
     ensemble of the first k trees, and the (k, row) errors are aggregated map-side into one
     small row per k.
     """
@@ -285,9 +285,9 @@ def staged_rmspe(model: PipelineModel, holdout: DataFrame, label: str = "Sales")
         tree.setFeaturesCol(features).setPredictionCol(name)
         df = tree.transform(df)
         cols.append(F.col(name) * F.lit(float(w)))
-    staged = F.array(*cols)
-    prefix = F.transform(F.sequence(F.lit(1), F.lit(len(cols))),
-                         lambda k: F.aggregate(F.slice(staged, 1, k), F.lit(0.0), lambda a, x: a + x))
+    sums = F.aggregate(F.array(*cols), F.array(F.lit(0.0)),
+                       lambda found, x: F.concat(found, F.array(F.element_at(found, -1) + x)))
+    prefix = F.slice(sums, 2, len(cols))
     long = df.select("_y", F.posexplode(prefix).alias("_k", "_p"))
     return (long.groupBy((F.col("_k") + 1).cast("int").alias("n_trees"))
             .agg(F.sqrt(F.avg(squared_pct_error(F.col("_y"), F.col("_p")))).alias("holdout_rmspe")))

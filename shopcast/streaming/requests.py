@@ -99,7 +99,7 @@ def drift_stream(spark: SparkSession, baseline: DataFrame, stream: DataFrame, ou
                           F.coalesce("n_c", F.lit(0)).cast("bigint").alias("n_c")))
         comp = D.Comparison.from_counts(counts, compared)
         comp.verdicts().write.mode("overwrite").parquet(f"{out}/verdicts/batch={batch_id}")
-        comp.counts.unpersist()
+        comp.release()
 
     return (live_value_counts(stream, columns).writeStream.outputMode("complete").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
