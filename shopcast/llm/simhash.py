@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.llm.common import batch_of, cut, group_starts, row_keys, small_side, text_bytes, whole_groups, without_rows
+from shopcast.llm.common import batch_of, cut, group_starts, row_keys, text_bytes, whole_groups, without_rows
 from shopcast.llm.components import components, local_roots
 
 TILE = 1024          # fingerprints on each side of one exclusive-or
@@ -138,7 +138,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     placed = first.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     lowest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     # A plain table, so that Spark can split the rows of a frequent fingerprint over tasks.
-    of_fp = small_side(cut(placed.join(lowest, "root").select("fp", "component_id")))
+    of_fp = cut(placed.join(lowest, "root").select("fp", "component_id"))
     return marked.join(of_fp, "fp").select("id", "check", "fp", "component_id")
 
 
