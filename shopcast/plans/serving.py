@@ -15,7 +15,7 @@ from shopcast.operators import model as M
 from shopcast.operators import requests as R
 from shopcast.operators.metrics import rmspe, scored_count
 from shopcast.plans.training import TreeSettings, serving_run
-from shopcast.session import path_exists, scratch_path
+from shopcast.session import path_exists, scratch_path, work_dir
 from shopcast.sources.tables import read_table, store_days
 from shopcast.sources.tables import score_requests as read_requests
 
@@ -183,7 +183,9 @@ def forecast_errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     of the error. Weeks without a match give no row.
     """
     week = F.date_sub("forecast_date", F.weekday("forecast_date"))
-    given = forecasts.select("Store", "forecast_date", "predicted_sales", week.alias("week_start")).persist()
+    given = forecasts.select("Store", "forecast_date", "predicted_sales", week.alias("week_start"))
+    work_dir(forecasts.sparkSession)
+    given = given.checkpoint()  # used twice, and the model is slow
     known = actuals.select("Store", F.col("Date").alias("forecast_date"), F.coalesce("Sales", F.lit(0)).alias("y"))
     y, p = F.col("y"), F.col("predicted_sales")
     matched = given.join(known, ["Store", "forecast_date"]).groupBy("week_start").agg(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopcast.session import path_exists
+from shopcast.session import path_exists, work_dir
 from shopcast.sources.csv_lines import null_token, split_fields, strip_line_end
 
 SPLIT = ["file", "start"]
@@ -121,11 +121,12 @@ def joined_lines(spark: SparkSession, path: str, line_breaks: bool = True) -> Da
     own = F.when(F.when(F.col("entered"), F.col("inside")).otherwise(F.col("outside")), F.col("start"))
     places = (splits.withColumn("entered", entered).withColumn("own", own)
               .withColumn("owner", F.when(F.col("entered"), F.last("own", ignorenulls=True).over(before))
-                          .otherwise(F.col("start")))).persist()
+                          .otherwise(F.col("start"))))
+    work_dir(spark)
+    places = places.checkpoint()  # one short row for each file split, of 128 MB by default
     open_files = places.groupBy("file").agg(F.sum(F.col("odd").cast("int")).alias("n")).where("n % 2 = 1")
     if unclosed := open_files.first():
         raise ValueError(f"a quoted field is never closed in {unclosed.file}")
-    # One short row for each file split, of 128 MB by default.
     marked = lines.join(F.broadcast(places.select(*SPLIT, "entered", "owner")), SPLIT, "left").select(
         *SPLIT, "quotes", "line", F.coalesce("entered", F.raise_error(F.lit("the file splits have changed")).cast("boolean"))
         .alias("entered"), "owner")
