@@ -13,8 +13,8 @@ a window over that (much smaller) table:
   levels: value ranges as Spark's range partitioning cuts them, then values within a range;
 * p-values come from small pandas UDFs applied to one row per column.
 
-Optional ``keys`` run the same comparison per group (per store, per week). A baseline
-without the key columns is shared by every group.
+Optional ``keys``, which both sides must have, run the same comparison per group (per store).
+Groups that share one baseline are compared in ``operators.group_drift``.
 """
 
 from __future__ import annotations
@@ -84,34 +84,33 @@ def _melt(df: DataFrame, compared: dict[str, bool], keys: tuple[str, ...], side:
 
 def value_counts(baseline: DataFrame, current: DataFrame, compared: dict[str, bool],
                  keys: tuple[str, ...] = ()) -> DataFrame:
-    """keys, column_name, value, x (null for text), n_b, n_c: one row per distinct value.
-
-    When the baseline has no key columns, its counts are shared: they are aggregated once and
-    joined to every (group, column) of the current side on column_name.
-    """
-    shared = bool(keys) and not all(k in baseline.columns for k in keys)
+    """keys, column_name, value, x (null for text), n_b, n_c: one row per distinct value."""
     mixed = frozenset(c for c, text in compared.items()
                       if not text and baseline.schema[c].dataType != current.schema[c].dataType)
-    cur = _melt(current, compared, keys, "c", mixed)
-    if not shared:
-        both = _melt(baseline, compared, keys, "b", mixed).unionByName(cur)
-        return (both.groupBy(*keys, "column_name", "value", "x")
-                .agg(F.count_if(F.col("_side") == "b").alias("n_b"), F.count_if(F.col("_side") == "c").alias("n_c")))
-    base = (_melt(baseline, compared, (), "b", mixed).groupBy("column_name", "value", "x")
-            .agg(F.count(F.lit(1)).alias("n_b")))
-    cur_counts = cur.groupBy(*keys, "column_name", "value", "x").agg(F.count(F.lit(1)).alias("n_c"))
-    groups = cur_counts.select(*keys, "column_name").distinct()
-    base_per_group = groups.join(base, "column_name").withColumn("n_c", F.lit(0).cast("bigint"))
-    return (cur_counts.withColumn("n_b", F.lit(0).cast("bigint")).unionByName(base_per_group)
-            .groupBy(*keys, "column_name", "value", "x")
-            .agg(F.sum("n_b").cast("bigint").alias("n_b"), F.sum("n_c").cast("bigint").alias("n_c")))
+    both = _melt(baseline, compared, keys, "b", mixed).unionByName(_melt(current, compared, keys, "c", mixed))
+    return (both.groupBy(*keys, "column_name", "value", "x")
+            .agg(F.count_if(F.col("_side") == "b").alias("n_b"), F.count_if(F.col("_side") == "c").alias("n_c")))
+
+
+def kind_and_method(compared: dict[str, bool], small_sample: int = SMALL_SAMPLE,
+                    max_cat: int = MAX_CAT_DISTINCT) -> tuple[Column, Column]:
+    """A column's kind and its test or distance, from column_name, n_baseline and n_distinct."""
+    text_map = F.create_map(*[v for name, text in compared.items() for v in (F.lit(name), F.lit(text))])
+    is_text = F.coalesce(F.element_at(text_map, F.col("column_name")), F.lit(True))
+    kind = F.when(is_text | (F.col("n_distinct") <= max_cat), F.lit("cat")).otherwise(F.lit("num"))
+    small = F.col("n_baseline") <= small_sample
+    method = (F.when(small & (kind == "num"), F.lit("ks"))
+              .when(small & (F.col("n_distinct") <= 2), F.lit("z"))
+              .when(small, F.lit("chisquare"))
+              .when(kind == "num", F.lit("wasserstein"))
+              .otherwise(F.lit("jensenshannon")))
+    return kind, method
 
 
 def profile(counts: DataFrame, compared: dict[str, bool], keys: tuple[str, ...] = (),
             small_sample: int = SMALL_SAMPLE, max_cat: int = MAX_CAT_DISTINCT) -> DataFrame:
     """keys, column_name, kind, method, n_baseline, n_current, n_distinct, baseline mean and
     population standard deviation (numeric columns)."""
-    text_map = F.create_map(*[v for name, text in compared.items() for v in (F.lit(name), F.lit(text))])
     agg = (counts.groupBy(*keys, "column_name")
            .agg(F.sum("n_b").cast("bigint").alias("n_baseline"), F.sum("n_c").cast("bigint").alias("n_current"),
                 F.count(F.lit(1)).cast("bigint").alias("n_distinct"),
@@ -121,14 +120,7 @@ def profile(counts: DataFrame, compared: dict[str, bool], keys: tuple[str, ...]
     groups = counts.select(*keys).distinct() if keys else counts.sparkSession.range(1)
     agg = (groups.select(*keys, names).join(agg, [*keys, "column_name"], "left")
            .fillna(0, ["n_baseline", "n_current", "n_distinct"]))
-    is_text = F.coalesce(F.element_at(text_map, F.col("column_name")), F.lit(True))
-    kind = F.when(is_text | (F.col("n_distinct") <= max_cat), F.lit("cat")).otherwise(F.lit("num"))
-    small = F.col("n_baseline") <= small_sample
-    method = (F.when(small & (kind == "num"), F.lit("ks"))
-              .when(small & (F.col("n_distinct") <= 2), F.lit("z"))
-              .when(small, F.lit("chisquare"))
-              .when(kind == "num", F.lit("wasserstein"))
-              .otherwise(F.lit("jensenshannon")))
+    kind, method = kind_and_method(compared, small_sample, max_cat)
     prof = agg.select(*keys, "column_name", kind.alias("kind"), method.alias("method"), "n_baseline",
                       "n_current", "n_distinct",
                       F.try_divide(F.col("_sx"), F.col("n_baseline")).alias("mean_baseline"))
@@ -140,34 +132,41 @@ def profile(counts: DataFrame, compared: dict[str, bool], keys: tuple[str, ...]
             .withColumn("std_baseline", F.sqrt(F.try_divide(F.col("_ss"), F.col("n_baseline")))).drop("_ss"))
 
 
+def running_totals(rows: DataFrame, group: list[str], amounts: list[str], ahead: list[str]) -> DataFrame:
+    """``rows`` with ``upto_<amount>``, summed over the group's rows up to this one by ``x``, and
+    ``next``, a struct of the ``ahead`` columns of the row after it (null for the last).
+
+    Values are dealt out by range, so a group with many values spreads over many tasks; running
+    totals are taken per range and offset by those of earlier ranges.
+    """
+    work_dir(rows.sparkSession)
+    ranged = rows.repartitionByRange(*group, "x").withColumn("_range", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy(*group, "_range").agg(*[F.sum(a).alias(f"_{a}") for a in amounts],
+                                                  F.min_by(F.struct(*ahead), "x").alias("_first"))
+    over_ranges = Window.partitionBy(*group).orderBy("_range")
+    before = over_ranges.rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*group, "_range",
+                           *[F.coalesce(F.sum(f"_{a}").over(before), F.lit(0)).alias(f"_{a}") for a in amounts],
+                           F.lead("_first").over(over_ranges).alias("_first"))
+    within = Window.partitionBy(*group, "_range").orderBy("x")
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(totals, [*group, "_range"]).select(
+        *rows.columns, *[(F.col(f"_{a}") + F.sum(a).over(upto)).alias(f"upto_{a}") for a in amounts],
+        F.coalesce(F.lead(F.struct(*ahead)).over(within), F.col("_first")).alias("next"))
+
+
 def running_cdfs(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Numeric values with both empirical distribution functions and the next value.
 
     keys, column_name, x, f_b, f_c (share of each side at or below x) and next_x (null for
-    the largest value). Values are dealt out by range, so a column with many values spreads
-    over many tasks; running totals are taken per range and offset by those of earlier ranges.
+    the largest value).
     """
     group = [*keys, "column_name"]
     num_prof = prof.where(F.col("kind") == "num").select(*group, "n_baseline", "n_current")
     num = counts.join(num_prof, group).select(*group, "x", "n_b", "n_c", "n_baseline", "n_current")
-    work_dir(num.sparkSession)
-    ranged = num.repartitionByRange(*group, "x").withColumn("_range", F.spark_partition_id()).checkpoint()
-    totals = ranged.groupBy(*group, "_range").agg(F.sum("n_b").alias("_rb"), F.sum("n_c").alias("_rc"),
-                                                  F.min("x").alias("_first"))
-    over_ranges = Window.partitionBy(*group).orderBy("_range")
-    before = over_ranges.rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*group, "_range",
-                           F.coalesce(F.sum("_rb").over(before), F.lit(0)).alias("_ob"),
-                           F.coalesce(F.sum("_rc").over(before), F.lit(0)).alias("_oc"),
-                           F.lead("_first").over(over_ranges).alias("_next_first"))
-    within = Window.partitionBy(*group, "_range").orderBy("x")
-    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = ranged.join(totals, [*group, "_range"])
-    return joined.select(
-        *group, "x", "n_baseline", "n_current",
-        F.try_divide(F.col("_ob") + F.sum("n_b").over(upto), F.col("n_baseline")).alias("f_b"),
-        F.try_divide(F.col("_oc") + F.sum("n_c").over(upto), F.col("n_current")).alias("f_c"),
-        F.coalesce(F.lead("x").over(within), F.col("_next_first")).alias("next_x"))
+    return running_totals(num, group, ["n_b", "n_c"], ["x"]).select(
+        *group, "x", "n_baseline", "n_current", F.try_divide("upto_n_b", "n_baseline").alias("f_b"),
+        F.try_divide("upto_n_c", "n_current").alias("f_c"), F.col("next.x").alias("next_x"))
 
 
 def numeric_stats(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -180,6 +179,11 @@ def numeric_stats(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = ()
     agg = cdfs.groupBy(*group).agg(
         F.max(gap).alias("_d"),
         F.sum(F.coalesce(gap * (F.col("next_x") - F.col("x")), F.lit(0.0))).alias("_area"))
+    return numeric_measures(agg, prof, group)
+
+
+def numeric_measures(agg: DataFrame, prof: DataFrame, group: list[str]) -> DataFrame:
+    """The columns of ``numeric_stats`` from each group's largest gap ``_d`` and ``_area``."""
     base = prof.where(F.col("kind") == "num").select(*group, "n_baseline", "n_current", "std_baseline")
     out = base.join(agg, group, "left")
     ok = (F.col("n_baseline") > 0) & (F.col("n_current") > 0)
@@ -211,12 +215,20 @@ def categorical_stats(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...]
         return F.when(share > 0, share * F.log(F.try_divide(share, h))).otherwise(F.lit(0.0))
 
     agg = cells.groupBy(*group).agg(
-        F.count(F.lit(1)).cast("int").alias("levels"),
         F.count_if((F.col("n_c") > 0) & (F.col("n_b") == 0)).alias("_unseen"),
         F.sum(F.when(F.col("n_b") > 0, F.try_divide(F.pow(F.col("n_c") - expected, 2), expected))).alias("_chi"),
         F.sum(kl_term(F.col("p")) + kl_term(F.col("q"))).alias("_kl"),
         F.max_by(F.struct("p", "q"), F.col("value")).alias("_top"))
-    agg = cat.join(agg, group, "left").fillna(0, ["levels", "_unseen"])
+    return categorical_measures(agg, cat, group)
+
+
+def categorical_measures(agg: DataFrame, cat: DataFrame, group: list[str]) -> DataFrame:
+    """The columns of ``categorical_stats`` from sums over the levels of each column.
+
+    ``_unseen`` (levels without a baseline share), ``_chi``, ``_kl`` (both halves of
+    the Jensen-Shannon divergence) and ``_top`` (both shares of one level).
+    """
+    agg = cat.join(agg, group, "left").fillna(0, ["_unseen"]).withColumn("levels", F.col("n_distinct").cast("int"))
     ok = (F.col("n_baseline") > 0) & (F.col("n_current") > 0)
     chi = F.when(~ok, F.lit(None)).when(F.col("levels") == 1, F.lit(0.0)) \
         .when(F.col("_unseen") > 0, F.lit(None)).otherwise(F.col("_chi"))
@@ -278,15 +290,32 @@ def verdicts(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = (),
              skipped: list[str] | None = None) -> DataFrame:
     """keys, column_name, kind, method, n_baseline, n_current, score, threshold, drifted.
 
+    ``skipped`` columns are listed with kind 'skipped' (only without keys).
+    """
+    result = decide(prof, numeric_stats(counts, prof, keys), categorical_stats(counts, prof, keys), keys,
+                    test_threshold, distance_threshold)
+    if skipped and not keys:
+        spark = counts.sparkSession
+        rows = spark.createDataFrame([(c,) for c in skipped], "column_name string").select(
+            "column_name", F.lit("skipped").alias("kind"), F.lit(None).cast("string").alias("method"),
+            F.lit(None).cast("bigint").alias("n_baseline"), F.lit(None).cast("bigint").alias("n_current"),
+            F.lit(None).cast("double").alias("score"), F.lit(None).cast("double").alias("threshold"),
+            F.lit(None).cast("boolean").alias("drifted"))
+        result = result.unionByName(rows)
+    return result
+
+
+def decide(prof: DataFrame, numeric: DataFrame, categorical: DataFrame, keys: tuple[str, ...] = (),
+           test_threshold: float = TEST_THRESHOLD, distance_threshold: float = DISTANCE_THRESHOLD) -> DataFrame:
+    """Each column's score and verdict from its profile and statistics.
+
     One numeric and one categorical aggregate feed every column's score; p-values are taken
     in one Python pass over the per-column table. A column with one value over both sides has
-    not drifted; an empty side gives a null score and verdict. ``skipped`` columns are listed
-    with kind 'skipped' (only without keys).
+    not drifted; an empty side gives a null score and verdict.
     """
     on = [*keys, "column_name"]
-    num = numeric_stats(counts, prof, keys).select(*on, "ks_lambda", "normed")
-    cat = categorical_stats(counts, prof, keys).select(*on, "levels", "chi_square", "unseen_level", "z",
-                                                       "jensen_shannon")
+    num = numeric.select(*on, "ks_lambda", "normed")
+    cat = categorical.select(*on, "levels", "chi_square", "unseen_level", "z", "jensen_shannon")
     out = prof.join(num, on, "left").join(cat, on, "left")
     method = F.col("method")
     test_input = (F.when(method == "ks", F.col("ks_lambda")).when(method == "z", F.col("z"))
@@ -305,18 +334,9 @@ def verdicts(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = (),
            .otherwise(F.col("score") >= F.col("threshold")))
     drifted = F.when(empty | F.col("score").isNull(), F.lit(None)).when(F.col("n_distinct") == 1, F.lit(False)) \
         .otherwise(raw)
-    result = (out.withColumn("score", F.when(~empty, score)).withColumn("threshold", threshold)
-              .select(*keys, "column_name", "kind", "method", "n_baseline", "n_current", "score", "threshold",
-                      drifted.cast("boolean").alias("drifted")))
-    if skipped and not keys:
-        spark = counts.sparkSession
-        rows = spark.createDataFrame([(c,) for c in skipped], "column_name string").select(
-            "column_name", F.lit("skipped").alias("kind"), F.lit(None).cast("string").alias("method"),
-            F.lit(None).cast("bigint").alias("n_baseline"), F.lit(None).cast("bigint").alias("n_current"),
-            F.lit(None).cast("double").alias("score"), F.lit(None).cast("double").alias("threshold"),
-            F.lit(None).cast("boolean").alias("drifted"))
-        result = result.unionByName(rows)
-    return result
+    return (out.withColumn("score", F.when(~empty, score)).withColumn("threshold", threshold)
+            .select(*keys, "column_name", "kind", "method", "n_baseline", "n_current", "score", "threshold",
+                    drifted.cast("boolean").alias("drifted")))
 
 
 def summary(verdict: DataFrame, keys: tuple[str, ...] = (), share_threshold: float = DATASET_SHARE) -> DataFrame:

@@ -19,6 +19,7 @@ from shopcast.operators import requests as R
 from shopcast.operators import split
 from shopcast.operators import uploads as U
 from shopcast.operators.features import SCORING_INPUTS, scoring_inputs
+from shopcast.operators.group_drift import GroupComparison
 from shopcast.session import scratch_path
 from shopcast.sources.files import load_training_file
 from shopcast.sources.tables import read_table, score_requests, store_days
@@ -172,7 +173,7 @@ def upload_drift_by_client(spark: SparkSession, folder: str) -> DataFrame:
     rows = U.feature_rows(uploads, read_table(spark, folder, "upload_lines"))
     owners = uploads.select("upload_id", F.coalesce(F.col("uploader"), F.lit(NO_UPLOADER)).alias("uploader"))
     current = rows.join(owners, "upload_id").select("uploader", *SCORING_INPUTS)
-    comp = D.Comparison(training_inputs(spark, folder), current, SCORING_INPUTS, keys=("uploader",))
+    comp = GroupComparison(training_inputs(spark, folder), current, SCORING_INPUTS, keys=("uploader",))
     return comp.verdicts().select("uploader", "column_name", "kind", "method", "n_baseline", "n_current",
                                   "score", "threshold", "drifted")
 
@@ -182,7 +183,7 @@ def drift_requests_by_week(spark: SparkSession, folder: str) -> DataFrame:
     week = F.date_sub(R.day_of(), F.weekday(R.day_of()))
     live = (R.distinct_records(score_requests(spark, folder)).where("valid")
             .select(*SCORING_INPUTS, week.alias("week_start")))
-    comp = D.Comparison(training_inputs(spark, folder), live, SCORING_INPUTS, keys=("week_start",))
+    comp = GroupComparison(training_inputs(spark, folder), live, SCORING_INPUTS, keys=("week_start",))
     # Valid requests have all inputs, so any input counts them.
     sizes = comp.profile.where(F.col("column_name") == SCORING_INPUTS[0]).select("week_start", F.col("n_current").alias("n_requests"))
     return (comp.summary().join(sizes, "week_start")
