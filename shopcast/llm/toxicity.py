@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.llm.common import batch_of
+from shopcast.llm.common import batch_of, cut
 
 STEMS = (4, 5, 6, 7)     # leading letters of a word that count beside the word itself
 MOST_WORDS = 4           # different words with a feature that count; one alone is often chance
@@ -71,33 +71,48 @@ def positive_unlabelled_fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: fl
     return w[:-1], float(w[-1])
 
 
-def fit_texts(toxic: list[str], unlabelled: list[str], prior: float, most_features: int = 400) -> ToxicityModel:
-    """Train on texts in memory; without any of either kind every text scores ``prior``."""
-    prior = min(max(prior, 1e-3), 0.5)
-    if not toxic or not unlabelled:
-        return ToxicityModel({}, np.zeros(0), float(np.log(prior / (1 - prior))))
-    def found_in(text: str) -> Counter:  # worked out again where needed: all texts' features would fill the driver
-        return Counter(f for w in text_words(text.encode()) for f in word_features(w))
+def found_in(text: str) -> Counter:
+    """In how many different words of a text each feature occurs."""
+    return Counter(f for w in text_words(text.encode()) for f in word_features(w))
 
-    in_toxic = Counter(f for t in toxic for f in found_in(t))
-    often = {f for f, n in in_toxic.items() if n >= max(3, 0.01 * len(toxic))}
-    in_rest = Counter(f for t in unlabelled for f in found_in(t).keys() & often)
 
-    def surplus(feature: bytes) -> float:
-        """By how many standard errors a feature is more frequent in toxic texts."""
-        usual = (in_rest[feature] + 0.5) / (len(unlabelled) + 1)
-        return (in_toxic[feature] / len(toxic) - usual) / np.sqrt(usual * (1 - min(usual, 0.99)) / len(toxic))
+def telling_features(texts: DataFrame, n_toxic: int, n_unlabelled: int, most_features: int) -> dict[bytes, int]:
+    """The features most over-represented in toxic texts, numbered, from rows of ``(kind, text)``.
 
-    features = {f: i for i, f in enumerate(sorted(often, key=lambda f: (-surplus(f), f))[:most_features])}
+    They are ranked by how many standard errors their share of toxic texts lies above the usual one.
+    """
+    schema = pa.schema([("kind", pa.int32()), ("feature", pa.binary())])
 
-    def matrix(texts: list[str]) -> np.ndarray:
-        x = np.zeros((len(texts), len(features)), dtype=np.float32)
-        for i, found in enumerate(map(found_in, texts)):
-            for f in found.keys() & features.keys():
-                x[i, features[f]] = min(found[f], MOST_WORDS)
-        return x
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind, text in zip(*(c.to_pylist() for c in batch.columns)):
+                found = list(found_in(text))
+                yield batch_of(schema, [kind] * len(found), found)
+
+    usual = (F.col("rest") + 0.5) / (n_unlabelled + 1)
+    surplus = (F.col("toxic") / n_toxic - usual) / F.sqrt(usual * (1 - F.least(usual, F.lit(0.99))) / n_toxic)
+    best = (texts.mapInArrow(scan, "kind int, feature binary").groupBy("feature")
+            .agg(F.count_if(F.col("kind") == 1).alias("toxic"), F.count_if(F.col("kind") == 0).alias("rest"))
+            .where(F.col("toxic") >= max(3, 0.01 * n_toxic)).orderBy(surplus.desc(), "feature").limit(most_features))
+    return {bytes(r.feature): i for i, r in enumerate(best.select("feature").collect())}
 
-    return ToxicityModel(features, *positive_unlabelled_fit(matrix(toxic), matrix(unlabelled), prior))
+
+def feature_counts(texts: DataFrame, features: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each toxic and each unlabelled text with its count of every feature, one byte each."""
+    schema = pa.schema([("kind", pa.int32()), ("counts", pa.binary())])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.zeros((batch.num_rows, len(features)), dtype=np.uint8)
+            for row, text in zip(counts, batch.column(1).to_pylist()):
+                found = found_in(text)
+                for f in found.keys() & features.keys():
+                    row[features[f]] = min(found[f], MOST_WORDS)
+            yield batch_of(schema, batch.column(0), [row.tobytes() for row in counts])
+
+    rows = texts.mapInArrow(scan, "kind int, counts binary").collect()
+    return tuple(np.frombuffer(b"".join(r.counts for r in rows if r.kind == kind), np.uint8)
+                 .reshape(-1, len(features)).astype(np.float32) for kind in (1, 0))
 
 
 def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFrame, prior: float,
@@ -106,8 +121,9 @@ def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFram
     """Train on at most ``most_toxic`` confirmed and ``most_unlabelled`` unlabelled documents.
 
     Both id tables have one column; the documents are chosen by a hash of their ids.
-    ``prior`` is the share of toxic documents in unlabelled text. Without any confirmed example
-    every text scores ``prior``.
+    ``prior`` is the share of toxic documents in unlabelled text. Without any confirmed example,
+    or any word that tells them apart, every text scores ``prior``. Texts stay in Spark's tasks: the driver gets the names of
+    ``most_features`` features and one byte for each of them and each training row.
     """
     def chosen(ids: DataFrame, most: int, kind: int) -> DataFrame:
         number = F.col(ids.columns[0]).cast("long").alias("sample_id")
@@ -115,9 +131,14 @@ def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFram
 
     # At most `most_toxic + most_unlabelled` rows of two numbers.
     sample = F.broadcast(chosen(toxic_ids, most_toxic, 1).union(chosen(unlabelled_ids, most_unlabelled, 0)))
-    rows = (docs.select(F.col(id_col).cast("long").alias("sample_id"), F.col(text_col).alias("text"))
-            .join(sample, "sample_id").select("kind", F.coalesce("text", F.lit("")).alias("text")).collect())
-    return fit_texts(*([r.text for r in rows if r.kind == k] for k in (1, 0)), prior, most_features)
+    texts = cut(docs.select(F.col(id_col).cast("long").alias("sample_id"), F.col(text_col).alias("text"))
+                .join(sample, "sample_id").select("kind", F.coalesce("text", F.lit("")).alias("text")))
+    sizes = {r.kind: r["count"] for r in texts.groupBy("kind").count().collect()}
+    prior = min(max(prior, 1e-3), 0.5)
+    features = telling_features(texts, sizes[1], sizes[0], most_features) if len(sizes) == 2 else {}
+    if not features:
+        return ToxicityModel({}, np.zeros(0), float(np.log(prior / (1 - prior))))
+    return ToxicityModel(features, *positive_unlabelled_fit(*feature_counts(texts, features), prior))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
