@@ -19,12 +19,12 @@ Groups that share one baseline are compared in ``operators.group_drift``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopcast.functions.stats import p_value
-from shopcast.session import work_dir
+from shopcast.operators.running import running_totals
 
 # Default test thresholds: p-values for tests, distances for the large-sample measures.
 TEST_THRESHOLD = 0.05
@@ -132,29 +132,6 @@ def profile(counts: DataFrame, compared: dict[str, bool], keys: tuple[str, ...]
             .withColumn("std_baseline", F.sqrt(F.try_divide(F.col("_ss"), F.col("n_baseline")))).drop("_ss"))
 
 
-def running_totals(rows: DataFrame, group: list[str], amounts: list[str], ahead: list[str]) -> DataFrame:
-    """``rows`` with ``upto_<amount>``, summed over the group's rows up to this one by ``x``, and
-    ``next``, a struct of the ``ahead`` columns of the row after it (null for the last).
-
-    Values are dealt out by range, so a group with many values spreads over many tasks; running
-    totals are taken per range and offset by those of earlier ranges.
-    """
-    work_dir(rows.sparkSession)
-    ranged = rows.repartitionByRange(*group, "x").withColumn("_range", F.spark_partition_id()).checkpoint()
-    totals = ranged.groupBy(*group, "_range").agg(*[F.sum(a).alias(f"_{a}") for a in amounts],
-                                                  F.min_by(F.struct(*ahead), "x").alias("_first"))
-    over_ranges = Window.partitionBy(*group).orderBy("_range")
-    before = over_ranges.rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*group, "_range",
-                           *[F.coalesce(F.sum(f"_{a}").over(before), F.lit(0)).alias(f"_{a}") for a in amounts],
-                           F.lead("_first").over(over_ranges).alias("_first"))
-    within = Window.partitionBy(*group, "_range").orderBy("x")
-    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(totals, [*group, "_range"]).select(
-        *rows.columns, *[(F.col(f"_{a}") + F.sum(a).over(upto)).alias(f"upto_{a}") for a in amounts],
-        F.coalesce(F.lead(F.struct(*ahead)).over(within), F.col("_first")).alias("next"))
-
-
 def running_cdfs(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Numeric values with both empirical distribution functions and the next value.
 
@@ -164,7 +141,7 @@ def running_cdfs(counts: DataFrame, prof: DataFrame, keys: tuple[str, ...] = ())
     group = [*keys, "column_name"]
     num_prof = prof.where(F.col("kind") == "num").select(*group, "n_baseline", "n_current")
     num = counts.join(num_prof, group).select(*group, "x", "n_b", "n_c", "n_baseline", "n_current")
-    return running_totals(num, group, ["n_b", "n_c"], ["x"]).select(
+    return running_totals(num, group, "x", ["n_b", "n_c"], ["x"]).select(
         *group, "x", "n_baseline", "n_current", F.try_divide("upto_n_b", "n_baseline").alias("f_b"),
         F.try_divide("upto_n_c", "n_current").alias("f_c"), F.col("next.x").alias("next_x"))
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopcast.functions.calendar import date_parts
 from shopcast.functions.fill import fill_zero
 from shopcast.functions.holiday import holiday_code
+from shopcast.operators.running import running_totals
 
 # The eight model inputs of the scoring service, in the order the model reads them.
 SCORING_INPUTS = ["Store", "DayOfWeek", "Promo", "StateHoliday", "SchoolHoliday", "Year", "Month", "Day"]
@@ -52,8 +53,8 @@ def category_levels(df: DataFrame, columns: list[str] | None = None) -> DataFram
                       for c in columns])
     counts = (filled.select(F.inline(pairs)).groupBy("column_name", "level")
               .agg(F.count(F.lit(1)).alias("n_rows")))
-    w = Window.partitionBy("column_name").orderBy("level")
-    return (counts.withColumn("slot", (F.row_number().over(w) - 1).cast("int"))
+    ranked = running_totals(counts.withColumn("one", F.lit(1)), ["column_name"], "level", ["one"], ["level"])
+    return (ranked.withColumn("slot", (F.col("upto_one") - 1).cast("int"))
             .withColumn("dropped", F.col("slot") == 0)
             .select("column_name", "level", "slot", "dropped", "n_rows"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.operators import drift as D
+from shopcast.operators.running import running_totals
 from shopcast.session import work_dir
 
 
@@ -54,8 +55,8 @@ def _known_values(base: DataFrame, current: DataFrame, sizes: DataFrame) -> Data
                .join(F.broadcast(sizes.select("column_name", "n_baseline", "mean_baseline")), "column_name"))
     # Values are taken from the mean, so that areas of large numbers keep their digits.
     from_mean = F.col("x") - F.col("mean_baseline")
-    numbers = D.running_totals(numbers.withColumn("moment", F.col("n_b") * from_mean), ["column_name"],
-                               ["n_b", "moment"], ["x"])
+    numbers = running_totals(numbers.withColumn("moment", F.col("n_b") * from_mean), ["column_name"], "x",
+                             ["n_b", "moment"], ["x"])
     area = F.try_divide(F.col("upto_n_b") * from_mean - F.col("upto_moment"), F.col("n_baseline"))
     texts = base.where("x is null").select("column_name", "value", "x", "n_b", F.lit(None).cast("bigint").alias("upto_n_b"),
                                            F.lit(None).cast("double").alias("area"))
@@ -121,8 +122,8 @@ class GroupComparison:
         """The columns of ``drift.numeric_stats`` for each group's numeric columns."""
         prof = self.profile.where("kind = 'num' and n_baseline > 0")
         rows = self.counts.join(prof.select(*self.group, "n_baseline", "n_current", "mean_baseline"), self.group)
-        rows = D.running_totals(rows.withColumn("below", (F.col("upto_n_b") - F.col("n_b")) / F.col("n_baseline")),
-                                self.group, ["n_c"], ["x", "below", "area"])
+        rows = running_totals(rows.withColumn("below", (F.col("upto_n_b") - F.col("n_b")) / F.col("n_baseline")),
+                              self.group, "x", ["n_c"], ["x", "below", "area"])
         share = F.col("upto_n_c") / F.col("n_current")
         rows = rows.select(
             *self.group, "x", "below", "area", "next", "mean_baseline", (F.col("upto_n_b") / F.col("n_baseline")).alias("f_b"),

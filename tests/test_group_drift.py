@@ -59,3 +59,16 @@ def test_empty_sides(spark):
     assert GroupComparison(some.drop("g"), none, ["n", "t"], keys=("g",)).verdicts().count() == 0
     rows = GroupComparison(none.drop("g"), some, ["n", "t"], keys=("g",)).verdicts().collect()
     assert [(r["n_baseline"], r["n_current"], r["score"], r["drifted"]) for r in rows] == [(0, 2, None, None)] * 2
+
+
+def test_levels_are_ranked_over_many_ranges(spark):
+    from shopcast.operators.features import category_levels
+    levels = [f"{i * 37 % 1000:x}" for i in range(1000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = category_levels(spark.createDataFrame([(v, None) for v in levels], "name string, none string")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    found = {(r["column_name"], r["slot"]): (r["level"], r["dropped"], r["n_rows"]) for r in rows}
+    expected = {("name", i): (v, i == 0, 1) for i, v in enumerate(sorted(levels))}
+    assert found == expected | {("none", 0): ("0", True, 1000)}
