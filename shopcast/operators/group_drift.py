@@ -91,15 +91,15 @@ class GroupComparison:
     def __init__(self, baseline: DataFrame, current: DataFrame, columns: list[str], keys: tuple[str, ...]):
         self.keys, self.group = tuple(keys), [*keys, "column_name"]
         compared, _ = D.plan_columns(baseline, current, columns, self.keys)
-        base = _counts(baseline, compared, (), "n_b").persist()
-        counts = _counts(current, compared, self.keys, "n_c").persist()
-        sizes = _baseline_sizes(base, compared).persist()
-        self.known = _known_values(base, counts, sizes).persist()
+        work_dir(baseline.sparkSession)
+        # Each step is written down: plans that hold all earlier ones would fill the driver.
+        base = _counts(baseline, compared, (), "n_b").checkpoint()
+        counts = _counts(current, compared, self.keys, "n_c").checkpoint()
+        sizes = _baseline_sizes(base, compared).checkpoint()
+        self.known = _known_values(base, counts, sizes).checkpoint()
         self.counts = (counts.join(self.known.drop("x"), ["column_name", "value"], "left")
-                       .fillna(0, ["n_b"]).persist())
-        self._cached = [base, counts, sizes, self.known, self.counts]
-        self.profile = self._profile(compared, sizes).persist()
-        self._cached.append(self.profile)
+                       .fillna(0, ["n_b"]).checkpoint())
+        self.profile = self._profile(compared, sizes).checkpoint()
 
     def _profile(self, compared: dict[str, bool], sizes: DataFrame) -> DataFrame:
         """One row per group and column, with the columns of ``drift.profile``."""
@@ -113,11 +113,6 @@ class GroupComparison:
         return rows.select(*self.group, kind.alias("kind"), method.alias("method"), "n_baseline", "n_current",
                            "n_distinct", "mean_baseline", "std_baseline")
 
-    def release(self) -> None:
-        """Free what is cached, once no report is needed any more."""
-        for table in self._cached:
-            table.unpersist()
-
     def numeric_stats(self) -> DataFrame:
         """The columns of ``drift.numeric_stats`` for each group's numeric columns."""
         prof = self.profile.where("kind = 'num' and n_baseline > 0")

@@ -35,7 +35,6 @@ def test_groups_match_separate_comparisons(spark, size):
         groups = GroupComparison(base, current, COLUMNS, keys=("g",))
         verdicts = groups.verdicts().collect()
         numeric, categorical = groups.numeric_stats().collect(), groups.categorical_stats().collect()
-        groups.release()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     # The plain way: a copy of the baseline for every group.
