@@ -12,15 +12,20 @@ Two feature presets exist:
 Both stages write one vector column, so the caller's own columns pass through unchanged, and
 both are saved inside the fitted ``PipelineModel``: scoring repeats exactly the feature steps
 of training.
+
+Trees see at most ``MAX_BINS`` ranges of a feature, so training rows that fall into the same ranges
+are alike to them. ``TreePipeline`` fits on one weighted row for each such group.
 """
 
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasOutputCol
 from pyspark.ml.regression import GBTRegressor
@@ -32,6 +37,7 @@ from pyspark.sql import types as T
 from shopcast.functions.calendar import date_parts
 from shopcast.functions.holiday import HOLIDAY_CODES, holiday_code
 from shopcast.operators.features import SCORING_INPUTS, indicator_name
+from shopcast.operators.running import running_totals
 
 # Tree settings of the training job.
 N_TREES = 150
@@ -218,6 +224,81 @@ def learn_levels(df: DataFrame, text: list[str]) -> dict[str, list[str]]:
     return {c: sorted(v) for c, v in out.items()}
 
 
+class FeatureRanges(Transformer, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces features of many values, in the vector column, by the number of the range they fall into."""
+
+    starts = Param(Params._dummy(), "starts", "JSON object: place in the vector -> where its ranges but the first start",
+                   typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, starts: str | None = None, outputCol: str = "features"):
+        super().__init__()
+        self._setDefault(starts="{}", outputCol="features")
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        starts = {int(place): found for place, found in json.loads(self.getOrDefault(self.starts)).items()}
+        if not starts:
+            return df
+        out, last = self.getOutputCol(), max(starts)
+        values = {i: f"_value{i}" for i in starts}
+        ranges = Bucketizer(splitsArray=[[-math.inf, *found, math.inf] for found in starts.values()],
+                            inputCols=list(values.values()), outputCols=[f"_range{i}" for i in starts], handleInvalid="keep")
+        df = df.withColumn("_values", vector_to_array(out))
+        df = ranges.transform(df.withColumns({name: F.col("_values")[i] for i, name in values.items()}))
+        upto_last = F.array(*[F.col(f"_range{i}") if i in starts else F.col("_values")[i] for i in range(last + 1)])
+        others = F.slice("_values", last + 2, F.size("_values"))
+        return (df.withColumn(out, array_to_vector(F.concat(upto_last, others)))
+                .drop("_values", *values.values(), *[f"_range{i}" for i in starts]))
+
+
+def learn_ranges(df: DataFrame, features: str = "features") -> FeatureRanges:
+    """Up to ``MAX_BINS`` ranges with about equally many rows for each feature that has more values than that."""
+    counts = (df.select(F.posexplode(vector_to_array(features)).alias("place", "value"))
+              .groupBy("place", "value").agg(F.count(F.lit(1)).alias("n")).persist())
+    sizes = counts.groupBy("place").agg(F.count(F.lit(1)).alias("n_values"), F.sum("n").alias("total"))
+    many = {r["place"]: r["total"] for r in sizes.where(F.col("n_values") > MAX_BINS).collect()}
+    starts = {}
+    if many:
+        upto = running_totals(counts.where(F.col("place").isin(list(many))), ["place"], "value", ["n"], ["value"])
+        total = F.element_at(F.create_map(*[F.lit(x) for pair in many.items() for x in pair]), F.col("place"))
+        ranges = upto.groupBy("place", F.ceil(F.col("upto_n") * MAX_BINS / total).alias("range")).agg(F.min("value").alias("start"))
+        for r in ranges.orderBy("place", "start").collect():  # at most MAX_BINS for each feature
+            starts.setdefault(r["place"], []).append(r["start"])
+    counts.unpersist()
+    return FeatureRanges(starts=json.dumps({place: found[1:] for place, found in starts.items()}), outputCol=features)
+
+
+def alike_rows(df: DataFrame, features: str, label: str) -> DataFrame:
+    """One row for all rows with equal features: their number as ``_weight`` and their mean label.
+
+    Splits and leaves of squared-error trees depend on nothing else. The rows are dealt evenly over all cores.
+    """
+    groups = df.groupBy(vector_to_array(features).alias("_values")).agg(
+        F.count(F.lit(1)).cast("double").alias("_weight"), F.avg(label).alias(label))
+    return (groups.select(array_to_vector("_values").alias(features), "_weight", label)
+            .repartition(df.sparkSession.sparkContext.defaultParallelism))
+
+
+class TreePipeline(Pipeline):
+    """A feature stage and boosted trees, which are fitted on groups of rows that are alike to them.
+
+    There are no more groups than combinations of feature ranges, so the time of the many passes that
+    trees need hardly grows with the number of stores or repeated rows.
+    """
+
+    def _fit(self, df: DataFrame) -> PipelineModel:
+        stage, trees = self.getStages()
+        stage = stage.fit(df) if isinstance(stage, Estimator) else stage
+        features, label = trees.getFeaturesCol(), trees.getLabelCol()
+        rows = stage.transform(df).select(features, label)
+        ranges = learn_ranges(rows, features)
+        groups = alike_rows(ranges.transform(rows), features, label).persist()
+        model = trees.copy({trees.weightCol: "_weight"}).fit(groups)
+        groups.unpersist()
+        return PipelineModel([stage, ranges, model])
+
+
 def boosted_trees(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH,
                   learning_rate: float = LEARNING_RATE, seed: int = SEED, label: str = "label",
                   features: str = "features", prediction: str = "prediction") -> GBTRegressor:
@@ -236,14 +317,14 @@ def boosted_trees(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH,
 
 def scoring_pipeline(blanks: list[str] | None = None, **tree_settings) -> Pipeline:
     """The ordinal8 preset: scoring inputs, then boosted trees on Sales; ``blanks`` as in ``ScoringInputs``."""
-    return Pipeline(stages=[ScoringInputs(blankCols=blanks or None), boosted_trees(label="_label", **tree_settings)])
+    return TreePipeline(stages=[ScoringInputs(blankCols=blanks or None), boosted_trees(label="_label", **tree_settings)])
 
 
 def onehot_pipeline(exclude: list[str] | None = None, target: str = "Sales", **tree_settings) -> Pipeline:
     """The onehot preset: every column but the target, its label and ``exclude`` as features."""
     excluded = list(dict.fromkeys([*(exclude if exclude is not None else ["Customers"]), target, "_label"]))
-    return Pipeline(stages=[OneHotFeatures(excludeCols=excluded),
-                            boosted_trees(label="_label", **tree_settings)])
+    return TreePipeline(stages=[OneHotFeatures(excludeCols=excluded),
+                                boosted_trees(label="_label", **tree_settings)])
 
 
 def with_label(df: DataFrame, target: str = "Sales") -> DataFrame:

@@ -277,7 +277,7 @@ def staged_rmspe(model: PipelineModel, holdout: DataFrame, label: str = "Sales")
     """
     features = model.stages[0].getOutputCol()
     gbt = model.stages[-1]
-    df = model.stages[0].transform(holdout).select(F.col(label).cast("double").alias("_y"), features)
+    df = PipelineModel(model.stages[:-1]).transform(holdout).select(F.col(label).cast("double").alias("_y"), features)
     cols = []
     for i, (tree, w) in enumerate(zip(gbt.trees, gbt.treeWeights)):
         name = f"_t{i}"

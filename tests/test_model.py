@@ -142,3 +142,30 @@ def test_backtest_trains_on_earlier_days_alone(spark, tmp_path):
     assert [(str(r["quarter_start"]), r["n_train"], r["n_test"]) for r in a] == [
         ("2020-04-01", 182, 182), ("2020-07-01", 364, 36)]
     assert a[0]["rmspe"] < a[0]["mean_rmspe"] and b[0]["n_scored"] == 0 and b[0]["rmspe"] is None
+
+
+def test_trees_on_groups_of_alike_rows_equal_trees_on_all_rows(spark):
+    days = small_extract(spark).withColumn("SchoolHoliday", F.lit(0))
+    days = M.with_label(days.union(days).union(days.withColumn("Sales", F.col("Sales") * 3)))
+    grouped = M.scoring_pipeline(n_trees=4, max_depth=4).fit(days)
+    rows = M.ScoringInputs().transform(days)
+    plain = M.boosted_trees(4, 4, label="_label").fit(rows)
+    assert M.alike_rows(rows, "features", "_label").count() == 120
+    expected = [r["prediction"] for r in plain.transform(rows).sort("Store", "Date", "Sales").collect()]
+    found = [r["predicted_sales"] for r in M.predict(grouped, days).sort("Store", "Date", "Sales").collect()]
+    assert found == pytest.approx(expected)
+
+
+def test_trees_see_many_stores_as_ranges(spark, tmp_path):
+    """5,000 stores with two rows each on one day: no more groups than ranges, and a saved model keeps them."""
+    days = spark.range(10000).selectExpr("int(id % 5000) as Store", "date'2020-01-01' as Date", "id % 5000 as Sales",
+                                         "0 as Promo", "'0' as StateHoliday", "0 as SchoolHoliday")
+    rows = M.ScoringInputs().transform(M.with_label(days)).select("features", "_label")
+    groups = M.alike_rows(M.learn_ranges(rows).transform(rows), "features", "_label").agg(F.count("*"), F.max("_weight")).first()
+    assert groups[0] == M.MAX_BINS and groups[1] == 40
+    model = M.scoring_pipeline(n_trees=20, max_depth=6).fit(M.with_label(days))
+    model.write().save(f"{tmp_path}/model")
+    for m in (model, M.load_pipeline(f"{tmp_path}/model")):
+        scored = M.predict(m, days)
+        assert scored.columns == [*days.columns, "predicted_sales"]
+        assert scored.agg(F.max(F.abs(F.col("Sales") - F.col("predicted_sales")))).first()[0] < 400
