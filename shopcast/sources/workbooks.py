@@ -137,7 +137,11 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     dates = _date_styles(zf)
     row_tag, cell_tag = _MAIN + "row", _MAIN + "c"
     seq_row = 0
-    for _, node in ET.iterparse(zf.open(part)):
+    rows = None  # the element that holds the rows, emptied after each
+    for event, node in ET.iterparse(zf.open(part), events=("start", "end")):
+        if event == "start":
+            rows = node if node.tag == _MAIN + "sheetData" else rows
+            continue
         if node.tag != row_tag:
             continue
         seq_row = int(node.get("r", seq_row + 1))
@@ -169,7 +173,7 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
                 text = "n:" + v.text.strip()
             if text is not None:
                 cells[pos] = text
-        node.clear()
+        rows.clear()
         if cells:
             width = max(cells) + 1
             yield seq_row, [cells.get(i) for i in range(width)]
