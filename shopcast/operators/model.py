@@ -340,5 +340,19 @@ def predict(model: PipelineModel, df: DataFrame, out: str = "predicted_sales") -
     return scored.withColumnRenamed(gbt.getPredictionCol(), out).drop(features)
 
 
+def predict_days(model: PipelineModel, df: DataFrame, out: str = "predicted_sales") -> DataFrame:
+    """``predict`` for rows straight from a table, which are first dealt evenly over all cores.
+
+    A few files, or a few parts of them, may hold all rows asked for, such as the newest days. Trees take
+    far longer for a row than moving it does.
+    """
+    return predict(model, spread(df), out)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """The same rows in equal parts, four for each core."""
+    return df.repartition(4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def load_pipeline(path: str) -> PipelineModel:
     return PipelineModel.load(path)

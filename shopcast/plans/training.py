@@ -109,7 +109,7 @@ def save_model(spark: SparkSession, run_id: str, model: PipelineModel) -> str:
 
 
 def holdout_rmspe(model: PipelineModel, holdout: DataFrame, target: str = "Sales") -> float | None:
-    scored = M.predict(model, sales_label(holdout, target))
+    scored = M.predict_days(model, sales_label(holdout, target))
     return scored.agg(rmspe(F.col(target), F.col("predicted_sales"))).first()[0]
 
 
@@ -171,7 +171,7 @@ def train_scoring_run(spark: SparkSession, folder: str, settings: TreeSettings |
 
 def holdout_answers(run: TrainingRun) -> DataFrame:
     """The columns that name a day's row, Sales (null as 0) and the prediction of every holdout row."""
-    scored = M.predict(run.model, sales_label(run.holdout))
+    scored = M.predict_days(run.model, sales_label(run.holdout))
     return scored.select(*[c for c in ("Store", "Date") if c in scored.columns], "Sales", "predicted_sales")
 
 
@@ -204,7 +204,7 @@ def train_on_table(spark: SparkSession, df: DataFrame, target: str, order: list[
     The last fifth of the rows in ``order`` is held out; it is returned with its predictions.
     """
     run = train(spark, df, "onehot", settings, order=order, exclude=[], target=target)
-    return M.predict(run.model, sales_label(run.holdout, target)).drop("split")
+    return M.predict_days(run.model, sales_label(run.holdout, target)).drop("split")
 
 
 def train_sales_model_from_workbooks(spark: SparkSession, path: str,
@@ -233,7 +233,7 @@ def scored_holdout(spark: SparkSession, folder: str) -> DataFrame:
     hold = sales_label(labelled.where(F.col("split") == "holdout"))
     stage = model.stages[0]
     inputs = stage.input_columns(hold)
-    return M.predict(model, hold).select("Store", "Date", "Sales", "predicted_sales",
+    return M.predict_days(model, hold).select("Store", "Date", "Sales", "predicted_sales",
                                          *[c.alias(f"in_{k}") for k, c in inputs.items()])
 
 
@@ -277,7 +277,8 @@ def staged_rmspe(model: PipelineModel, holdout: DataFrame, label: str = "Sales")
     """
     features = model.stages[0].getOutputCol()
     gbt = model.stages[-1]
-    df = PipelineModel(model.stages[:-1]).transform(holdout).select(F.col(label).cast("double").alias("_y"), features)
+    df = PipelineModel(model.stages[:-1]).transform(M.spread(holdout))
+    df = df.select(F.col(label).cast("double").alias("_y"), features)
     cols = []
     for i, (tree, w) in enumerate(zip(gbt.trees, gbt.treeWeights)):
         name = f"_t{i}"
@@ -316,7 +317,7 @@ def retrain_and_promote(spark: SparkSession, folder: str, served_id: str,
     """
     served = load_model(spark, served_id)
     run = train_scoring_run(spark, folder, settings)
-    both = M.predict(run.model, M.predict(served, sales_label(run.holdout), "served_sales"))
+    both = M.predict(run.model, M.predict_days(served, sales_label(run.holdout), "served_sales"))
     y = F.col("Sales")
     result = both.agg(F.count(F.lit(1)).alias("n_holdout"), scored_count(y).alias("n_scored"),
                       rmspe(y, F.col("served_sales")).alias("served_rmspe"),
@@ -379,7 +380,7 @@ def train_with_blanks(spark: SparkSession, training: DataFrame, holdout: DataFra
     runs.append_run(spark, run_id, EXPERIMENT, "FINISHED", started, runs.utc_now(),
                     {"model_type": "boosted_trees", **settings.params(), "preset": "ordinal8", "blanks": ",".join(blanks)},
                     {"val_rmspe": holdout_rmspe(model, holdout)}, uri)
-    both = M.predict(zero_fill, M.predict(model, sales_label(holdout)), "zero_fill_sales")
+    both = M.predict(zero_fill, M.predict_days(model, sales_label(holdout)), "zero_fill_sales")
     return both.select("Store", "Date", "Sales", "predicted_sales", "zero_fill_sales")
 
 
@@ -400,7 +401,7 @@ def rolling_backtest(spark: SparkSession, folder: str, year: int = 2023,
         if not n_train or tested.isEmpty():
             return None
         y = F.col("Sales")
-        return M.predict(fit_scoring_model(before, settings), tested).agg(
+        return M.predict_days(fit_scoring_model(before, settings), tested).agg(
             F.lit(start).alias("quarter_start"), F.lit(n_train).cast("bigint").alias("n_train"),
             F.count(F.lit(1)).alias("n_test"), scored_count(y).alias("n_scored"),
             rmspe(y, F.col("predicted_sales")).alias("rmspe"), rmspe(y, F.lit(mean)).alias("mean_rmspe"))
@@ -418,7 +419,7 @@ def score_table_with_saved_model(spark: SparkSession, folder: str, run_id: str |
     """Load the scoring model by run id (once) and predict every daily row of the extract."""
     _, model = serving_run(spark, folder, run_id=run_id)
     df = spark.read.parquet(table_path(folder, "store_days"))
-    return M.predict(model, df).select("Store", "Date", "Sales", "predicted_sales")
+    return M.predict_days(model, df).select("Store", "Date", "Sales", "predicted_sales")
 
 
 __all__ = ["train", "load_model", "serving_run", "SCORING_INPUTS", "scored_count"]

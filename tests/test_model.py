@@ -144,6 +144,15 @@ def test_backtest_trains_on_earlier_days_alone(spark, tmp_path):
     assert a[0]["rmspe"] < a[0]["mean_rmspe"] and b[0]["n_scored"] == 0 and b[0]["rmspe"] is None
 
 
+def test_days_of_one_file_are_scored_by_many_tasks(spark, tmp_path):
+    days = small_extract(spark, levels=400).withColumn("SchoolHoliday", F.lit(0))
+    days.coalesce(1).write.parquet(f"{tmp_path}/store_days.parquet")
+    run = training.train(spark, spark.read.parquet(f"{tmp_path}/store_days.parquet"), "ordinal8", SMALL)
+    scored = training.holdout_answers(run)
+    by_task = [r["count"] for r in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == run.n_rows - run.n_train and max(by_task) <= sum(by_task) / 4
+
+
 def test_trees_on_groups_of_alike_rows_equal_trees_on_all_rows(spark):
     days = small_extract(spark).withColumn("SchoolHoliday", F.lit(0))
     days = M.with_label(days.union(days).union(days.withColumn("Sales", F.col("Sales") * 3)))
