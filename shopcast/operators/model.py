@@ -38,6 +38,7 @@ from shopcast.functions.calendar import date_parts
 from shopcast.functions.holiday import HOLIDAY_CODES, holiday_code
 from shopcast.operators.features import SCORING_INPUTS, indicator_name
 from shopcast.operators.running import running_totals
+from shopcast.session import work_dir
 
 # Tree settings of the training job.
 N_TREES = 150
@@ -45,6 +46,8 @@ MAX_DEPTH = 8
 LEARNING_RATE = 0.1
 SEED = 42
 MAX_BINS = 256
+# Groups of alike rows whose predictions are sent to every task; more are joined by a shuffle.
+SENT_GROUPS = 300_000
 
 
 def as_date(column: Column, data_type: T.DataType) -> Column:
@@ -340,13 +343,29 @@ def predict(model: PipelineModel, df: DataFrame, out: str = "predicted_sales") -
     return scored.withColumnRenamed(gbt.getPredictionCol(), out).drop(features)
 
 
+def predict_alike(model: PipelineModel, df: DataFrame, out: str = "predicted_sales") -> DataFrame:
+    """``predict`` for many rows: the trees see rows that are alike to them only once.
+
+    ``df`` is read twice, so it should be a table that is written down or cached.
+    """
+    *stages, trees = model.stages
+    features = stages[0].getOutputCol()
+    rows = PipelineModel(stages).transform(df).withColumn("_inputs", vector_to_array(features)).drop(features)
+    groups = rows.select("_inputs").distinct().withColumn(features, array_to_vector("_inputs"))
+    work_dir(df.sparkSession)
+    known = trees.transform(groups).select("_inputs", F.col(trees.getPredictionCol()).alias(out)).checkpoint()
+    known = F.broadcast(known) if known.count() <= SENT_GROUPS else known
+    return rows.join(known, "_inputs", "left").drop("_inputs")
+
+
 def predict_days(model: PipelineModel, df: DataFrame, out: str = "predicted_sales") -> DataFrame:
     """``predict`` for rows straight from a table, which are first dealt evenly over all cores.
 
-    A few files, or a few parts of them, may hold all rows asked for, such as the newest days. Trees take
-    far longer for a row than moving it does.
+    A few files, or a few parts of them, may hold all rows asked for, such as the newest days. With the
+    eight scoring inputs, many days are alike; with a feature for each level of a text column, few are.
     """
-    return predict(model, spread(df), out)
+    alike = isinstance(model.stages[0], ScoringInputs)
+    return (predict_alike if alike else predict)(model, spread(df), out)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -34,13 +34,12 @@ def rejects(stream: DataFrame) -> DataFrame:
     return parsed.where(~F.col("valid")).select("request_id", "received_at", "client", "body", "bad_fields")
 
 
-def scored(model: PipelineModel, stream: DataFrame) -> DataFrame:
-    """Distinct requests with validity, answer and refusal reason."""
-    reqs = R.parse_bodies(distinct_stream(stream))
-    out = M.predict(model, reqs)
+def scored(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Parsed requests, cached or written down, with validity, answer and refusal reason."""
+    out = M.predict_alike(model, requests)
     return out.select("request_id", "received_at", "valid", F.col("Store").alias("store_id"),
                       F.when(F.col("valid"), F.col("predicted_sales")).alias("predicted_sales"),
-                      R.refusal_text(F.col("bad_fields")).alias("error"), "client", "body", "bad_fields")
+                      R.refusal_text(F.col("bad_fields")).alias("error"))
 
 
 def score_stream(spark: SparkSession, stream: DataFrame, model: PipelineModel, out: str, checkpoint: str):
@@ -49,13 +48,12 @@ def score_stream(spark: SparkSession, stream: DataFrame, model: PipelineModel, o
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        (batch.select("request_id", "received_at", "valid", "store_id", "predicted_sales", "error")
-         .write.mode("overwrite").parquet(f"{out}/answers/batch={batch_id}"))
+        scored(model, batch).write.mode("overwrite").parquet(f"{out}/answers/batch={batch_id}")
         (batch.where(~F.col("valid")).select("request_id", "received_at", "client", "body", "bad_fields")
          .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
         batch.unpersist()
 
-    return (scored(model, stream).writeStream.foreachBatch(write_batch)
+    return (R.parse_bodies(distinct_stream(stream)).writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

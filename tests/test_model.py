@@ -178,3 +178,21 @@ def test_trees_see_many_stores_as_ranges(spark, tmp_path):
         scored = M.predict(m, days)
         assert scored.columns == [*days.columns, "predicted_sales"]
         assert scored.agg(F.max(F.abs(F.col("Sales") - F.col("predicted_sales")))).first()[0] < 400
+
+
+def test_days_that_are_alike_to_the_trees_are_predicted_once(spark, monkeypatch):
+    rows = [(store % 7, dt.date(2021, 1, 1) + dt.timedelta(days=store % 5), store % 3 or None, None if store % 4 else "a",
+             0, 100 * store) for store in range(200)]
+    days = spark.createDataFrame(rows, "Store int, Date date, Promo int, StateHoliday string, SchoolHoliday int, Sales bigint")
+    model = M.scoring_pipeline(n_trees=3, max_depth=3).fit(M.with_label(days))
+    want = sorted(M.predict(model, days).collect(), key=repr)
+    seen, trees = [], model.stages[-1]
+    transform = trees.transform
+    monkeypatch.setattr(trees, "transform", lambda df: seen.append(df.count()) or transform(df))
+    for limit in (M.SENT_GROUPS, 1):  # sent to every task, and joined by a shuffle
+        monkeypatch.setattr(M, "SENT_GROUPS", limit)
+        found = M.predict_days(model, days)
+        assert found.columns == [*days.columns, "predicted_sales"]
+        assert sorted(found.collect(), key=repr) == want
+    n_alike = len({(r[0], r[1], r[2] or 0, r[3]) for r in rows})
+    assert seen == [n_alike, n_alike] and n_alike < 200
